@@ -160,3 +160,23 @@ def embed(df: DataFrame, text_col: str, encoder: Encoder, out_col: str = "embedd
 def embed_column(text: Column, encoder: Encoder) -> Column:
     """The encoder's vector of a text column, as a column expression."""
     return _embed_udf(encoder).asNondeterministic()(text)
+
+
+def encoder_model_setting(name: str) -> str:
+    """Session setting naming the sentence-transformers model behind encoder ``name``."""
+    return f"spark.vecsift.encoder.{name}.model"
+
+
+def resolve_encoder(spark, name: str, dim: int) -> Encoder:
+    """The encoder called ``name`` producing vectors of length ``dim``.
+
+    When the session names a model for it (see :func:`encoder_model_setting`),
+    that sentence-transformers model is used. Otherwise a word-hashing encoder
+    of the same name and length stands in, so that builds and searches run
+    where no model files are installed; its vectors only measure word overlap.
+    """
+    model = spark.conf.get(encoder_model_setting(name), None)
+    if model:
+        return sentence_encoder(name, model, dim)
+    base = hashing_encoder(dim)
+    return Encoder(name, dim, base.loader, ("hash", dim))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecsift.operators.selection import latest_versions, select_stories
+from vecsift.operators.selection import latest_versions, select_stories, story_documents
 from vecsift.plans.search import search_requests
 from vecsift.session import fresh_work_dir
 from vecsift.sources.definitions import dimension_of, encoder_of, read_definitions
@@ -82,3 +82,325 @@ def query_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(
         F.col("query_id").alias("request_id"), "reason"
     )
+
+
+# -- search variants -------------------------------------------------------
+
+def _search(spark: SparkSession, folder: str, **kwargs) -> DataFrame:
+    encoder, dim = _stories_spec(spark, folder)
+    return search_requests(
+        read_table(spark, folder, "vector_index"),
+        read_table(spark, folder, "search_requests"),
+        read_table(spark, folder, "request_vectors"),
+        encoder=encoder, dim=dim, **kwargs,
+    ).hits
+
+
+def _answered(spark: SparkSession, folder: str) -> DataFrame:
+    from vecsift.plans.search import answered_requests
+
+    encoder, dim = _stories_spec(spark, folder)
+    return answered_requests(
+        read_table(spark, folder, "search_requests"), read_table(spark, folder, "request_vectors"),
+        encoder=encoder, dim=dim,
+    )
+
+
+def batch_search_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """One response per answered request: trimmed query, ordered hits, count and JSON text."""
+    from vecsift.operators.responses import responses, with_json
+
+    return with_json(responses(_search(spark, folder), _answered(spark, folder)))
+
+
+def export_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses of all answered requests written as JSON lines to a new folder, read back."""
+    from vecsift.operators.responses import export_json_lines, read_json_lines, responses
+    from vecsift.session import fresh_work_dir
+
+    out = fresh_work_dir(spark, "export") + "/responses"
+    export_json_lines(responses(_search(spark, folder), _answered(spark, folder)), out)
+    return read_json_lines(spark, out)
+
+
+def hits_display(spark: SparkSession, folder: str) -> DataFrame:
+    """Result lines as shown to users: rank, title, link, discussion link, percentage."""
+    from vecsift.operators.responses import display_lines
+
+    return display_lines(_search(spark, folder))
+
+
+def filtered_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Top stories per request among those from 2024-2025 with a score of at least 10."""
+    start = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")
+    end = F.lit("2026-01-01 00:00:00").cast("timestamp_ntz")
+    cond = (F.col("time") >= start) & (F.col("time") < end) & (F.col("score") >= 10)
+    return _search(spark, folder, candidates=cond)
+
+
+# Author whose stories the author-filtered search is limited to.
+FILTER_AUTHOR = "linkrelay_bot"
+
+
+def author_filtered_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Top stories per request among those written by one author."""
+    return _search(spark, folder, candidates=F.col("author") == F.lit(FILTER_AUTHOR))
+
+
+def l2_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest stories per request by squared Euclidean distance, similarity 1 / (1 + d)."""
+    from vecsift.functions.vectors import L2
+
+    return _search(spark, folder, metric=L2)
+
+
+def inner_product_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Stories of largest inner product per request."""
+    from vecsift.functions.vectors import INNER_PRODUCT
+
+    return _search(spark, folder, metric=INNER_PRODUCT)
+
+
+def related_stories(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most similar other stories of every indexed story."""
+    from vecsift.operators.knn import knn_search
+
+    _, dim = _stories_spec(spark, folder)
+    index = read_table(spark, folder, "vector_index")
+    queries = index.select(F.col("id").alias("query_id"), F.lit(5).alias("k"), "embedding")
+    ranked = knn_search(index, queries, dim=dim, max_k=5, payload=(), exclude_same_id=True)
+    return ranked.select(
+        F.col("query_id").alias("id"), "rank", F.col("id").alias("related_id"), "similarity"
+    )
+
+
+# -- test-encoder jobs -----------------------------------------------------
+
+def embed_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """Word-hashing vectors of every logged query text, as typed."""
+    from vecsift.functions.encoders import embed, hashing_encoder
+
+    requests = read_table(spark, folder, "search_requests").where(F.col("query").isNotNull())
+    return embed(requests.select("request_id", "query"), "query", hashing_encoder()).select(
+        "request_id", "embedding"
+    )
+
+
+def text_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests answered end to end: archive -> test-encoder index -> ranked hits."""
+    from vecsift.functions.encoders import hashing_encoder
+    from vecsift.plans.textsearch import search_archive_by_text
+
+    return search_archive_by_text(
+        read_table(spark, folder, "archive_items"), read_table(spark, folder, "search_requests"),
+        hashing_encoder(),
+    )
+
+
+# -- links -----------------------------------------------------------------
+
+def permalink(spark: SparkSession, folder: str) -> DataFrame:
+    """Discussion link of every indexed story."""
+    from vecsift.functions.text import permalink as link
+
+    return read_table(spark, folder, "vector_index").select("id", link("id").alias("permalink"))
+
+
+def display_url(spark: SparkSession, folder: str) -> DataFrame:
+    """The link shown for every indexed story: its URL, else its discussion link."""
+    from vecsift.functions.text import display_url as shown
+
+    return read_table(spark, folder, "vector_index").select("id", shown("url", "id").alias("display_url"))
+
+
+def similarity_pct(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each logged write would move the stored vector: similarity and percentage text."""
+    from vecsift.functions.text import similarity_pct as pct
+    from vecsift.functions.vectors import cosine_similarity_score, is_valid_vector
+
+    _, dim = _stories_spec(spark, folder)
+    writes = read_table(spark, folder, "index_writes").where(is_valid_vector("embedding", dim))
+    stored = read_table(spark, folder, "vector_index").where(is_valid_vector("embedding", dim))
+    pairs = writes.select("seq", "id", F.col("embedding").alias("w")).join(
+        stored.select("id", F.col("embedding").alias("s")), "id"
+    )
+    sim = cosine_similarity_score("w", "s")
+    return pairs.select("seq", "id", sim.alias("similarity")).withColumn(
+        "similarity_pct", pct("similarity")
+    )
+
+
+# -- index metadata and audits ---------------------------------------------
+
+def index_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Document count of the stories index and the encoder it was built with."""
+    encoder, _ = _stories_spec(spark, folder)
+    return read_table(spark, folder, "vector_index").agg(
+        F.count(F.lit(1)).alias("total_stories")
+    ).select("total_stories", F.lit(encoder).alias("model"))
+
+
+def index_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents held by every defined index, and whether it is empty."""
+    names = read_table(spark, folder, "index_defs").select("index_name").distinct()
+    counts = None
+    for name, table in INDEX_TABLES.items():
+        c = read_table(spark, folder, table).agg(F.count(F.lit(1)).alias("docs")).select(
+            F.lit(name).alias("index_name"), "docs"
+        )
+        counts = c if counts is None else counts.unionByName(c)
+    out = names.join(counts, "index_name", "left").select(
+        "index_name", F.coalesce("docs", F.lit(0)).cast("bigint").alias("docs")
+    )
+    return out.withColumn("empty", F.col("docs") == 0)
+
+
+# Name of the index the clone job creates.
+CLONE_NAME = "stories_copy"
+
+
+def index_clone_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The stories definition without instance settings, created as index ``stories_copy``."""
+    from vecsift.sources.definitions import clone_definition, definitions_frame
+
+    store = attach_folder(spark, folder, "clone")
+    cloned = clone_definition(store.definition(STORIES))
+    enc, dim = encoder_of(cloned), dimension_of(cloned)
+    store.create(CLONE_NAME, enc, dim, definition=cloned)
+    return definitions_frame(spark, CLONE_NAME, store.definition(CLONE_NAME))
+
+
+def index_vector_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each index counted by the first problem of their stored vector."""
+    from vecsift.operators.compare import vector_audit
+
+    defs = _definitions(spark, folder)
+    parts = []
+    for name, table in INDEX_TABLES.items():
+        dim = dimension_of(defs.get(name, {})) or 384
+        parts.append((name, read_table(spark, folder, table), dim))
+    return vector_audit(parts)
+
+
+def copy_verify(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids where the stories index and its replica disagree."""
+    from vecsift.operators.compare import compare_indexes
+    from vecsift.sources.index_store import INDEX_COLUMNS
+
+    return compare_indexes(
+        read_table(spark, folder, "vector_index"), read_table(spark, folder, "replica_index"), INDEX_COLUMNS
+    )
+
+
+def index_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged write the index refuses, with the first reason."""
+    from vecsift.operators.validate import check_writes
+
+    _, dim = _stories_spec(spark, folder)
+    checked = check_writes(read_table(spark, folder, "index_writes"), dim)
+    return checked.where(F.col("reason").isNotNull()).select("seq", "id", "reason")
+
+
+def index_refresh_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """Stories a default build would add or change in the stories index."""
+    from vecsift.operators.compare import refresh_delta
+
+    selected = story_documents(select_stories(read_table(spark, folder, "archive_items")))
+    fields = ["title", "url", "score", "author", "time", "comments", "document"]
+    return refresh_delta(selected, read_table(spark, folder, "vector_index"), fields)
+
+
+# -- jobs that write an index ----------------------------------------------
+
+def build_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Default cumulative build of the archive's top stories into the stories index."""
+    from vecsift.functions.encoders import resolve_encoder
+    from vecsift.plans.build import build_index as build
+
+    store = attach_folder(spark, folder, "build")
+    encoder, dim = _stories_spec(spark, folder)
+    return build(store, STORIES, read_table(spark, folder, "archive_items"), resolve_encoder(spark, encoder, dim)).index
+
+
+def build_index_cleared(spark: SparkSession, folder: str) -> DataFrame:
+    """The stories index rebuilt from scratch with the word-hashing test encoder."""
+    from vecsift.functions.encoders import hashing_encoder
+    from vecsift.plans.build import build_index as build
+
+    store = attach_folder(spark, folder, "rebuild")
+    return build(store, STORIES, read_table(spark, folder, "archive_items"), hashing_encoder(), clear=True).index
+
+
+def build_index_exact_years(spark: SparkSession, folder: str) -> DataFrame:
+    """A cleared build from stories created in exactly 2023 or 2025."""
+    from vecsift.functions.encoders import hashing_encoder
+    from vecsift.plans.build import build_index as build
+
+    store = attach_folder(spark, folder, "years")
+    return build(
+        store, STORIES, read_table(spark, folder, "archive_items"), hashing_encoder(),
+        years=(2023, 2025), exact_years=True, clear=True,
+    ).index
+
+
+def comment_index_build(spark: SparkSession, folder: str) -> DataFrame:
+    """A test-encoder index of recent comments, their text as document."""
+    from vecsift.functions.encoders import hashing_encoder
+    from vecsift.plans.build import build_index as build
+
+    store = attach_folder(spark, folder, "comments")
+    return build(
+        store, "comments", read_table(spark, folder, "archive_items"), hashing_encoder(), comments=True,
+        clear=True,
+    ).index
+
+
+def apply_index_writes(spark: SparkSession, folder: str) -> DataFrame:
+    """The stories index after applying the logged writes in batch order."""
+    from vecsift.plans.build import apply_writes
+
+    store = attach_folder(spark, folder, "writes")
+    return apply_writes(store, STORIES, read_table(spark, folder, "index_writes")).index
+
+
+def copy_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The replica after an append-mode copy of the stories index into it."""
+    from vecsift.plans.copy import APPEND, copy_index as copy
+
+    store = attach_folder(spark, folder, "copy")
+    return copy(store, STORIES, REPLICA, APPEND).index
+
+
+def copy_index_recreate(spark: SparkSession, folder: str) -> DataFrame:
+    """The replica recreated from the stories index's valid rows and cloned definition."""
+    from vecsift.plans.copy import RECREATE, copy_index as copy
+
+    store = attach_folder(spark, folder, "recreate")
+    return copy(store, STORIES, REPLICA, RECREATE).index
+
+
+def copy_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of an append-mode copy: source, copied, failed and final rows."""
+    from vecsift.plans.copy import APPEND, copy_index as copy
+
+    store = attach_folder(spark, folder, "report")
+    return copy(store, STORIES, REPLICA, APPEND).report.frame(spark)
+
+
+def index_clear(spark: SparkSession, folder: str) -> DataFrame:
+    """The stories index read back after clearing it."""
+    store = attach_folder(spark, folder, "clear")
+    store.clear(STORIES)
+    return store.read(STORIES)
+
+
+# Name of the index the create job opens.
+NEW_INDEX = "stories_new"
+
+
+def index_create(spark: SparkSession, folder: str) -> DataFrame:
+    """Index ``stories_new`` opened for a build: created empty and typed when absent."""
+    store = attach_folder(spark, folder, "create")
+    encoder, dim = _stories_spec(spark, folder)
+    store.create(NEW_INDEX, encoder, dim)
+    return store.read(NEW_INDEX)

@@ -81,8 +81,8 @@ def is_instance_setting(setting: str) -> bool:
     return False
 
 
-def clone_definition(definition: dict[str, str], new_name: str | None = None) -> dict[str, str]:
-    """A definition without instance settings; ``index.provided_name`` is not carried over."""
+def clone_definition(definition: dict[str, str]) -> dict[str, str]:
+    """A definition without the settings of one index instance."""
     return {k: v for k, v in definition.items() if not is_instance_setting(k)}
 
 

@@ -166,7 +166,6 @@ class IndexStore:
         if self.exists(name):
             return False
         d = dict(definition) if definition is not None else new_definition(encoder, dim)
-        d.setdefault("index.provided_name", name)
         d["mappings._meta.encoder"] = encoder
         d["mappings.properties.embedding.dimension"] = str(int(dim))
         self.commit_empty(name, d)
