@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vecsift.functions.vectors import COSINE, INNER_PRODUCT, L2, METRICS, similarity_from_raw, usable_rows
+from vecsift.functions.vectors import COSINE, L2, METRICS, similarity_from_raw, usable_rows
 
 # Upper bound on the bytes of one broadcast block of query vectors.
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
@@ -54,8 +54,9 @@ def _query_blocks(queries: DataFrame, dim: int, broadcast_bytes: int, query_id:
     return [queries.where(bucket == b) for b in range(blocks)]
 
 
-def _collect_block(block: DataFrame, query_id: str, vector: str, dim: int, metric: str, probe_col: str | None, n_cells: int):
-    cols = [query_id, "_k", vector] + ([probe_col] if probe_col else [])
+def _collect_block(block: DataFrame, query_id: str, vector: str, dim: int, metric: str,
+                   centroids: np.ndarray | None, n_probe: int):
+    cols = [query_id, "_k", vector]
     table = block.select(*cols).where(F.size(F.col(vector)) == F.lit(dim)).toArrow()
     n = table.num_rows
     ids = table.column(query_id).combine_chunks()
@@ -69,11 +70,11 @@ def _collect_block(block: DataFrame, query_id: str, vector: str, dim: int, metri
     if metric == COSINE:
         matrix = matrix / np.sqrt(np.where(keep, sq, 1.0))[:, None]
     probes = None
-    if probe_col:
-        probes = np.zeros((n, n_cells), dtype=bool)
-        for i, cells in enumerate(table.column(probe_col).to_pylist()):
-            for c in cells or []:
-                probes[i, c] = True
+    if centroids is not None:
+        unit = matrix / np.sqrt(np.where(keep, (matrix * matrix).sum(axis=1), 1.0))[:, None]
+        order = np.argsort(-(unit @ centroids.T), axis=1, kind="stable")[:, :n_probe]
+        probes = np.zeros((n, centroids.shape[0]), dtype=bool)
+        np.put_along_axis(probes, order, True, axis=1)
     sel = np.nonzero(keep)[0]
     return {
         "ids": ids.take(pa.array(sel, type=pa.int64())),
@@ -239,15 +240,16 @@ def knn_search(
     out_decimals: int | None = None,
     exclude_same_id: bool = False,
     cell_col: str | None = None,
-    probe_col: str | None = None,
-    n_cells: int = 0,
+    centroids: np.ndarray | None = None,
+    n_probe: int = 0,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Top ``k`` index rows per query, as ``query_id, rank, id, *payload, similarity``.
 
     ``queries`` holds ``query_id``, ``query_vector`` and ``k_col`` (the number
-    of hits wanted, capped at ``max_k``). With ``cell_col`` and ``probe_col``
-    a query is only scored against index rows in the cells it probes.
+    of hits wanted, capped at ``max_k``). With ``cell_col`` and ``centroids``
+    a query is only scored against index rows in the ``n_probe`` cells whose
+    centroids are nearest to it.
     ``exclude_same_id`` drops pairs whose ids are equal (self matches).
     """
     if metric not in METRICS:
@@ -260,7 +262,6 @@ def knn_search(
         F.col(query_id).alias(query_id),
         F.col(k_col).cast("int").alias("_k"),
         F.col(query_vector).alias(query_vector),
-        *([F.col(probe_col)] if probe_col else []),
     ).where(F.col("_k") >= 1)
     if query_vector == vector_col and query_vector != "_qvec":
         q = q.withColumnRenamed(query_vector, "_qvec")
@@ -276,7 +277,7 @@ def knn_search(
     arrow_schema = to_arrow_schema(out_type)
     parts = []
     for block in _query_blocks(q, dim, broadcast_bytes, query_id):
-        data = _collect_block(block, query_id, query_vector, dim, metric, probe_col, n_cells)
+        data = _collect_block(block, query_id, query_vector, dim, metric, centroids if cell_col else None, n_probe)
         bc = spark.sparkContext.broadcast(data)
         scorer = _make_scorer(
             bc, metric=metric, dim=dim, id_col=id_col, vector_col=vector_col, payload=payload,

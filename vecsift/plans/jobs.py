@@ -404,3 +404,83 @@ def index_create(spark: SparkSession, folder: str) -> DataFrame:
     encoder, dim = _stories_spec(spark, folder)
     store.create(NEW_INDEX, encoder, dim)
     return store.read(NEW_INDEX)
+
+
+# -- approximate search ----------------------------------------------------
+
+def _cells(spark: SparkSession, folder: str, label: str):
+    from vecsift.plans.ann import build_cells
+
+    store = attach_folder(spark, folder, label)
+    return store, build_cells(store, STORIES)
+
+
+def ann_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable index row's cell among 16 cells of similar direction."""
+    _, cells = _cells(spark, folder, "cells")
+    return cells.rows.select("id", "cell")
+
+
+def knn_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests answered by searching only the index cells nearest each request."""
+    from vecsift.plans.ann import search_cells
+
+    _, cells = _cells(spark, folder, "approx")
+    _, dim = _stories_spec(spark, folder)
+    return search_cells(cells, _answered(spark, folder), dim=dim)
+
+
+def ann_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """Recall of cell search against exact search for 1, 2, 4, 8 and 16 probed cells."""
+    from vecsift.plans.ann import recall_by_probes
+
+    _, cells = _cells(spark, folder, "recall")
+    _, dim = _stories_spec(spark, folder)
+    return recall_by_probes(cells, _answered(spark, folder), dim=dim)
+
+
+def ann_assign_new_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells of newly written documents (latest valid write per id), without refitting."""
+    from vecsift.operators.upsert import latest_per_key
+    from vecsift.operators.validate import check_writes
+    from vecsift.plans.ann import assign_new_rows
+
+    _, cells = _cells(spark, folder, "assign")
+    _, dim = _stories_spec(spark, folder)
+    valid = check_writes(read_table(spark, folder, "index_writes"), dim).where(F.col("reason").isNull())
+    latest = latest_per_key(valid.select("seq", "id", "embedding"), "id", ["seq"])
+    return assign_new_rows(cells, latest, dim=dim, keep=("seq", "id"))
+
+
+# -- streams ---------------------------------------------------------------
+
+def continuous_indexing(spark: SparkSession, folder: str) -> DataFrame:
+    """The stories index kept current from the archive read as a stream of captures."""
+    from vecsift.functions.encoders import hashing_encoder
+    from vecsift.streaming.indexing import index_rows, start_indexing
+
+    work = fresh_work_dir(spark, "stream-index")
+    store = IndexStore(spark, f"{work}/store")
+    schema = read_table(spark, folder, "archive_items").schema
+    query = start_indexing(
+        spark, folder, schema, store, STORIES, hashing_encoder(), f"{work}/checkpoint",
+        glob="archive_items.parquet",
+    )
+    query.awaitTermination()
+    return index_rows(store, STORIES)
+
+
+def live_search_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits of the logged requests answered as they arrive on a stream."""
+    from vecsift.streaming.search import read_hits, start_search
+
+    work = fresh_work_dir(spark, "stream-search")
+    encoder, dim = _stories_spec(spark, folder)
+    schema = read_table(spark, folder, "search_requests").schema
+    query = start_search(
+        spark, folder, schema, read_table(spark, folder, "vector_index"),
+        read_table(spark, folder, "request_vectors"), f"{work}/hits", f"{work}/checkpoint",
+        encoder=encoder, dim=dim, glob="search_requests.parquet",
+    )
+    query.awaitTermination()
+    return read_hits(spark, f"{work}/hits")
