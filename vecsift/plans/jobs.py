@@ -484,3 +484,33 @@ def live_search_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
     query.awaitTermination()
     return read_hits(spark, f"{work}/hits")
+
+
+# -- hybrid ranking and model inference ------------------------------------
+
+def hybrid_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Stories per request ranked by fused keyword (BM25) and vector rank."""
+    from vecsift.operators.hybrid import hybrid_search as hybrid
+
+    _, dim = _stories_spec(spark, folder)
+    index = read_table(spark, folder, "vector_index")
+    from vecsift.plans.search import refuse_empty
+
+    refuse_empty(index)
+    return hybrid(index, _answered(spark, folder), dim=dim)
+
+
+def embed_with_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Composed documents of the default build embedded by the stories index's encoder.
+
+    The encoder runs as an iterator pandas UDF that loads the model once per
+    Python worker; the session names the model (see
+    ``vecsift.functions.encoders.encoder_model_setting``).
+    """
+    from vecsift.functions.encoders import resolve_encoder
+    from vecsift.plans.build import embed_documents
+
+    encoder, dim = _stories_spec(spark, folder)
+    docs = story_documents(select_stories(read_table(spark, folder, "archive_items")))
+    embedded = embed_documents(docs, resolve_encoder(spark, encoder, dim), spark.sparkContext.defaultParallelism)
+    return embedded.select("id", "document", "embedding")
