@@ -30,6 +30,7 @@ def build_session(master: str = "local[*]", app: str = "vecsift", **conf: str) -
     builder = SparkSession.builder.master(master).appName(app)
     settings = dict(RECOMMENDED_CONF)
     settings.setdefault("spark.ui.enabled", "false")
+    settings.setdefault("spark.ui.showConsoleProgress", "false")
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)
