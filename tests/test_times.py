@@ -43,3 +43,13 @@ def test_format_keeps_micros_only_when_nonzero(spark):
     assert [r[0] for r in df.select(format_time("t")).collect()] == [
         "2024-01-02T03:04:05", "2024-01-02T03:04:05.000007", None,
     ]
+
+
+def test_format_ignores_session_zone_gaps(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30, 0, 250),)], "t timestamp_ntz")
+        got = df.select(format_time("t")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == "2024-03-10T02:30:00.000250"

@@ -84,8 +84,22 @@ def normalize_time(c: Column | str, data_type: str) -> Column:
 
 
 def format_time(c: Column | str) -> Column:
-    """ISO text ``yyyy-MM-ddTHH:mm:ss``, adding ``.ffffff`` only for non-zero microseconds."""
+    """ISO text ``yyyy-MM-ddTHH:mm:ss``, adding ``.ffffff`` only for non-zero microseconds.
+
+    Built from the wall-clock fields, so no time-zone conversion is involved
+    (a wall-clock time that a session zone skips at a DST change still
+    renders as stored).
+    """
     t = F.col(c) if isinstance(c, str) else c
-    base = F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format(t, "SSSSSS")
-    return F.when(frac == F.lit("000000"), base).otherwise(F.concat(base, F.lit("."), frac))
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    seconds = F.extract(F.lit("SECOND"), t)
+    whole = F.floor(seconds).cast("int")
+    micros = ((seconds - whole) * F.lit(1_000_000)).cast("int")
+    base = F.concat(
+        F.lpad(F.year(t).cast("string"), 4, "0"), F.lit("-"), two(F.month(t)), F.lit("-"), two(F.dayofmonth(t)),
+        F.lit("T"), two(F.hour(t)), F.lit(":"), two(F.minute(t)), F.lit(":"), two(whole),
+    )
+    return F.when(micros == 0, base).otherwise(F.concat(base, F.lit("."), F.lpad(micros.cast("string"), 6, "0")))

@@ -44,20 +44,31 @@ _SCORE_CELLS = 4_000_000
 HIT_PAYLOAD = ("title", "url", "score", "author", "time", "comments")
 
 
-def _query_blocks(queries: DataFrame, dim: int, broadcast_bytes: int, query_id: str) -> list[DataFrame]:
-    n = queries.count()
+def _query_blocks(queries: DataFrame, dim: int, broadcast_bytes: int, query_id: str):
+    """Blocks of query rows whose vectors fit ``broadcast_bytes`` each.
+
+    The first block is read with a row limit one above the bound, so a
+    query table that fits (the usual case) costs one job; a larger table is
+    counted and split by a hash of the query id.
+    """
     per_row = dim * 8 + 64
-    blocks = max(1, math.ceil(n * per_row / broadcast_bytes))
-    if blocks == 1:
-        return [queries]
+    max_rows = max(1, broadcast_bytes // per_row)
+    head = queries.limit(max_rows + 1)
+    table = _arrow(head, query_id, dim)
+    if table.num_rows <= max_rows:
+        return [table]
+    n = queries.count()
+    blocks = max(2, math.ceil(n / max_rows))
     bucket = F.pmod(F.xxhash64(F.col(query_id)), F.lit(blocks))
-    return [queries.where(bucket == b) for b in range(blocks)]
+    return [_arrow(queries.where(bucket == b), query_id, dim) for b in range(blocks)]
+
+
+def _arrow(block: DataFrame, query_id: str, dim: int) -> pa.Table:
+    return block.select(query_id, "_k", "_qvec").where(F.size(F.col("_qvec")) == F.lit(dim)).toArrow()
 
 
-def _collect_block(block: DataFrame, query_id: str, vector: str, dim: int, metric: str,
-                   centroids: np.ndarray | None, n_probe: int):
-    cols = [query_id, "_k", vector]
-    table = block.select(*cols).where(F.size(F.col(vector)) == F.lit(dim)).toArrow()
+def _block_data(table: pa.Table, query_id: str, vector: str, dim: int, metric: str,
+                centroids: np.ndarray | None, n_probe: int):
     n = table.num_rows
     ids = table.column(query_id).combine_chunks()
     ks = np.asarray(table.column("_k").to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -263,9 +274,7 @@ def knn_search(
         F.col(k_col).cast("int").alias("_k"),
         F.col(query_vector).alias(query_vector),
     ).where(F.col("_k") >= 1)
-    if query_vector == vector_col and query_vector != "_qvec":
-        q = q.withColumnRenamed(query_vector, "_qvec")
-        query_vector = "_qvec"
+    q = q.withColumnRenamed(query_vector, "_qvec")
     id_type = q.schema[query_id].dataType
     fields = [
         T.StructField("query_id", id_type), T.StructField("_k", T.IntegerType()),
@@ -277,7 +286,7 @@ def knn_search(
     arrow_schema = to_arrow_schema(out_type)
     parts = []
     for block in _query_blocks(q, dim, broadcast_bytes, query_id):
-        data = _collect_block(block, query_id, query_vector, dim, metric, centroids if cell_col else None, n_probe)
+        data = _block_data(block, query_id, "_qvec", dim, metric, centroids if cell_col else None, n_probe)
         bc = spark.sparkContext.broadcast(data)
         scorer = _make_scorer(
             bc, metric=metric, dim=dim, id_col=id_col, vector_col=vector_col, payload=payload,
