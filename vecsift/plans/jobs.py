@@ -514,3 +514,20 @@ def embed_with_model(spark: SparkSession, folder: str) -> DataFrame:
     docs = story_documents(select_stories(read_table(spark, folder, "archive_items")))
     embedded = embed_documents(docs, resolve_encoder(spark, encoder, dim), spark.sparkContext.defaultParallelism)
     return embedded.select("id", "document", "embedding")
+
+
+# -- groupings -------------------------------------------------------------
+
+def repost_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Indexed stories that share an identical vector with another story (reposts)."""
+    from vecsift.operators.groups import repost_groups as groups
+
+    _, dim = _stories_spec(spark, folder)
+    return groups(read_table(spark, folder, "vector_index"), dim)
+
+
+def repeated_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each normalised query text was asked, with first and last arrival."""
+    from vecsift.operators.groups import repeated_queries as repeated
+
+    return repeated(read_table(spark, folder, "search_requests"))
