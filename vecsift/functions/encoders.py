@@ -178,5 +178,24 @@ def resolve_encoder(spark, name: str, dim: int) -> Encoder:
     model = spark.conf.get(encoder_model_setting(name), None)
     if model:
         return sentence_encoder(name, model, dim)
-    base = hashing_encoder(dim)
-    return Encoder(name, dim, base.loader, ("hash", dim))
+    return standin_encoder(name, dim)
+
+
+def standin_encoder(name: str, dim: int) -> Encoder:
+    """Word hashing over ``dim - 1`` slots plus a constant last slot.
+
+    Like a sentence encoder, it never returns the zero vector, so documents
+    without letters or digits are still indexed.
+    """
+
+    def loader() -> Callable[[list], np.ndarray]:
+        memo: dict = {}
+
+        def encode(texts: list) -> np.ndarray:
+            out = np.ones((len(texts), dim), dtype=np.float32)
+            out[:, : dim - 1] = hash_texts(texts, dim - 1, memo)
+            return out
+
+        return encode
+
+    return Encoder(name, dim, loader, ("standin", dim))

@@ -68,7 +68,8 @@ def _arrow(block: DataFrame, query_id: str, dim: int) -> pa.Table:
 
 
 def _block_data(table: pa.Table, query_id: str, vector: str, dim: int, metric: str,
-                centroids: np.ndarray | None, n_probe: int):
+                centroids: np.ndarray | None, n_probe: int, cell_sizes: np.ndarray | None = None,
+                min_candidates: int = 0):
     n = table.num_rows
     ids = table.column(query_id).combine_chunks()
     ks = np.asarray(table.column("_k").to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -83,9 +84,16 @@ def _block_data(table: pa.Table, query_id: str, vector: str, dim: int, metric: s
     probes = None
     if centroids is not None:
         unit = matrix / np.sqrt(np.where(keep, (matrix * matrix).sum(axis=1), 1.0))[:, None]
-        order = np.argsort(-(unit @ centroids.T), axis=1, kind="stable")[:, :n_probe]
+        order = np.argsort(-(unit @ centroids.T), axis=1, kind="stable")
         probes = np.zeros((n, centroids.shape[0]), dtype=bool)
-        np.put_along_axis(probes, order, True, axis=1)
+        np.put_along_axis(probes, order[:, :n_probe], True, axis=1)
+        if cell_sizes is not None and min_candidates > 0:
+            # Keep probing the next-nearest cells until they hold enough rows.
+            reach = np.cumsum(cell_sizes[order], axis=1)
+            need = np.minimum(min_candidates * np.maximum(ks, 1), reach[:, -1])
+            upto = (reach < need[:, None]).sum(axis=1) + 1
+            mask = np.arange(centroids.shape[0])[None, :] < upto[:, None]
+            probes |= _scatter(order, mask)
     sel = np.nonzero(keep)[0]
     return {
         "ids": ids.take(pa.array(sel, type=pa.int64())),
@@ -96,6 +104,12 @@ def _block_data(table: pa.Table, query_id: str, vector: str, dim: int, metric: s
     }
 
 
+def _scatter(order: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    out = np.zeros_like(mask)
+    np.put_along_axis(out, order, mask, axis=1)
+    return out
+
+
 def _block_topk(keys: np.ndarray, kk: int, id_rank) -> np.ndarray:
     """Column indices of the ``kk`` best entries per row (ties by ``id_rank``)."""
     m, n = keys.shape
@@ -253,6 +267,8 @@ def knn_search(
     cell_col: str | None = None,
     centroids: np.ndarray | None = None,
     n_probe: int = 0,
+    cell_sizes: np.ndarray | None = None,
+    min_candidates: int = 0,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Top ``k`` index rows per query, as ``query_id, rank, id, *payload, similarity``.
@@ -260,7 +276,9 @@ def knn_search(
     ``queries`` holds ``query_id``, ``query_vector`` and ``k_col`` (the number
     of hits wanted, capped at ``max_k``). With ``cell_col`` and ``centroids``
     a query is only scored against index rows in the ``n_probe`` cells whose
-    centroids are nearest to it.
+    centroids are nearest to it; with ``cell_sizes`` and ``min_candidates``
+    further cells are probed, nearest first, until they hold at least
+    ``min_candidates x k`` rows (or all rows).
     ``exclude_same_id`` drops pairs whose ids are equal (self matches).
     """
     if metric not in METRICS:
@@ -286,7 +304,10 @@ def knn_search(
     arrow_schema = to_arrow_schema(out_type)
     parts = []
     for block in _query_blocks(q, dim, broadcast_bytes, query_id):
-        data = _block_data(block, query_id, "_qvec", dim, metric, centroids if cell_col else None, n_probe)
+        data = _block_data(
+            block, query_id, "_qvec", dim, metric, centroids if cell_col else None, n_probe,
+            cell_sizes, min_candidates,
+        )
         bc = spark.sparkContext.broadcast(data)
         scorer = _make_scorer(
             bc, metric=metric, dim=dim, id_col=id_col, vector_col=vector_col, payload=payload,
