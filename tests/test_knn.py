@@ -99,3 +99,16 @@ def test_probing_every_cell_is_exact_search(spark):
     cells = assign_cells(index, model, dim=8, keep=("id", "title", "embedding"), centroids=model.assign_by)
     approx = _as_dict(knn_search(cells, queries, dim=8, payload=("title",), cell_col="cell", centroids=model.centroids, n_probe=6))
     assert approx == _brute(x, ids, qs, ks, COSINE)
+
+
+def test_score_floor_keeps_results_exact(spark, monkeypatch):
+    import vecsift.operators.knn as knn
+
+    monkeypatch.setattr(knn, "FLOOR_SAMPLE_ROWS", 37)
+    x, ids, qs, ks, index, queries = _random(spark, 400, 15, 6, seed=13, dup=30)
+    floored = _as_dict(knn_search(index.repartition(6), queries, dim=6, payload=("title",), candidate_budget=0))
+    assert floored == _brute(x, ids, qs, ks, COSINE)
+    x, ids, qs, ks, index, queries = _random(spark, 300, 10, 5, seed=17)
+    for metric in (L2, INNER_PRODUCT):
+        got = _as_dict(knn_search(index.repartition(4), queries, dim=5, metric=metric, payload=("title",), candidate_budget=0))
+        assert got == _brute(x, ids, qs, ks, metric)

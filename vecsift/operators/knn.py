@@ -41,6 +41,10 @@ from vecsift.functions.vectors import COSINE, L2, METRICS, similarity_from_raw,
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 # Upper bound on score-matrix cells computed at once inside a task.
 _SCORE_CELLS = 4_000_000
+# Candidate rows (partitions x queries x k) above which a score floor is set first.
+DEFAULT_CANDIDATE_BUDGET = 20_000_000
+# Index rows scored to set the score floor.
+FLOOR_SAMPLE_ROWS = 50_000
 HIT_PAYLOAD = ("title", "url", "score", "author", "time", "comments")
 
 
@@ -141,6 +145,7 @@ def _make_scorer(bc, *, metric: str, dim: int, id_col: str, vector_col: str, pay
         qmat = block["matrix"]
         qsq = block["sq"]
         probes = block["probes"]
+        floor = block.get("floor")
         qid_text = np.asarray(qids.cast(pa.string()).to_pylist(), dtype=object) if exclude_same_id else None
         best = None
         for rb in batches:
@@ -198,6 +203,8 @@ def _make_scorer(bc, *, metric: str, dim: int, id_col: str, vector_col: str, pay
                     if exclude_same_id:
                         same = qid_text[qs][:, None] == id_text[rsel][None, :]
                         keys = np.where(same, -np.inf, keys)
+                    if floor is not None:
+                        keys = np.where(keys >= floor[qs][:, None], keys, -np.inf)
                     cols = _block_topk(keys, min(kmax, rsel.size), local_rank)
                     qq = np.repeat(qs, cols.shape[1])
                     kk = np.take_along_axis(keys, cols, axis=1).ravel()
@@ -248,6 +255,21 @@ def _keep_best(cand: pa.Table, ks: np.ndarray, id_col: str) -> pa.Table:
     return order.filter(pa.array(keep))
 
 
+def _score_floor(scan: DataFrame, scorer, out_type: T.StructType, data: dict, id_col: str,
+                 max_k: int) -> np.ndarray:
+    """Each query's k-th best key among the first index rows (-inf if fewer)."""
+    sample = scan.limit(FLOOR_SAMPLE_ROWS).mapInArrow(scorer, out_type)
+    w = Window.partitionBy("query_id").orderBy(F.desc("_key"), F.asc(id_col))
+    kth = (
+        sample.withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") == F.least(F.col("_k"), F.lit(max_k)))
+        .select("query_id", "_key")
+        .toArrow()
+    )
+    found = dict(zip(kth.column("query_id").to_pylist(), kth.column("_key").to_pylist()))
+    return np.asarray([found.get(q, -np.inf) for q in data["ids"].to_pylist()], dtype=np.float64)
+
+
 def knn_search(
     index: DataFrame,
     queries: DataFrame,
@@ -270,6 +292,7 @@ def knn_search(
     cell_sizes: np.ndarray | None = None,
     min_candidates: int = 0,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    candidate_budget: int = DEFAULT_CANDIDATE_BUDGET,
 ) -> DataFrame:
     """Top ``k`` index rows per query, as ``query_id, rank, id, *payload, similarity``.
 
@@ -280,6 +303,12 @@ def knn_search(
     further cells are probed, nearest first, until they hold at least
     ``min_candidates x k`` rows (or all rows).
     ``exclude_same_id`` drops pairs whose ids are equal (self matches).
+
+    When partitions x queries x k exceeds ``candidate_budget``, the first
+    rows of the index are scored once to find each query's k-th best score
+    among them. No row of the true top k scores below that floor, so every
+    partition then sends only rows at or above it, and the shuffle stays
+    near the size of the answer.
     """
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}; expected one of {METRICS}")
@@ -308,13 +337,17 @@ def knn_search(
             block, query_id, "_qvec", dim, metric, centroids if cell_col else None, n_probe,
             cell_sizes, min_candidates,
         )
-        bc = spark.sparkContext.broadcast(data)
-        scorer = _make_scorer(
-            bc, metric=metric, dim=dim, id_col=id_col, vector_col=vector_col, payload=payload,
+        settings = dict(
+            metric=metric, dim=dim, id_col=id_col, vector_col=vector_col, payload=payload,
             cell_col=cell_col, exclude_same_id=exclude_same_id, key_decimals=key_decimals,
             out_decimals=out_decimals, max_k=max_k, out_schema=arrow_schema,
         )
-        parts.append(scan.mapInArrow(scorer, out_type))
+        bc = spark.sparkContext.broadcast(data)
+        n_queries = len(data["ids"])
+        if n_queries and scan.rdd.getNumPartitions() * n_queries * max_k > candidate_budget:
+            data["floor"] = _score_floor(scan, _make_scorer(bc, **settings), out_type, data, id_col, max_k)
+            bc = spark.sparkContext.broadcast(data)
+        parts.append(scan.mapInArrow(_make_scorer(bc, **settings), out_type))
     cand = reduce(DataFrame.unionByName, parts)
     w = Window.partitionBy("query_id").orderBy(F.desc("_key"), F.asc(id_col))
     ranked = cand.withColumn("rank", F.row_number().over(w).cast("bigint")).where(
