@@ -39,6 +39,13 @@ def _stage(store: IndexStore, name: str, rows: DataFrame, label: str) -> DataFra
     return store.spark.read.parquet(path)
 
 
+def _record_rejects(store: IndexStore, name: str, rejects: DataFrame, label: str) -> DataFrame:
+    """Write refused rows with their reason to a new table beside the index; return it read back."""
+    path = f"{store.root}/{name}/rejects-{label}-{uuid.uuid4().hex[:12]}"
+    rejects.write.mode("errorifexists").parquet(path)
+    return store.spark.read.parquet(path)
+
+
 def _counts(staged: DataFrame) -> tuple[int, int]:
     row = staged.agg(
         F.count_if(F.col("reason").isNull()).alias("ok"),
@@ -91,7 +98,7 @@ def build_index(
     staged = _stage(store, name, check_documents(embedded, encoder.dim), "build")
     ok, bad = _counts(staged)
     accepted = conform(staged.where(F.col("reason").isNull()))
-    rejects = staged.where(F.col("reason").isNotNull()).select("id", "reason")
+    rejects = _record_rejects(store, name, staged.where(F.col("reason").isNotNull()).select("id", "reason"), "build")
     definition = store.definition(name)
     if clear:
         definition = dict(definition) if definition else new_definition(encoder.name, encoder.dim)
@@ -125,7 +132,9 @@ def apply_writes(store: IndexStore, name: str, writes: DataFrame) -> WriteResult
     checked = check_writes(pending, dim)
     staged = _stage(store, name, checked, "writes")
     bounds = staged.agg(F.max("batch_id").alias("last"), F.count_if(F.col("reason").isNull()).alias("ok")).first()
-    rejects = staged.where(F.col("reason").isNotNull()).select("seq", "id", "reason")
+    rejects = _record_rejects(
+        store, name, staged.where(F.col("reason").isNotNull()).select("seq", "batch_id", "id", "reason"), "writes"
+    )
     if bounds["last"] is None:
         return WriteResult(store.read(name), rejects, 0)
     valid = staged.where(F.col("reason").isNull()).select("seq", *INDEX_COLUMNS)

@@ -59,7 +59,11 @@ def archive_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def semantic_search(spark: SparkSession, folder: str) -> DataFrame:
-    """Every logged request answered with its top n stories by cosine similarity."""
+    """Every logged request answered with its top n stories by cosine similarity.
+
+    Requests that cannot be answered are recorded with their reason in a
+    ``unanswered`` table under a new work folder.
+    """
     encoder, dim = _stories_spec(spark, folder)
     result = search_requests(
         read_table(spark, folder, "vector_index"),
@@ -67,6 +71,7 @@ def semantic_search(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "request_vectors"),
         encoder=encoder, dim=dim,
     )
+    result.rejects.write.parquet(fresh_work_dir(spark, "search") + "/unanswered")
     return result.hits
 
 

@@ -38,9 +38,10 @@ def refuse_empty(index: DataFrame) -> None:
         raise EmptyIndex("the index holds no documents")
 
 
-def shape_hits(ranked: DataFrame) -> DataFrame:
+def shape_hits(ranked: DataFrame, include_document: bool = False) -> DataFrame:
     """Hits with the time rendered as ISO text."""
-    return ranked.withColumn("time", format_time("time")).select(*HIT_COLUMNS)
+    cols = HIT_COLUMNS + (("document",) if include_document else ())
+    return ranked.withColumn("time", format_time("time")).select(*cols)
 
 
 def search_requests(
@@ -54,12 +55,14 @@ def search_requests(
     max_n: int = MAX_N,
     candidates=None,
     refuse_empty_index: bool = True,
+    include_document: bool = False,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> SearchResult:
     """Answer every request with its top ``n`` stories.
 
     ``candidates`` is an optional predicate on index rows (date range, score,
     author); it is applied before scoring so the scan can push it down.
+    With ``include_document`` each hit also carries the embedded text.
     """
     if refuse_empty_index:
         refuse_empty(index)
@@ -69,11 +72,12 @@ def search_requests(
         F.col("query_id").alias("request_id"), "reason"
     )
     pool = index if candidates is None else index.where(candidates)
+    payload = HIT_PAYLOAD + (("document",) if include_document else ())
     ranked = knn_search(
-        pool, answerable, dim=dim, metric=metric, max_k=max_n, payload=HIT_PAYLOAD,
+        pool, answerable, dim=dim, metric=metric, max_k=max_n, payload=payload,
         broadcast_bytes=broadcast_bytes,
     )
-    return SearchResult(shape_hits(ranked), rejects)
+    return SearchResult(shape_hits(ranked, include_document), rejects)
 
 
 def answered_requests(requests: DataFrame, request_vectors: DataFrame, *, encoder: str, dim: int,
