@@ -255,6 +255,15 @@ def _keep_best(cand: pa.Table, ks: np.ndarray, id_col: str) -> pa.Table:
     return order.filter(pa.array(keep))
 
 
+def _estimated_partitions(df: DataFrame) -> int:
+    """Scan tasks expected for ``df``, from the optimizer's size estimate (nothing runs)."""
+    spark = df.sparkSession
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = size if isinstance(size, int) else int(size.toString())
+    split = int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / max(split, 1)))
+
+
 def _score_floor(scan: DataFrame, scorer, out_type: T.StructType, data: dict, id_col: str,
                  max_k: int) -> np.ndarray:
     """Each query's k-th best key among the first index rows (-inf if fewer)."""
@@ -344,7 +353,7 @@ def knn_search(
         )
         bc = spark.sparkContext.broadcast(data)
         n_queries = len(data["ids"])
-        if n_queries and scan.rdd.getNumPartitions() * n_queries * max_k > candidate_budget:
+        if n_queries and _estimated_partitions(scan) * n_queries * max_k > candidate_budget:
             data["floor"] = _score_floor(scan, _make_scorer(bc, **settings), out_type, data, id_col, max_k)
             bc = spark.sparkContext.broadcast(data)
         parts.append(scan.mapInArrow(_make_scorer(bc, **settings), out_type))
