@@ -80,7 +80,11 @@ def copy_index(store: IndexStore, source: str, dest: str, mode: str = ERROR) ->
         definition = clone_definition(src_def)
     final = Observation("copy_final")
     result = result.observe(final, F.count(F.lit(1)).alias("rows"))
-    store.commit(dest, result, definition)
+    version = store.commit(dest, result, definition)
     got, out = seen.get, final.get
     report = CopyReport(int(got["source"]), int(got["ok"]), int(got["source"]) - int(got["ok"]), int(out["rows"]))
+    # The counts are kept beside the destination, one small table per copy.
+    report.frame(store.spark).coalesce(1).write.mode("errorifexists").parquet(
+        f"{store.root}/{dest}/copy-report-{version:08d}"
+    )
     return CopyResult(store.read(dest), report)
