@@ -36,3 +36,20 @@ def test_udf_matches_sql_statement_of_the_rule(spark):
     for k, slot, v in rows:
         want[k][slot] = float(v)
     assert {k: list(v) for k, v in got.items() if v is not None} == want
+
+
+def test_model_is_loaded_once_per_worker_process(spark):
+    from vecsift.functions.encoders import Encoder
+
+    loads = spark.sparkContext.accumulator(0)
+
+    def loader():
+        loads.add(1)
+        return lambda texts: hash_texts(texts, 8)
+
+    enc = Encoder("load-counter", 8, loader, ("load-counter", 8))
+    df = spark.range(0, 4000, numPartitions=16).selectExpr("cast(id as string) as t")
+    for _ in range(3):
+        embed(df, "t", enc).write.format("noop").mode("overwrite").save()
+    # 48 tasks ran; each reused Python worker loads the model at most once.
+    assert 1 <= loads.value <= spark.sparkContext.defaultParallelism + 4

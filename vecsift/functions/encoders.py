@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+import sys
+import types
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -32,7 +34,23 @@ HASHING_ENCODER_NAME = "word-hash-64"
 HASHING_DIM = 64
 
 _WORD = re.compile(r"[^\W_]+")
-_LOADED: dict[tuple, Callable[[list], np.ndarray]] = {}
+_CACHE_MODULE = "vecsift_worker_models"
+
+
+def _worker_models() -> dict:
+    """Loaded models of this Python process, kept across the tasks it runs.
+
+    Functions of this package reach the workers by value, so a module-level
+    dict would be a fresh copy in every task; the cache lives in a module
+    registered in ``sys.modules`` instead, which lasts as long as the
+    (reused) worker process.
+    """
+    mod = sys.modules.get(_CACHE_MODULE)
+    if mod is None:
+        mod = types.ModuleType(_CACHE_MODULE)
+        mod.models = {}
+        sys.modules[_CACHE_MODULE] = mod
+    return mod.models
 
 
 @dataclass(frozen=True)
@@ -50,11 +68,12 @@ class Encoder:
     cache_key: tuple = ()
 
     def load(self) -> Callable[[list], np.ndarray]:
+        models = _worker_models()
         key = (self.name, self.dim) + tuple(self.cache_key)
-        fn = _LOADED.get(key)
+        fn = models.get(key)
         if fn is None:
             fn = self.loader()
-            _LOADED[key] = fn
+            models[key] = fn
         return fn
 
 

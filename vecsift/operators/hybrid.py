@@ -2,7 +2,7 @@
 
 Every request first gets its ``depth`` nearest stories by vector similarity.
 Those candidates are then scored with BM25 (Robertson and Zaragoza, 2009)
-for the request's words, using corpus-wide statistics: the number of usable
+for the request's words, using corpus-wide statistics: the number of stored
 documents, their mean length and each query word's document frequency.
 The two rankings are fused by reciprocal rank fusion (Cormack et al., 2009):
 ``1 / (c + vector_rank) + 1 / (c + keyword_rank)``.
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from vecsift.functions.text import word_tokens
 from vecsift.functions.times import format_time
-from vecsift.functions.vectors import is_valid_vector
 from vecsift.operators.knn import HIT_PAYLOAD, knn_search
 
 # BM25 term-frequency saturation and length normalisation.
@@ -40,9 +39,9 @@ def hybrid_search(index: DataFrame, answered: DataFrame, *, dim: int, depth: int
     columns plus ``keyword_score`` (BM25) and ``hybrid_score`` (fused), with
     ``similarity`` the vector similarity ``(1 + cos) / 2``.
     """
-    docs = index.where(is_valid_vector("embedding", dim)).select(
-        "id", word_tokens("document").alias("tokens")
-    )
+    # Corpus statistics cover every stored document; reading them needs only
+    # the id and document columns, never the vectors.
+    docs = index.where(F.col("document").isNotNull()).select("id", word_tokens("document").alias("tokens"))
     stats = docs.agg(F.count(F.lit(1)).alias("n_docs"), F.avg(F.size("tokens")).alias("avg_len")).first()
     n_docs, avg_len = float(stats["n_docs"]), float(stats["avg_len"] or 1.0) or 1.0
 
