@@ -43,8 +43,11 @@ DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 _SCORE_CELLS = 4_000_000
 # Candidate rows (partitions x queries x k) above which a score floor is set first.
 DEFAULT_CANDIDATE_BUDGET = 20_000_000
-# Index rows scored to set the score floor.
+# Index rows scored to set the score floor: at most this many, and fewer for
+# large query blocks so that the single task scoring them does at most
+# FLOOR_PAIRS query-row pairs.
 FLOOR_SAMPLE_ROWS = 50_000
+FLOOR_PAIRS = 200_000_000
 HIT_PAYLOAD = ("title", "url", "score", "author", "time", "comments")
 
 
@@ -140,6 +143,8 @@ def _make_scorer(bc, *, metric: str, dim: int, id_col: str, vector_col: str, pay
         qids: pa.Array = block["ids"]
         nq = len(qids)
         if nq == 0:
+            for _ in batches:
+                pass
             return
         ks = np.minimum(block["ks"], max_k)
         qmat = block["matrix"]
@@ -267,7 +272,8 @@ def _estimated_partitions(df: DataFrame) -> int:
 def _score_floor(scan: DataFrame, scorer, out_type: T.StructType, data: dict, id_col: str,
                  max_k: int) -> np.ndarray:
     """Each query's k-th best key among the first index rows (-inf if fewer)."""
-    sample = scan.limit(FLOOR_SAMPLE_ROWS).mapInArrow(scorer, out_type)
+    rows = max(10 * max_k, min(FLOOR_SAMPLE_ROWS, FLOOR_PAIRS // max(len(data["ids"]), 1)))
+    sample = scan.limit(rows).mapInArrow(scorer, out_type)
     w = Window.partitionBy("query_id").orderBy(F.desc("_key"), F.asc(id_col))
     kth = (
         sample.withColumn("_rank", F.row_number().over(w))
