@@ -106,9 +106,11 @@ def test_score_floor_keeps_results_exact(spark, monkeypatch):
 
     monkeypatch.setattr(knn, "FLOOR_SAMPLE_ROWS", 37)
     x, ids, qs, ks, index, queries = _random(spark, 400, 15, 6, seed=13, dup=30)
-    floored = _as_dict(knn_search(index.repartition(6), queries, dim=6, payload=("title",), candidate_budget=0))
+    # With k at most 12, the floor comes from 120 of the 400 rows.
+    floored = _as_dict(knn_search(index.repartition(6), queries, dim=6, max_k=12, payload=("title",), candidate_budget=0))
     assert floored == _brute(x, ids, qs, ks, COSINE)
     x, ids, qs, ks, index, queries = _random(spark, 300, 10, 5, seed=17)
     for metric in (L2, INNER_PRODUCT):
-        got = _as_dict(knn_search(index.repartition(4), queries, dim=5, metric=metric, payload=("title",), candidate_budget=0))
+        got = _as_dict(knn_search(index.repartition(4), queries, dim=5, metric=metric, max_k=12, payload=("title",),
+                                  candidate_budget=0))
         assert got == _brute(x, ids, qs, ks, metric)
