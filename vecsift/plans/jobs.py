@@ -17,12 +17,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vecsift.functions import text as text_fns
+from vecsift.functions.encoders import embed, hashing_encoder, resolve_encoder
+from vecsift.functions.vectors import INNER_PRODUCT, L2, cosine_similarity_score, is_valid_vector
+from vecsift.operators import groups, hybrid
+from vecsift.operators.compare import compare_indexes, refresh_delta, vector_audit
+from vecsift.operators.knn import knn_search
+from vecsift.operators.responses import display_lines, export_json_lines, read_json_lines, responses, with_json
 from vecsift.operators.selection import latest_versions, select_stories, story_documents
-from vecsift.plans.search import search_requests
+from vecsift.operators.upsert import latest_per_key
+from vecsift.operators.validate import check_requests, check_writes
+from vecsift.plans import build
+from vecsift.plans import copy as copying
+from vecsift.plans.ann import assign_new_rows, build_cells, recall_by_probes, search_cells
+from vecsift.plans.search import answered_requests, refuse_empty, search_requests
+from vecsift.plans.textsearch import search_archive_by_text
 from vecsift.session import fresh_work_dir
-from vecsift.sources.definitions import dimension_of, encoder_of, read_definitions
-from vecsift.sources.index_store import IndexStore
+from vecsift.sources.definitions import clone_definition, definitions_frame, dimension_of, encoder_of, read_definitions
+from vecsift.sources.index_store import INDEX_COLUMNS, IndexStore
 from vecsift.sources.tables import read_table, table_path
+from vecsift.streaming.indexing import index_rows, start_indexing
+from vecsift.streaming.search import read_hits, start_search
 
 STORIES = "stories"
 REPLICA = "stories_replica"
@@ -77,8 +92,6 @@ def semantic_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def query_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Search requests that cannot be answered, with the first reason."""
-    from vecsift.operators.validate import check_requests
-
     encoder, dim = _stories_spec(spark, folder)
     checked = check_requests(
         read_table(spark, folder, "search_requests"), read_table(spark, folder, "request_vectors"),
@@ -102,8 +115,6 @@ def _search(spark: SparkSession, folder: str, **kwargs) -> DataFrame:
 
 
 def _answered(spark: SparkSession, folder: str) -> DataFrame:
-    from vecsift.plans.search import answered_requests
-
     encoder, dim = _stories_spec(spark, folder)
     return answered_requests(
         read_table(spark, folder, "search_requests"), read_table(spark, folder, "request_vectors"),
@@ -113,16 +124,11 @@ def _answered(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_search_responses(spark: SparkSession, folder: str) -> DataFrame:
     """One response per answered request: trimmed query, ordered hits, count and JSON text."""
-    from vecsift.operators.responses import responses, with_json
-
     return with_json(responses(_search(spark, folder), _answered(spark, folder)))
 
 
 def export_results(spark: SparkSession, folder: str) -> DataFrame:
     """Responses of all answered requests written as JSON lines to a new folder, read back."""
-    from vecsift.operators.responses import export_json_lines, read_json_lines, responses
-    from vecsift.session import fresh_work_dir
-
     out = fresh_work_dir(spark, "export") + "/responses"
     export_json_lines(responses(_search(spark, folder), _answered(spark, folder)), out)
     return read_json_lines(spark, out)
@@ -130,8 +136,6 @@ def export_results(spark: SparkSession, folder: str) -> DataFrame:
 
 def hits_display(spark: SparkSession, folder: str) -> DataFrame:
     """Result lines as shown to users: rank, title, link, discussion link, percentage."""
-    from vecsift.operators.responses import display_lines
-
     return display_lines(_search(spark, folder))
 
 
@@ -154,22 +158,16 @@ def author_filtered_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def l2_search(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest stories per request by squared Euclidean distance, similarity 1 / (1 + d)."""
-    from vecsift.functions.vectors import L2
-
     return _search(spark, folder, metric=L2)
 
 
 def inner_product_search(spark: SparkSession, folder: str) -> DataFrame:
     """Stories of largest inner product per request."""
-    from vecsift.functions.vectors import INNER_PRODUCT
-
     return _search(spark, folder, metric=INNER_PRODUCT)
 
 
 def related_stories(spark: SparkSession, folder: str) -> DataFrame:
     """The five most similar other stories of every indexed story."""
-    from vecsift.operators.knn import knn_search
-
     _, dim = _stories_spec(spark, folder)
     index = read_table(spark, folder, "vector_index")
     queries = index.select(F.col("id").alias("query_id"), F.lit(5).alias("k"), "embedding")
@@ -183,8 +181,6 @@ def related_stories(spark: SparkSession, folder: str) -> DataFrame:
 
 def embed_queries(spark: SparkSession, folder: str) -> DataFrame:
     """Word-hashing vectors of every logged query text, as typed."""
-    from vecsift.functions.encoders import embed, hashing_encoder
-
     requests = read_table(spark, folder, "search_requests").where(F.col("query").isNotNull())
     return embed(requests.select("request_id", "query"), "query", hashing_encoder()).select(
         "request_id", "embedding"
@@ -193,9 +189,6 @@ def embed_queries(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_search(spark: SparkSession, folder: str) -> DataFrame:
     """Requests answered end to end: archive -> test-encoder index -> ranked hits."""
-    from vecsift.functions.encoders import hashing_encoder
-    from vecsift.plans.textsearch import search_archive_by_text
-
     return search_archive_by_text(
         read_table(spark, folder, "archive_items"), read_table(spark, folder, "search_requests"),
         hashing_encoder(),
@@ -206,23 +199,16 @@ def text_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def permalink(spark: SparkSession, folder: str) -> DataFrame:
     """Discussion link of every indexed story."""
-    from vecsift.functions.text import permalink as link
-
-    return read_table(spark, folder, "vector_index").select("id", link("id").alias("permalink"))
+    return read_table(spark, folder, "vector_index").select("id", text_fns.permalink("id").alias("permalink"))
 
 
 def display_url(spark: SparkSession, folder: str) -> DataFrame:
     """The link shown for every indexed story: its URL, else its discussion link."""
-    from vecsift.functions.text import display_url as shown
-
-    return read_table(spark, folder, "vector_index").select("id", shown("url", "id").alias("display_url"))
+    return read_table(spark, folder, "vector_index").select("id", text_fns.display_url("url", "id").alias("display_url"))
 
 
 def similarity_pct(spark: SparkSession, folder: str) -> DataFrame:
     """How far each logged write would move the stored vector: similarity and percentage text."""
-    from vecsift.functions.text import similarity_pct as pct
-    from vecsift.functions.vectors import cosine_similarity_score, is_valid_vector
-
     _, dim = _stories_spec(spark, folder)
     writes = read_table(spark, folder, "index_writes").where(is_valid_vector("embedding", dim))
     stored = read_table(spark, folder, "vector_index").where(is_valid_vector("embedding", dim))
@@ -231,7 +217,7 @@ def similarity_pct(spark: SparkSession, folder: str) -> DataFrame:
     )
     sim = cosine_similarity_score("w", "s")
     return pairs.select("seq", "id", sim.alias("similarity")).withColumn(
-        "similarity_pct", pct("similarity")
+        "similarity_pct", text_fns.similarity_pct("similarity")
     )
 
 
@@ -266,8 +252,6 @@ CLONE_NAME = "stories_copy"
 
 def index_clone_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The stories definition without instance settings, created as index ``stories_copy``."""
-    from vecsift.sources.definitions import clone_definition, definitions_frame
-
     store = attach_folder(spark, folder, "clone")
     cloned = clone_definition(store.definition(STORIES))
     enc, dim = encoder_of(cloned), dimension_of(cloned)
@@ -277,8 +261,6 @@ def index_clone_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_vector_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of each index counted by the first problem of their stored vector."""
-    from vecsift.operators.compare import vector_audit
-
     defs = _definitions(spark, folder)
     parts = []
     for name, table in INDEX_TABLES.items():
@@ -289,9 +271,6 @@ def index_vector_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def copy_verify(spark: SparkSession, folder: str) -> DataFrame:
     """Ids where the stories index and its replica disagree."""
-    from vecsift.operators.compare import compare_indexes
-    from vecsift.sources.index_store import INDEX_COLUMNS
-
     return compare_indexes(
         read_table(spark, folder, "vector_index"), read_table(spark, folder, "replica_index"), INDEX_COLUMNS
     )
@@ -299,8 +278,6 @@ def copy_verify(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged write the index refuses, with the first reason."""
-    from vecsift.operators.validate import check_writes
-
     _, dim = _stories_spec(spark, folder)
     checked = check_writes(read_table(spark, folder, "index_writes"), dim)
     return checked.where(F.col("reason").isNotNull()).select("seq", "id", "reason")
@@ -308,8 +285,6 @@ def index_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_refresh_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Stories a default build would add or change in the stories index."""
-    from vecsift.operators.compare import refresh_delta
-
     selected = story_documents(select_stories(read_table(spark, folder, "archive_items")))
     fields = ["title", "url", "score", "author", "time", "comments", "document"]
     return refresh_delta(selected, read_table(spark, folder, "vector_index"), fields)
@@ -319,30 +294,21 @@ def index_refresh_delta(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_index(spark: SparkSession, folder: str) -> DataFrame:
     """Default cumulative build of the archive's top stories into the stories index."""
-    from vecsift.functions.encoders import resolve_encoder
-    from vecsift.plans.build import build_index as build
-
     store = attach_folder(spark, folder, "build")
     encoder, dim = _stories_spec(spark, folder)
-    return build(store, STORIES, read_table(spark, folder, "archive_items"), resolve_encoder(spark, encoder, dim)).index
+    return build.build_index(store, STORIES, read_table(spark, folder, "archive_items"), resolve_encoder(spark, encoder, dim)).index
 
 
 def build_index_cleared(spark: SparkSession, folder: str) -> DataFrame:
     """The stories index rebuilt from scratch with the word-hashing test encoder."""
-    from vecsift.functions.encoders import hashing_encoder
-    from vecsift.plans.build import build_index as build
-
     store = attach_folder(spark, folder, "rebuild")
-    return build(store, STORIES, read_table(spark, folder, "archive_items"), hashing_encoder(), clear=True).index
+    return build.build_index(store, STORIES, read_table(spark, folder, "archive_items"), hashing_encoder(), clear=True).index
 
 
 def build_index_exact_years(spark: SparkSession, folder: str) -> DataFrame:
     """A cleared build from stories created in exactly 2023 or 2025."""
-    from vecsift.functions.encoders import hashing_encoder
-    from vecsift.plans.build import build_index as build
-
     store = attach_folder(spark, folder, "years")
-    return build(
+    return build.build_index(
         store, STORIES, read_table(spark, folder, "archive_items"), hashing_encoder(),
         years=(2023, 2025), exact_years=True, clear=True,
     ).index
@@ -350,11 +316,8 @@ def build_index_exact_years(spark: SparkSession, folder: str) -> DataFrame:
 
 def comment_index_build(spark: SparkSession, folder: str) -> DataFrame:
     """A test-encoder index of recent comments, their text as document."""
-    from vecsift.functions.encoders import hashing_encoder
-    from vecsift.plans.build import build_index as build
-
     store = attach_folder(spark, folder, "comments")
-    return build(
+    return build.build_index(
         store, "comments", read_table(spark, folder, "archive_items"), hashing_encoder(), comments=True,
         clear=True,
     ).index
@@ -362,34 +325,26 @@ def comment_index_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_index_writes(spark: SparkSession, folder: str) -> DataFrame:
     """The stories index after applying the logged writes in batch order."""
-    from vecsift.plans.build import apply_writes
-
     store = attach_folder(spark, folder, "writes")
-    return apply_writes(store, STORIES, read_table(spark, folder, "index_writes")).index
+    return build.apply_writes(store, STORIES, read_table(spark, folder, "index_writes")).index
 
 
 def copy_index(spark: SparkSession, folder: str) -> DataFrame:
     """The replica after an append-mode copy of the stories index into it."""
-    from vecsift.plans.copy import APPEND, copy_index as copy
-
     store = attach_folder(spark, folder, "copy")
-    return copy(store, STORIES, REPLICA, APPEND).index
+    return copying.copy_index(store, STORIES, REPLICA, copying.APPEND).index
 
 
 def copy_index_recreate(spark: SparkSession, folder: str) -> DataFrame:
     """The replica recreated from the stories index's valid rows and cloned definition."""
-    from vecsift.plans.copy import RECREATE, copy_index as copy
-
     store = attach_folder(spark, folder, "recreate")
-    return copy(store, STORIES, REPLICA, RECREATE).index
+    return copying.copy_index(store, STORIES, REPLICA, copying.RECREATE).index
 
 
 def copy_report(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of an append-mode copy: source, copied, failed and final rows."""
-    from vecsift.plans.copy import APPEND, copy_index as copy
-
     store = attach_folder(spark, folder, "report")
-    return copy(store, STORIES, REPLICA, APPEND).report.frame(spark)
+    return copying.copy_index(store, STORIES, REPLICA, copying.APPEND).report.frame(spark)
 
 
 def index_clear(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,8 +369,6 @@ def index_create(spark: SparkSession, folder: str) -> DataFrame:
 # -- approximate search ----------------------------------------------------
 
 def _cells(spark: SparkSession, folder: str, label: str):
-    from vecsift.plans.ann import build_cells
-
     store = attach_folder(spark, folder, label)
     return store, build_cells(store, STORIES)
 
@@ -428,8 +381,6 @@ def ann_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def knn_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Requests answered by searching only the index cells nearest each request."""
-    from vecsift.plans.ann import search_cells
-
     _, cells = _cells(spark, folder, "approx")
     _, dim = _stories_spec(spark, folder)
     return search_cells(cells, _answered(spark, folder), dim=dim)
@@ -437,8 +388,6 @@ def knn_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def ann_recall(spark: SparkSession, folder: str) -> DataFrame:
     """Recall of cell search against exact search for 1, 2, 4, 8 and 16 probed cells."""
-    from vecsift.plans.ann import recall_by_probes
-
     _, cells = _cells(spark, folder, "recall")
     _, dim = _stories_spec(spark, folder)
     return recall_by_probes(cells, _answered(spark, folder), dim=dim)
@@ -446,10 +395,6 @@ def ann_recall(spark: SparkSession, folder: str) -> DataFrame:
 
 def ann_assign_new_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Cells of newly written documents (latest valid write per id), without refitting."""
-    from vecsift.operators.upsert import latest_per_key
-    from vecsift.operators.validate import check_writes
-    from vecsift.plans.ann import assign_new_rows
-
     _, cells = _cells(spark, folder, "assign")
     _, dim = _stories_spec(spark, folder)
     valid = check_writes(read_table(spark, folder, "index_writes"), dim).where(F.col("reason").isNull())
@@ -461,9 +406,6 @@ def ann_assign_new_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def continuous_indexing(spark: SparkSession, folder: str) -> DataFrame:
     """The stories index kept current from the archive read as a stream of captures."""
-    from vecsift.functions.encoders import hashing_encoder
-    from vecsift.streaming.indexing import index_rows, start_indexing
-
     work = fresh_work_dir(spark, "stream-index")
     store = IndexStore(spark, f"{work}/store")
     schema = read_table(spark, folder, "archive_items").schema
@@ -477,8 +419,6 @@ def continuous_indexing(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_search_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Hits of the logged requests answered as they arrive on a stream."""
-    from vecsift.streaming.search import read_hits, start_search
-
     work = fresh_work_dir(spark, "stream-search")
     encoder, dim = _stories_spec(spark, folder)
     schema = read_table(spark, folder, "search_requests").schema
@@ -495,14 +435,10 @@ def live_search_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def hybrid_search(spark: SparkSession, folder: str) -> DataFrame:
     """Stories per request ranked by fused keyword (BM25) and vector rank."""
-    from vecsift.operators.hybrid import hybrid_search as hybrid
-
     _, dim = _stories_spec(spark, folder)
     index = read_table(spark, folder, "vector_index")
-    from vecsift.plans.search import refuse_empty
-
     refuse_empty(index)
-    return hybrid(index, _answered(spark, folder), dim=dim)
+    return hybrid.hybrid_search(index, _answered(spark, folder), dim=dim)
 
 
 def embed_with_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -512,12 +448,9 @@ def embed_with_model(spark: SparkSession, folder: str) -> DataFrame:
     Python worker; the session names the model (see
     ``vecsift.functions.encoders.encoder_model_setting``).
     """
-    from vecsift.functions.encoders import resolve_encoder
-    from vecsift.plans.build import embed_documents
-
     encoder, dim = _stories_spec(spark, folder)
     docs = story_documents(select_stories(read_table(spark, folder, "archive_items")))
-    embedded = embed_documents(docs, resolve_encoder(spark, encoder, dim), spark.sparkContext.defaultParallelism)
+    embedded = build.embed_documents(docs, resolve_encoder(spark, encoder, dim), spark.sparkContext.defaultParallelism)
     return embedded.select("id", "document", "embedding")
 
 
@@ -525,14 +458,10 @@ def embed_with_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def repost_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Indexed stories that share an identical vector with another story (reposts)."""
-    from vecsift.operators.groups import repost_groups as groups
-
     _, dim = _stories_spec(spark, folder)
-    return groups(read_table(spark, folder, "vector_index"), dim)
+    return groups.repost_groups(read_table(spark, folder, "vector_index"), dim)
 
 
 def repeated_queries(spark: SparkSession, folder: str) -> DataFrame:
     """How often each normalised query text was asked, with first and last arrival."""
-    from vecsift.operators.groups import repeated_queries as repeated
-
-    return repeated(read_table(spark, folder, "search_requests"))
+    return groups.repeated_queries(read_table(spark, folder, "search_requests"))
