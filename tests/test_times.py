@@ -22,6 +22,8 @@ CASES = [
     ("NaT", None, True),
     ("yesterday", None, True),
     ("2024-13-40T10:30:00", None, True),
+    ("99999999999999999999999999999999999", None, True),
+    ("253402300800", None, True),
 ]
 
 

@@ -24,10 +24,21 @@ def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
+# Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59, the range a
+# timestamp can hold; other epoch values do not parse.
+MIN_EPOCH_SECONDS = -62135596800
+MAX_EPOCH_SECONDS = 253402300799
+
+
 def epoch_seconds_to_ntz(seconds: Column) -> Column:
-    """UTC wall clock of epoch seconds given as a decimal, to the microsecond."""
-    micros = F.bround(seconds.cast("decimal(38,9)") * F.lit(1_000_000), 0).cast("bigint")
-    return F.timestamp_add("MICROSECOND", micros, _epoch_ntz())
+    """UTC wall clock of epoch seconds (number or digit text), to the microsecond.
+
+    NULL when the value is not a number or lies outside the timestamp range.
+    """
+    sec = seconds.try_cast("decimal(38,9)")
+    in_range = sec.between(F.lit(MIN_EPOCH_SECONDS), F.lit(MAX_EPOCH_SECONDS))
+    micros = F.bround(sec * F.lit(1_000_000), 0).try_cast("bigint")
+    return F.when(in_range, F.timestamp_add("MICROSECOND", micros, _epoch_ntz()))
 
 
 def _iso_to_ntz(s: Column) -> Column:
