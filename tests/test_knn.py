@@ -114,3 +114,21 @@ def test_score_floor_keeps_results_exact(spark, monkeypatch):
         got = _as_dict(knn_search(index.repartition(4), queries, dim=5, metric=metric, max_k=12, payload=("title",),
                                   candidate_budget=0))
         assert got == _brute(x, ids, qs, ks, metric)
+
+
+def test_equal_query_vectors_are_answered_separately(spark):
+    x, ids, qs, _, index, _ = _random(spark, 120, 3, 4, seed=21)
+    vec = qs[0].tolist()
+    rows = [(1, 3, vec), (2, 7, vec), (3, 1, qs[1].tolist()), (4, 7, vec)]
+    queries = spark.createDataFrame(rows, QUERIES)
+    got = _as_dict(knn_search(index, queries, dim=4, payload=()))
+    brute = _brute(x, ids, np.asarray([r[2] for r in rows], dtype=np.float32), [r[1] for r in rows], COSINE)
+    assert got == {r[0]: brute[i] for i, r in enumerate(rows)}
+
+
+def test_no_usable_query_gives_no_rows(spark):
+    _, _, _, _, index, _ = _random(spark, 50, 1, 3, seed=23)
+    queries = spark.createDataFrame([(1, 5, [0.0, 0.0, 0.0]), (2, 5, [1.0, 0.0])], QUERIES)
+    out = knn_search(index, queries, dim=3, payload=("title",))
+    assert out.count() == 0
+    assert out.columns == ["query_id", "rank", "id", "title", "similarity"]

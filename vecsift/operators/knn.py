@@ -76,7 +76,13 @@ def _arrow(block: DataFrame, query_id: str, dim: int) -> pa.Table:
 
 def _block_data(table: pa.Table, query_id: str, vector: str, dim: int, metric: str,
                 centroids: np.ndarray | None, n_probe: int, cell_sizes: np.ndarray | None = None,
-                min_candidates: int = 0):
+                min_candidates: int = 0, dedupe: bool = True):
+    """Query matrix of one block, with identical vectors scored once.
+
+    Requests with equal vectors get equal rankings, so only distinct vectors
+    are scored (with the largest k asked for each); ``requests`` maps every
+    usable request back to its distinct vector ``_q``.
+    """
     n = table.num_rows
     ids = table.column(query_id).combine_chunks()
     ks = np.asarray(table.column("_k").to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -86,28 +92,49 @@ def _block_data(table: pa.Table, query_id: str, vector: str, dim: int, metric: s
     else:
         matrix = np.zeros((0, dim), dtype=np.float64)
     sq, keep = usable_rows(matrix)
-    if metric == COSINE:
-        matrix = matrix / np.sqrt(np.where(keep, sq, 1.0))[:, None]
+    sel = np.nonzero(keep)[0]
+    matrix, sq, ks_sel = matrix[sel], sq[sel], ks[sel]
+    if dedupe and len(sel):
+        uniq, first, inverse = np.unique(matrix, axis=0, return_index=True, return_inverse=True)
+        inverse = inverse.reshape(-1)
+        order = np.argsort(first)  # keep distinct vectors in first-seen order
+        rank_of = np.empty_like(order)
+        rank_of[order] = np.arange(len(order))
+        matrix, sq = uniq[order], sq[first[order]]
+        inverse = rank_of[inverse]
+        kmax = np.zeros(len(order), dtype=np.int64)
+        np.maximum.at(kmax, inverse, ks_sel)
+    else:
+        inverse = np.arange(len(sel))
+        kmax = ks_sel
+    if metric == COSINE and len(matrix):
+        matrix = matrix / np.sqrt(sq)[:, None]
     probes = None
     if centroids is not None:
-        unit = matrix / np.sqrt(np.where(keep, (matrix * matrix).sum(axis=1), 1.0))[:, None]
+        unit = matrix / np.sqrt((matrix * matrix).sum(axis=1))[:, None] if len(matrix) else matrix
         order = np.argsort(-(unit @ centroids.T), axis=1, kind="stable")
-        probes = np.zeros((n, centroids.shape[0]), dtype=bool)
+        probes = np.zeros((len(matrix), centroids.shape[0]), dtype=bool)
         np.put_along_axis(probes, order[:, :n_probe], True, axis=1)
         if cell_sizes is not None and min_candidates > 0:
             # Keep probing the next-nearest cells until they hold enough rows.
             reach = np.cumsum(cell_sizes[order], axis=1)
-            need = np.minimum(min_candidates * np.maximum(ks, 1), reach[:, -1])
+            need = np.minimum(min_candidates * np.maximum(kmax, 1), reach[:, -1])
             upto = (reach < need[:, None]).sum(axis=1) + 1
             mask = np.arange(centroids.shape[0])[None, :] < upto[:, None]
             probes |= _scatter(order, mask)
-    sel = np.nonzero(keep)[0]
+    requests = pa.table({
+        "query_id": ids.take(pa.array(sel, type=pa.int64())),
+        "_q": pa.array(inverse, type=pa.int64()),
+        "_kq": pa.array(ks_sel, type=pa.int32()),
+    })
     return {
-        "ids": ids.take(pa.array(sel, type=pa.int64())),
-        "ks": ks[sel],
-        "matrix": np.ascontiguousarray(matrix[sel]),
-        "sq": sq[sel],
-        "probes": None if probes is None else probes[sel],
+        "ids": pa.array(np.arange(len(matrix)), type=pa.int64()),
+        "names": None if dedupe else ids.take(pa.array(sel, type=pa.int64())),
+        "ks": kmax,
+        "matrix": np.ascontiguousarray(matrix),
+        "sq": sq,
+        "probes": probes,
+        "requests": requests,
     }
 
 
@@ -151,7 +178,7 @@ def _make_scorer(bc, *, metric: str, dim: int, id_col: str, vector_col: str, pay
         qsq = block["sq"]
         probes = block["probes"]
         floor = block.get("floor")
-        qid_text = np.asarray(qids.cast(pa.string()).to_pylist(), dtype=object) if exclude_same_id else None
+        qid_text = np.asarray(block["names"].cast(pa.string()).to_pylist(), dtype=object) if exclude_same_id else None
         best = None
         for rb in batches:
             if rb.num_rows == 0:
@@ -235,7 +262,7 @@ def _make_scorer(bc, *, metric: str, dim: int, id_col: str, vector_col: str, pay
         if best is None or best.num_rows == 0:
             return
         out = {
-            "query_id": qids.take(best.column("_q")),
+            "_q": best.column("_q"),
             "_k": pa.array(ks[best.column("_q").to_numpy()], type=pa.int32()),
             "_key": best.column("_key"),
             "similarity": best.column("similarity"),
@@ -274,15 +301,16 @@ def _score_floor(scan: DataFrame, scorer, out_type: T.StructType, data: dict, id
     """Each query's k-th best key among the first index rows (-inf if fewer)."""
     rows = max(10 * max_k, min(FLOOR_SAMPLE_ROWS, FLOOR_PAIRS // max(len(data["ids"]), 1)))
     sample = scan.limit(rows).mapInArrow(scorer, out_type)
-    w = Window.partitionBy("query_id").orderBy(F.desc("_key"), F.asc(id_col))
+    w = Window.partitionBy("_q").orderBy(F.desc("_key"), F.asc(id_col))
     kth = (
         sample.withColumn("_rank", F.row_number().over(w))
         .where(F.col("_rank") == F.least(F.col("_k"), F.lit(max_k)))
-        .select("query_id", "_key")
+        .select("_q", "_key")
         .toArrow()
     )
-    found = dict(zip(kth.column("query_id").to_pylist(), kth.column("_key").to_pylist()))
-    return np.asarray([found.get(q, -np.inf) for q in data["ids"].to_pylist()], dtype=np.float64)
+    floor = np.full(len(data["ids"]), -np.inf)
+    floor[kth.column("_q").to_numpy()] = kth.column("_key").to_numpy()
+    return floor
 
 
 def knn_search(
@@ -337,37 +365,38 @@ def knn_search(
         F.col(query_vector).alias(query_vector),
     ).where(F.col("_k") >= 1)
     q = q.withColumnRenamed(query_vector, "_qvec")
-    id_type = q.schema[query_id].dataType
     fields = [
-        T.StructField("query_id", id_type), T.StructField("_k", T.IntegerType()),
+        T.StructField("_q", T.LongType()), T.StructField("_k", T.IntegerType()),
         T.StructField("_key", T.DoubleType()), T.StructField("similarity", T.DoubleType()),
     ] + [scan.schema[c] for c in [id_col, *payload]]
     out_type = T.StructType(fields)
     from pyspark.sql.pandas.types import to_arrow_schema
 
     arrow_schema = to_arrow_schema(out_type)
-    parts = []
+    settings = dict(
+        metric=metric, dim=dim, id_col=id_col, vector_col=vector_col, payload=payload,
+        cell_col=cell_col, exclude_same_id=exclude_same_id, key_decimals=key_decimals,
+        out_decimals=out_decimals, max_k=max_k, out_schema=arrow_schema,
+    )
+    w = Window.partitionBy("_q").orderBy(F.desc("_key"), F.asc(id_col))
+    results = []
     for block in _query_blocks(q, dim, broadcast_bytes, query_id):
         data = _block_data(
             block, query_id, "_qvec", dim, metric, centroids if cell_col else None, n_probe,
-            cell_sizes, min_candidates,
-        )
-        settings = dict(
-            metric=metric, dim=dim, id_col=id_col, vector_col=vector_col, payload=payload,
-            cell_col=cell_col, exclude_same_id=exclude_same_id, key_decimals=key_decimals,
-            out_decimals=out_decimals, max_k=max_k, out_schema=arrow_schema,
+            cell_sizes, min_candidates, dedupe=not exclude_same_id,
         )
+        requests = data.pop("requests")
         bc = spark.sparkContext.broadcast(data)
         n_queries = len(data["ids"])
         if n_queries and _estimated_partitions(scan) * n_queries * max_k > candidate_budget:
             data["floor"] = _score_floor(scan, _make_scorer(bc, **settings), out_type, data, id_col, max_k)
             bc = spark.sparkContext.broadcast(data)
-        parts.append(scan.mapInArrow(_make_scorer(bc, **settings), out_type))
-    cand = reduce(DataFrame.unionByName, parts)
-    w = Window.partitionBy("query_id").orderBy(F.desc("_key"), F.asc(id_col))
-    ranked = cand.withColumn("rank", F.row_number().over(w).cast("bigint")).where(
-        (F.col("rank") <= F.lit(max_k)) & (F.col("rank") <= F.col("_k"))
-    )
-    return ranked.select(
-        F.col("query_id").alias(query_id), "rank", id_col, *payload, "similarity"
-    )
+        cand = scan.mapInArrow(_make_scorer(bc, **settings), out_type)
+        ranked = cand.withColumn("rank", F.row_number().over(w).cast("bigint")).where(
+            (F.col("rank") <= F.lit(max_k)) & (F.col("rank") <= F.col("_k"))
+        )
+        # One row per request of the block; its size is bounded like the block's vectors.
+        asked = F.broadcast(spark.createDataFrame(requests))
+        hits = ranked.join(asked, "_q").where(F.col("rank") <= F.col("_kq"))
+        results.append(hits.select(F.col("query_id").alias(query_id), "rank", id_col, *payload, "similarity"))
+    return reduce(DataFrame.unionByName, results)
