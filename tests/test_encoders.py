@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import duckdb
 import numpy as np
+import pytest
 
 from vecsift.functions.encoders import embed, hash_texts, hashing_encoder
 
@@ -53,3 +54,28 @@ def test_model_is_loaded_once_per_worker_process(spark):
         embed(df, "t", enc).write.format("noop").mode("overwrite").save()
     # 48 tasks ran; each reused Python worker loads the model at most once.
     assert 1 <= loads.value <= spark.sparkContext.defaultParallelism + 4
+
+
+def test_sentence_adapter_with_a_stub_model(monkeypatch):
+    import sys
+    import types
+
+    from vecsift.functions.encoders import sentence_encoder
+
+    class StubModel:
+        # A made-up stand-in for a sentence-transformers model, for this test only.
+        def __init__(self, name, device=None):
+            self.name = name
+
+        def encode(self, texts, batch_size, convert_to_numpy):
+            return np.asarray([[len(t), 1.0, 0.0] for t in texts])
+
+    stub = types.ModuleType("sentence_transformers")
+    stub.SentenceTransformer = StubModel
+    monkeypatch.setitem(sys.modules, "sentence_transformers", stub)
+    encode = sentence_encoder("stub", "stub-model", 3).loader()
+    out = encode(["ab", None])
+    assert out.dtype == np.float32 and out.tolist() == [[2.0, 1.0, 0.0], [0.0, 1.0, 0.0]]
+    wrong = sentence_encoder("stub", "stub-model", 4).loader()
+    with pytest.raises(ValueError):
+        wrong(["x"])
