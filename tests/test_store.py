@@ -124,5 +124,10 @@ def test_upsert_is_idempotent(spark, store):
     once = upsert(store.read("dest"), new, "id", new_rows=2)
     twice = upsert(once, new, "id")
     assert _titles(once) == _titles(twice) == {"1": "a", "2": "c", "3": "d"}
-    newer = upsert(store.read("dest").withColumn("v", F.lit(5)), new.withColumn("v", F.lit(3)), "id", newer="v")
-    assert _titles(newer) == {"1": "a", "2": "b", "3": "d"}
+    old_v = store.read("dest").withColumn("v", F.when(F.col("id") == "1", F.lit(None)).otherwise(F.lit(5)))
+    new_v = _rows(spark, [("1", "x"), ("2", "c"), ("3", "d")]).withColumn("v", F.lit(3))
+    for size in (None, 3):  # one full outer join, or the broadcast path for small updates
+        merged = upsert(old_v, new_v, "id", newer="v", new_rows=size)
+        assert _titles(merged) == {"1": "x", "2": "b", "3": "d"}
+    tie = upsert(old_v, new_v.withColumn("v", F.lit(5)), "id", newer="v", new_rows=3)
+    assert _titles(tie) == {"1": "x", "2": "c", "3": "d"}

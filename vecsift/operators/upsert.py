@@ -45,9 +45,22 @@ def upsert(old: DataFrame, new: DataFrame, key: str = "id", *, new_rows: int | N
     """
     cols = old.columns
     new = new.select(*cols)
-    if newer is None and new_rows is not None and new_rows <= BROADCAST_KEYS_MAX_ROWS:
+    small = new_rows is not None and new_rows <= BROADCAST_KEYS_MAX_ROWS
+    if small and newer is None:
         keys = F.broadcast(new.select(key))
         return old.join(keys, key, "left_anti").unionByName(new)
+    if small:
+        # Both sides of the comparison are found by streaming the old index past
+        # the broadcast new keys; only its key and version columns are read twice.
+        new_versions = F.broadcast(new.select(key, F.col(newer).alias("_nv")))
+        kept_old = old.join(new_versions, key, "left").where(
+            F.col("_nv").isNull() | (F.col(newer) > F.col("_nv"))
+        ).drop("_nv")
+        old_versions = old.select(key, F.col(newer).alias("_ov")).join(F.broadcast(new.select(key)), key)
+        winners = new.join(F.broadcast(old_versions), key, "left").where(
+            F.col("_ov").isNull() | (F.col(newer) >= F.col("_ov"))
+        ).drop("_ov")
+        return kept_old.unionByName(winners)
     o = old.select(F.col(key).alias("_ok"), F.struct(*cols).alias("_o"))
     n = new.select(F.col(key).alias("_nk"), F.struct(*cols).alias("_n"))
     joined = o.join(n, o["_ok"] == n["_nk"], "full_outer")

@@ -11,6 +11,8 @@ neither lost nor applied twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,11 +46,15 @@ def upsert_batch(store: IndexStore, name: str, encoder: Encoder, batch: DataFram
     if meta.get(EPOCH_KEY, -1) >= epoch:
         return
     docs = embed(capture_documents(batch), "document", encoder)
-    new = conform(docs, (VERSION_COL,))
+    # Staged once, so the encoder runs once per capture even though the rows
+    # are counted and then merged.
+    staged_path = f"{store.root}/{name}/staging-stream-{int(epoch):010d}-{uuid.uuid4().hex[:8]}"
+    conform(docs, (VERSION_COL,)).write.parquet(staged_path)
+    new = store.spark.read.parquet(staged_path)
     old = store.read(name)
     if VERSION_COL not in old.columns:
         old = old.withColumn(VERSION_COL, F.lit(None).cast("timestamp_ntz"))
-    merged = upsert(conform(old, (VERSION_COL,)), new, "id", newer=VERSION_COL)
+    merged = upsert(conform(old, (VERSION_COL,)), new, "id", new_rows=new.count(), newer=VERSION_COL)
     meta = dict(meta)
     meta[EPOCH_KEY] = int(epoch)
     store.commit(name, merged, meta=meta)
