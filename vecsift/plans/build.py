@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vecsift.functions.encoders import Encoder, embed
@@ -33,10 +33,21 @@ class BuildResult:
     rejected: int
 
 
-def _stage(store: IndexStore, name: str, rows: DataFrame, label: str) -> DataFrame:
+def _stage(store: IndexStore, name: str, rows: DataFrame, label: str) -> tuple[DataFrame, int, int]:
+    """Write checked rows once; return them read back with accepted and refused counts.
+
+    The counts are observed while the rows are written, so no second pass is needed.
+    """
     path = f"{store.root}/{name}/staging-{label}-{uuid.uuid4().hex[:12]}"
+    seen = Observation(f"staged_{label}")
+    rows = rows.observe(
+        seen,
+        F.count_if(F.col("reason").isNull()).alias("ok"),
+        F.count_if(F.col("reason").isNotNull()).alias("bad"),
+    )
     rows.write.mode("errorifexists").parquet(path)
-    return store.spark.read.parquet(path)
+    counts = seen.get
+    return store.spark.read.parquet(path), int(counts["ok"]), int(counts["bad"])
 
 
 def _record_rejects(store: IndexStore, name: str, rejects: DataFrame, label: str) -> DataFrame:
@@ -46,14 +57,6 @@ def _record_rejects(store: IndexStore, name: str, rejects: DataFrame, label: str
     return store.spark.read.parquet(path)
 
 
-def _counts(staged: DataFrame) -> tuple[int, int]:
-    row = staged.agg(
-        F.count_if(F.col("reason").isNull()).alias("ok"),
-        F.count_if(F.col("reason").isNotNull()).alias("bad"),
-    ).first()
-    return int(row["ok"]), int(row["bad"])
-
-
 def embed_documents(docs: DataFrame, encoder: Encoder, spread: int | None) -> DataFrame:
     """Vectors for index rows; ``spread`` partitions the rows first so inference runs on every core."""
     if spread:
@@ -95,8 +98,7 @@ def build_index(
         docs = story_documents(select_stories(items, min_score, years, limit, exact_years))
         spread = spark.sparkContext.defaultParallelism if limit is not None else None
     embedded = embed_documents(docs, encoder, spread)
-    staged = _stage(store, name, check_documents(embedded, encoder.dim), "build")
-    ok, bad = _counts(staged)
+    staged, ok, bad = _stage(store, name, check_documents(embedded, encoder.dim), "build")
     accepted = conform(staged.where(F.col("reason").isNull()))
     rejects = _record_rejects(store, name, staged.where(F.col("reason").isNotNull()).select("id", "reason"), "build")
     definition = store.definition(name)
@@ -130,18 +132,18 @@ def apply_writes(store: IndexStore, name: str, writes: DataFrame) -> WriteResult
     done = store.meta(name).get("applied_batch_id")
     pending = writes if done is None else writes.where(F.col("batch_id") > F.lit(done))
     checked = check_writes(pending, dim)
-    staged = _stage(store, name, checked, "writes")
-    bounds = staged.agg(F.max("batch_id").alias("last"), F.count_if(F.col("reason").isNull()).alias("ok")).first()
+    staged, ok, _ = _stage(store, name, checked, "writes")
+    last = staged.agg(F.max("batch_id").alias("last")).first()["last"]
     rejects = _record_rejects(
         store, name, staged.where(F.col("reason").isNotNull()).select("seq", "batch_id", "id", "reason"), "writes"
     )
-    if bounds["last"] is None:
+    if last is None:
         return WriteResult(store.read(name), rejects, 0)
     valid = staged.where(F.col("reason").isNull()).select("seq", *INDEX_COLUMNS)
     latest = latest_per_key(valid, "id", ["seq"]).drop("seq")
-    merged = upsert(conform(store.read(name)), conform(latest), "id", new_rows=int(bounds["ok"]))
+    merged = upsert(conform(store.read(name)), conform(latest), "id", new_rows=ok)
     meta = dict(store.meta(name))
-    meta["applied_batch_id"] = int(bounds["last"])
+    meta["applied_batch_id"] = int(last)
     store.commit(name, merged, meta=meta)
     batches = staged.select("batch_id").distinct().count()
     return WriteResult(store.read(name), rejects, batches)
