@@ -132,3 +132,19 @@ def test_no_usable_query_gives_no_rows(spark):
     out = knn_search(index, queries, dim=3, payload=("title",))
     assert out.count() == 0
     assert out.columns == ["query_id", "rank", "id", "title", "similarity"]
+
+
+def test_related_stories_through_all_cells_equals_exact(spark):
+    from vecsift.operators.cells import assign_cells
+    from vecsift.plans.ann import CellIndex
+    from vecsift.plans.related import related_stories
+
+    _, _, _, _, index, _ = _random(spark, 150, 1, 6, seed=31, dup=6)
+    model = fit_cells(index, dim=6, k=5)
+    rows = assign_cells(index, model, dim=6, keep=("id", "title", "embedding"), centroids=model.assign_by)
+    exact = related_stories(index, dim=6).collect()
+    probed = related_stories(index, dim=6, cells=CellIndex(rows, model), n_probe=5).collect()
+    def key(r):
+        return (r["id"], r["rank"], r["related_id"], round(r["similarity"], 12))
+    assert sorted(map(key, exact)) == sorted(map(key, probed))
+    assert all(r["id"] != r["related_id"] for r in exact)

@@ -29,6 +29,7 @@ from vecsift.operators.upsert import latest_per_key
 from vecsift.operators.validate import check_requests, check_writes
 from vecsift.plans import build
 from vecsift.plans import copy as copying
+from vecsift.plans import related
 from vecsift.plans.ann import assign_new_rows, build_cells, recall_by_probes, search_cells
 from vecsift.plans.search import answered_requests, refuse_empty, search_requests
 from vecsift.plans.textsearch import search_archive_by_text
@@ -169,12 +170,7 @@ def inner_product_search(spark: SparkSession, folder: str) -> DataFrame:
 def related_stories(spark: SparkSession, folder: str) -> DataFrame:
     """The five most similar other stories of every indexed story."""
     _, dim = _stories_spec(spark, folder)
-    index = read_table(spark, folder, "vector_index")
-    queries = index.select(F.col("id").alias("query_id"), F.lit(5).alias("k"), "embedding")
-    ranked = knn_search(index, queries, dim=dim, max_k=5, payload=(), exclude_same_id=True)
-    return ranked.select(
-        F.col("query_id").alias("id"), "rank", F.col("id").alias("related_id"), "similarity"
-    )
+    return related.related_stories(read_table(spark, folder, "vector_index"), dim=dim)
 
 
 # -- test-encoder jobs -----------------------------------------------------
