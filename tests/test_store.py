@@ -131,3 +131,23 @@ def test_upsert_is_idempotent(spark, store):
         assert _titles(merged) == {"1": "x", "2": "b", "3": "d"}
     tie = upsert(old_v, new_v.withColumn("v", F.lit(5)), "id", newer="v", new_rows=3)
     assert _titles(tie) == {"1": "x", "2": "c", "3": "d"}
+
+
+def test_appended_deltas_merge_on_read_and_compact(spark, store):
+    store.append("dest", _rows(spark, [("2", "c"), ("3", "d")]), 2)
+    store.append("dest", _rows(spark, [("3", "e")]), 1)
+    assert _titles(store.read("dest")) == {"1": "a", "2": "c", "3": "e"}
+    assert len(store.current("dest")["deltas"]) == 2
+    store.append("dest", _rows(spark, [("4", "f")]), 1, compact_rows=3)
+    assert store.current("dest")["deltas"] == []
+    assert _titles(store.read("dest")) == {"1": "a", "2": "c", "3": "e", "4": "f"}
+
+
+def test_appended_deltas_respect_the_version_column(spark, scratch):
+    s = IndexStore(spark, scratch)
+    s.create("v", "enc", DIM)
+    base = _rows(spark, [("1", "a"), ("2", "b")]).withColumn("v", F.lit(5))
+    s.commit("v", base)
+    s.append("v", _rows(spark, [("1", "late"), ("3", "new")]).withColumn("v", F.lit(3)), 2, newer="v")
+    s.append("v", _rows(spark, [("2", "newer"), ("3", "older")]).withColumn("v", F.when(F.col("id") == "2", 9).otherwise(1)), 2, newer="v")
+    assert _titles(s.read("v")) == {"1": "a", "2": "newer", "3": "new"}

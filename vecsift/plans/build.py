@@ -19,7 +19,7 @@ from vecsift.functions.encoders import Encoder, embed
 from vecsift.operators.selection import (
     DEFAULT_LIMIT, DEFAULT_MIN_SCORE, DEFAULT_YEARS, select_comments, select_stories, story_documents,
 )
-from vecsift.operators.upsert import latest_per_key, upsert
+from vecsift.operators.upsert import BROADCAST_KEYS_MAX_ROWS, latest_per_key, upsert
 from vecsift.operators.validate import check_documents, check_writes
 from vecsift.sources.definitions import DIMENSION_KEY, ENCODER_KEY, new_definition
 from vecsift.sources.index_store import INDEX_COLUMNS, IndexStore, conform
@@ -107,9 +107,12 @@ def build_index(
         definition[ENCODER_KEY] = encoder.name
         definition[DIMENSION_KEY] = str(encoder.dim)
         rows = accepted
+        store.commit(name, rows, definition)
+    elif ok <= BROADCAST_KEYS_MAX_ROWS:
+        # A small build is written as a delta; readers merge it by id.
+        store.append(name, accepted, ok)
     else:
-        rows = upsert(conform(store.read(name)), accepted, "id", new_rows=ok)
-    store.commit(name, rows, definition)
+        store.commit(name, upsert(conform(store.read(name)), accepted, "id", new_rows=ok), definition)
     return BuildResult(store.read(name), rejects, ok, bad)
 
 
@@ -140,10 +143,13 @@ def apply_writes(store: IndexStore, name: str, writes: DataFrame) -> WriteResult
     if last is None:
         return WriteResult(store.read(name), rejects, 0)
     valid = staged.where(F.col("reason").isNull()).select("seq", *INDEX_COLUMNS)
-    latest = latest_per_key(valid, "id", ["seq"]).drop("seq")
-    merged = upsert(conform(store.read(name)), conform(latest), "id", new_rows=ok)
+    latest = conform(latest_per_key(valid, "id", ["seq"]).drop("seq"))
     meta = dict(store.meta(name))
     meta["applied_batch_id"] = int(last)
-    store.commit(name, merged, meta=meta)
+    if ok <= BROADCAST_KEYS_MAX_ROWS:
+        # Only the winning writes are written, as a delta merged on read.
+        store.append(name, latest, ok, meta=meta)
+    else:
+        store.commit(name, upsert(conform(store.read(name)), latest, "id", new_rows=ok), meta=meta)
     batches = staged.select("batch_id").distinct().count()
     return WriteResult(store.read(name), rejects, batches)

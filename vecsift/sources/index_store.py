@@ -37,6 +37,11 @@ INDEX_SCHEMA = T.StructType([
     T.StructField("embedding", T.ArrayType(T.FloatType())),
 ])
 INDEX_COLUMNS = tuple(f.name for f in INDEX_SCHEMA.fields)
+# Deltas are merged into a full version once they hold more rows than this.
+COMPACT_ROWS = 1_000_000
+# Order of delta rows (their version number), and how deltas are merged.
+DELTA_SEQ = "_delta_version"
+DELTA_SPEC = "delta_merge"
 
 
 class IndexRefused(RuntimeError):
@@ -105,7 +110,7 @@ class IndexStore:
         return dict(self._require(name).get("meta") or {})
 
     def _commit_pointer(self, name: str, data: str | None, definition: dict, schema: T.StructType,
-                        meta: dict | None) -> int:
+                        meta: dict | None, deltas: list | None = None) -> int:
         nums = self._version_numbers(name)
         version = (nums[-1] + 1) if nums else 1
         fs.make_dirs(self.spark, self._versions_dir(name))
@@ -115,19 +120,38 @@ class IndexStore:
             "definition": definition,
             "schema": schema.json(),
             "meta": meta or {},
+            "deltas": deltas or [],
         }
         fs.write_text_new(self.spark, f"{self._versions_dir(name)}/{version:08d}.json", json.dumps(body))
         return version
 
     # -- reading --------------------------------------------------------
     def read(self, name: str) -> DataFrame:
-        """All rows of the current version, in no set order."""
+        """All rows of the current version, in no set order.
+
+        Rows appended as deltas since the last full version are merged in by
+        key: the newest delta row per key replaces the stored row (or, with a
+        version column, only a stored row that is not newer).
+        """
         cur = self._require(name)
         schema = T.StructType.fromJson(json.loads(cur["schema"]))
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
         if cur["data"] is None:
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.parquet(cur["data"])
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+            base = self.spark.createDataFrame([], schema)
+        else:
+            base = self.spark.read.parquet(cur["data"]).select(*cols)
+        deltas = cur.get("deltas") or []
+        if not deltas:
+            return base
+        from vecsift.operators.upsert import latest_per_key, upsert
+
+        spec = cur["meta"].get(DELTA_SPEC, {})
+        key, newer = spec.get("key", "id"), spec.get("newer")
+        rows = self.spark.read.parquet(*[d["path"] for d in deltas])
+        order = ([newer] if newer else []) + [DELTA_SEQ]
+        latest = latest_per_key(rows.select(*[f.name for f in schema.fields], DELTA_SEQ), key, order)
+        total = sum(int(d["rows"]) for d in deltas)
+        return upsert(base, latest.select(*cols), key, new_rows=total, newer=newer)
 
     # -- writing --------------------------------------------------------
     def attach(self, name: str, data_path: str | None, definition: dict[str, str], meta: dict | None = None) -> int:
@@ -141,18 +165,50 @@ class IndexStore:
 
     def commit(self, name: str, rows: DataFrame, definition: dict[str, str] | None = None,
                meta: dict | None = None) -> int:
-        """Write ``rows`` as the next version of ``name`` and switch to it.
+        """Write ``rows`` as the next full version of ``name`` and switch to it.
 
-        The current definition is kept unless a new one is given.
+        The current definition and metadata are kept unless new ones are given.
         """
         if definition is None:
             definition = self.definition(name)
+        if meta is None:
+            meta = self.meta(name) if self.exists(name) else {}
         token = uuid.uuid4().hex[:12]
         nums = self._version_numbers(name)
         data = f"{self.root}/{name}/data-{(nums[-1] + 1) if nums else 1:08d}-{token}"
         rows.write.mode("errorifexists").parquet(data)
         return self._commit_pointer(name, data, dict(definition), rows.schema, meta)
 
+    def append(self, name: str, rows: DataFrame, n_rows: int, *, key: str = "id", newer: str | None = None,
+               meta: dict | None = None, compact_rows: int = COMPACT_ROWS) -> int:
+        """Upsert a small batch by writing it as a delta beside the current data.
+
+        Only the batch is written. Readers merge the deltas by ``key`` (the
+        newest delta row wins; with ``newer``, only over stored rows that are
+        not newer). When the deltas hold more than ``compact_rows`` rows, the
+        merged rows are written as one new full version instead.
+        """
+        cur = self._require(name)
+        deltas = list(cur.get("deltas") or [])
+        version = self._commit_delta(name, cur, deltas, rows, n_rows, key, newer, meta)
+        if sum(int(d["rows"]) for d in deltas) + n_rows > compact_rows:
+            version = self.commit(name, self.read(name))
+        return version
+
+    def _commit_delta(self, name: str, cur: dict, deltas: list, rows: DataFrame, n_rows: int, key: str,
+                      newer: str | None, meta: dict | None) -> int:
+        nums = self._version_numbers(name)
+        version = (nums[-1] + 1) if nums else 1
+        path = f"{self.root}/{name}/delta-{version:08d}-{uuid.uuid4().hex[:12]}"
+        rows.withColumn(DELTA_SEQ, F.lit(version).cast("bigint")).write.mode("errorifexists").parquet(path)
+        new_meta = dict(meta if meta is not None else cur.get("meta") or {})
+        new_meta[DELTA_SPEC] = {"key": key, "newer": newer}
+        schema = T.StructType.fromJson(json.loads(cur["schema"]))
+        return self._commit_pointer(
+            name, cur["data"], dict(cur["definition"]), schema, new_meta,
+            deltas + [{"path": path, "rows": int(n_rows)}],
+        )
+
     def commit_empty(self, name: str, definition: dict[str, str], schema: T.StructType = INDEX_SCHEMA,
                      meta: dict | None = None) -> int:
         return self._commit_pointer(name, None, dict(definition), schema, meta)

@@ -51,13 +51,17 @@ def upsert_batch(store: IndexStore, name: str, encoder: Encoder, batch: DataFram
     staged_path = f"{store.root}/{name}/staging-stream-{int(epoch):010d}-{uuid.uuid4().hex[:8]}"
     conform(docs, (VERSION_COL,)).write.parquet(staged_path)
     new = store.spark.read.parquet(staged_path)
+    meta = dict(meta)
+    meta[EPOCH_KEY] = int(epoch)
     old = store.read(name)
     if VERSION_COL not in old.columns:
+        # First batch into an index without capture times: write a full version
+        # that carries the column, so later batches can be appended as deltas.
         old = old.withColumn(VERSION_COL, F.lit(None).cast("timestamp_ntz"))
-    merged = upsert(conform(old, (VERSION_COL,)), new, "id", new_rows=new.count(), newer=VERSION_COL)
-    meta = dict(meta)
-    meta[EPOCH_KEY] = int(epoch)
-    store.commit(name, merged, meta=meta)
+        store.commit(name, upsert(conform(old, (VERSION_COL,)), new, "id", newer=VERSION_COL), meta=meta)
+        return
+    # Only the micro-batch is written; readers merge it by id, newest capture first.
+    store.append(name, new, new.count(), key="id", newer=VERSION_COL, meta=meta)
 
 
 def start_indexing(spark: SparkSession, source: str, schema, store: IndexStore, name: str, encoder: Encoder,
