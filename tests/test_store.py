@@ -108,6 +108,13 @@ def test_clear_keeps_definition_and_readers_see_old_rows_until_commit(spark, sto
     assert store.read("dest").count() == 0
 
 
+def test_definitions_table(spark, store):
+    store.create("other", "enc2", 8)
+    rows = {(r["index_name"], r["setting"]): r["value"] for r in store.definitions().collect()}
+    assert rows[("dest", "mappings._meta.encoder")] == "enc"
+    assert rows[("other", "mappings.properties.embedding.dimension")] == "8"
+
+
 def test_create_leaves_existing_index_untouched(spark, store):
     assert store.create("dest", "enc", DIM) is False
     assert _titles(store.read("dest")) == {"1": "a", "2": "b"}

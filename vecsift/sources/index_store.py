@@ -106,6 +106,11 @@ class IndexStore:
     def dimension(self, name: str) -> int | None:
         return dimension_of(self.definition(name))
 
+    def definitions(self) -> DataFrame:
+        """Every index's definition as rows ``index_name, setting, value``."""
+        rows = [(n, k, v) for n in self.names() for k, v in sorted(self.definition(n).items())]
+        return self.spark.createDataFrame(rows, "index_name string, setting string, value string")
+
     def meta(self, name: str) -> dict:
         return dict(self._require(name).get("meta") or {})
 
