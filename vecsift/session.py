@@ -38,11 +38,18 @@ def build_session(master: str = "local[*]", app: str = "vecsift", **conf: str) -
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a private one if unset."""
+    """Return the shared checkpoint folder.
+
+    When none is set, a local session (one machine) gets a private temporary
+    folder; a cluster session refuses, because executors cannot see a folder
+    on the driver's disk.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="vecsift-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
