@@ -10,6 +10,7 @@ output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vecsift.plans.search import HIT_COLUMNS, search_requests
@@ -19,7 +20,10 @@ def answer_batch(batch: DataFrame, epoch: int, index: DataFrame, request_vectors
                  encoder: str, dim: int) -> None:
     if batch.isEmpty():
         return
-    result = search_requests(index, batch, request_vectors, encoder=encoder, dim=dim, refuse_empty_index=False)
+    # The micro-batch is small: its ids are broadcast so the vector table is
+    # streamed past them instead of being shuffled for every batch.
+    vectors = request_vectors.join(F.broadcast(batch.select("request_id")), "request_id", "left_semi")
+    result = search_requests(index, batch, vectors, encoder=encoder, dim=dim, refuse_empty_index=False)
     result.hits.write.mode("overwrite").parquet(f"{out}/batch={int(epoch)}")
 
 
@@ -29,6 +33,8 @@ def start_search(spark: SparkSession, source: str, schema, index: DataFrame, req
     """Answer the request files under ``source``; hits go to ``out``.
 
     The index must not be empty; it is checked once before the stream starts.
+    ``files_per_trigger`` bounds each micro-batch, whose request ids are
+    broadcast.
     """
     from vecsift.plans.search import refuse_empty
 
