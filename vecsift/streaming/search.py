@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vecsift.plans.search import HIT_COLUMNS, search_requests
+from vecsift.plans.search import HIT_COLUMNS, refuse_empty, search_requests
 
 
 def answer_batch(batch: DataFrame, epoch: int, index: DataFrame, request_vectors: DataFrame, out: str, *,
@@ -36,8 +36,6 @@ def start_search(spark: SparkSession, source: str, schema, index: DataFrame, req
     ``files_per_trigger`` bounds each micro-batch, whose request ids are
     broadcast.
     """
-    from vecsift.plans.search import refuse_empty
-
     refuse_empty(index)
     reader = spark.readStream.schema(schema)
     if glob:
