@@ -22,6 +22,7 @@ from vecsift.operators.selection import (
 from vecsift.operators.upsert import BROADCAST_KEYS_MAX_ROWS, latest_per_key, upsert
 from vecsift.operators.validate import check_documents, check_writes
 from vecsift.sources.definitions import DIMENSION_KEY, ENCODER_KEY, new_definition
+from vecsift.sources import fs
 from vecsift.sources.index_store import INDEX_COLUMNS, IndexStore, conform
 
 
@@ -33,10 +34,11 @@ class BuildResult:
     rejected: int
 
 
-def _stage(store: IndexStore, name: str, rows: DataFrame, label: str) -> tuple[DataFrame, int, int]:
+def _stage(store: IndexStore, name: str, rows: DataFrame, label: str) -> tuple[DataFrame, int, int, str]:
     """Write checked rows once; return them read back with accepted and refused counts.
 
-    The counts are observed while the rows are written, so no second pass is needed.
+    The counts are observed while the rows are written, so no second pass is
+    needed. The caller removes the staged folder once the new version is in.
     """
     path = f"{store.root}/{name}/staging-{label}-{uuid.uuid4().hex[:12]}"
     seen = Observation(f"staged_{label}")
@@ -47,7 +49,7 @@ def _stage(store: IndexStore, name: str, rows: DataFrame, label: str) -> tuple[D
     )
     rows.write.mode("errorifexists").parquet(path)
     counts = seen.get
-    return store.spark.read.parquet(path), int(counts["ok"]), int(counts["bad"])
+    return store.spark.read.parquet(path), int(counts["ok"]), int(counts["bad"]), path
 
 
 def _record_rejects(store: IndexStore, name: str, rejects: DataFrame, label: str) -> DataFrame:
@@ -98,7 +100,7 @@ def build_index(
         docs = story_documents(select_stories(items, min_score, years, limit, exact_years))
         spread = spark.sparkContext.defaultParallelism if limit is not None else None
     embedded = embed_documents(docs, encoder, spread)
-    staged, ok, bad = _stage(store, name, check_documents(embedded, encoder.dim), "build")
+    staged, ok, bad, staged_path = _stage(store, name, check_documents(embedded, encoder.dim), "build")
     accepted = conform(staged.where(F.col("reason").isNull()))
     rejects = _record_rejects(store, name, staged.where(F.col("reason").isNotNull()).select("id", "reason"), "build")
     definition = store.definition(name)
@@ -113,6 +115,7 @@ def build_index(
         store.append(name, accepted, ok)
     else:
         store.commit(name, upsert(conform(store.read(name)), accepted, "id", new_rows=ok), definition)
+    fs.delete_own(spark, staged_path)
     return BuildResult(store.read(name), rejects, ok, bad)
 
 
@@ -135,12 +138,13 @@ def apply_writes(store: IndexStore, name: str, writes: DataFrame) -> WriteResult
     done = store.meta(name).get("applied_batch_id")
     pending = writes if done is None else writes.where(F.col("batch_id") > F.lit(done))
     checked = check_writes(pending, dim)
-    staged, ok, _ = _stage(store, name, checked, "writes")
+    staged, ok, _, staged_path = _stage(store, name, checked, "writes")
     last = staged.agg(F.max("batch_id").alias("last")).first()["last"]
     rejects = _record_rejects(
         store, name, staged.where(F.col("reason").isNotNull()).select("seq", "batch_id", "id", "reason"), "writes"
     )
     if last is None:
+        fs.delete_own(store.spark, staged_path)
         return WriteResult(store.read(name), rejects, 0)
     valid = staged.where(F.col("reason").isNull()).select("seq", *INDEX_COLUMNS)
     latest = conform(latest_per_key(valid, "id", ["seq"]).drop("seq"))
@@ -152,4 +156,5 @@ def apply_writes(store: IndexStore, name: str, writes: DataFrame) -> WriteResult
     else:
         store.commit(name, upsert(conform(store.read(name)), latest, "id", new_rows=ok), meta=meta)
     batches = staged.select("batch_id").distinct().count()
+    fs.delete_own(store.spark, staged_path)
     return WriteResult(store.read(name), rejects, batches)

@@ -21,6 +21,7 @@ from vecsift.functions.encoders import Encoder, embed
 from vecsift.functions.text import search_content
 from vecsift.operators.selection import story_filter
 from vecsift.operators.upsert import latest_per_key, upsert
+from vecsift.sources import fs
 from vecsift.sources.index_store import INDEX_COLUMNS, IndexStore, conform
 
 EPOCH_KEY = "stream_epoch"
@@ -59,9 +60,10 @@ def upsert_batch(store: IndexStore, name: str, encoder: Encoder, batch: DataFram
         # that carries the column, so later batches can be appended as deltas.
         old = old.withColumn(VERSION_COL, F.lit(None).cast("timestamp_ntz"))
         store.commit(name, upsert(conform(old, (VERSION_COL,)), new, "id", newer=VERSION_COL), meta=meta)
-        return
-    # Only the micro-batch is written; readers merge it by id, newest capture first.
-    store.append(name, new, new.count(), key="id", newer=VERSION_COL, meta=meta)
+    else:
+        # Only the micro-batch is written; readers merge it by id, newest capture first.
+        store.append(name, new, new.count(), key="id", newer=VERSION_COL, meta=meta)
+    fs.delete_own(store.spark, staged_path)
 
 
 def start_indexing(spark: SparkSession, source: str, schema, store: IndexStore, name: str, encoder: Encoder,
