@@ -7,9 +7,10 @@ Plan
    A query table too large for one block is split by a hash of its id, and
    every block is scored in its own scan of the index.
 2. The index is scanned where it lies, without a shuffle. ``mapInArrow``
-   scores each Arrow batch against the query block with one NumPy matrix
-   product and keeps, per query, only the best ``k`` rows seen so far in the
-   partition; rows are never paired up as Spark rows.
+   scores each Arrow batch against the query block with one float32 NumPy
+   matrix product, rescoring in double only the pairs that can still reach
+   a query's top k, and keeps per query the best ``k`` rows seen so far in
+   the partition; rows are never paired up as Spark rows.
 3. The per-partition candidates (at most partitions x queries x k rows) are
    shuffled by query id, and ``row_number`` with a literal bound (planned as
    ``WindowGroupLimit``) keeps the final top k.
@@ -145,22 +146,73 @@ def _scatter(order: np.ndarray, mask: np.ndarray) -> np.ndarray:
     return out
 
 
-def _block_topk(keys: np.ndarray, kk: int, id_rank) -> np.ndarray:
-    """Column indices of the ``kk`` best entries per row (ties by ``id_rank``)."""
-    m, n = keys.shape
-    if n <= kk:
-        return np.broadcast_to(np.arange(n), (m, n)).copy()
-    part = np.argpartition(-keys, kk - 1, axis=1)[:, :kk]
-    kth = np.take_along_axis(keys, part, axis=1).min(axis=1)
-    n_ge = (keys >= kth[:, None]).sum(axis=1)
-    tied = np.nonzero(n_ge > kk)[0]
-    if tied.size:
-        ranks = id_rank()
-        for q in tied:
-            cand = np.nonzero(keys[q] >= kth[q])[0]
-            order = np.lexsort((ranks[cand], -keys[q, cand]))[:kk]
-            part[q] = cand[order]
-    return part
+class _Rows:
+    """Index rows of one batch being scored: float64 and float32 vectors, ids."""
+
+    def __init__(self, x: np.ndarray, sq: np.ndarray, positions: np.ndarray, id_rank, id_text):
+        self.x64 = x
+        self.x32 = x.astype(np.float32)
+        self.sq = sq
+        self.sq32 = sq.astype(np.float32)
+        self.positions = positions
+        self.id_rank = id_rank
+        self.id_text = id_text
+        self.norm_max = float(np.sqrt(sq.max())) if len(sq) else 0.0
+
+
+# Relative slack of the float32 pre-selection; float32 dot products of 384
+# values err by far less than this share of |q| |x|.
+_PRESELECT_SLACK = 1e-4
+# Candidate pairs rescored in double at once.
+_RESCORE_PAIRS = 8192
+
+
+def _chunk_candidates(metric: str, q64: np.ndarray, q32: np.ndarray, qsq: np.ndarray, rows: _Rows, kk: int,
+                      key_decimals: int, floor: np.ndarray | None, qid_text: np.ndarray | None):
+    """Each query's best ``kk`` rows of ``rows``, as (query, row, key, similarity) arrays.
+
+    A float32 matrix product picks, per query, every row whose approximate
+    score is within a safe slack of the k-th best; only those pairs are
+    scored again in double, ranked by rounded similarity and then id, and
+    cut to ``kk``.
+    """
+    approx = q32 @ rows.x32.T
+    if metric == L2:
+        approx = 2.0 * approx - rows.sq32[None, :]  # larger means nearer
+    if qid_text is not None:
+        approx[qid_text[:, None] == rows.id_text[None, :]] = -np.inf
+    n = approx.shape[1]
+    kk = min(kk, n)
+    if n > kk:
+        part = np.argpartition(-approx, kk - 1, axis=1)[:, :kk]
+        kth = np.take_along_axis(approx, part, axis=1).min(axis=1)
+    else:
+        kth = approx.min(axis=1)
+    qnorm = np.sqrt(qsq) if metric != COSINE else np.ones(len(qsq))
+    scale = 2.0 * qnorm * rows.norm_max + (rows.norm_max ** 2 if metric == L2 else 0.0)
+    # A query with fewer than kk scorable rows here keeps all of them.
+    cut = np.where(np.isfinite(kth), kth - _PRESELECT_SLACK * scale - 1e-30, -np.inf)
+    ri, ci = np.nonzero((approx >= cut[:, None].astype(np.float32)) & np.isfinite(approx))
+    if ri.size == 0:
+        return None
+    dots = np.empty(ri.size)
+    for s in range(0, ri.size, _RESCORE_PAIRS):
+        e = s + _RESCORE_PAIRS
+        dots[s:e] = np.einsum("ij,ij->i", q64[ri[s:e]], rows.x64[ci[s:e]])
+    raw = np.maximum(qsq[ri] + rows.sq[ci] - 2.0 * dots, 0.0) if metric == L2 else dots
+    sims = similarity_from_raw(metric, raw)
+    keys = np.round(sims, key_decimals)
+    if floor is not None:
+        keep = keys >= floor[ri]
+        ri, ci, keys, sims = ri[keep], ci[keep], keys[keep], sims[keep]
+        if ri.size == 0:
+            return None
+    order = np.lexsort((rows.id_rank()[ci], -keys, ri))
+    ri, ci, keys, sims = ri[order], ci[order], keys[order], sims[order]
+    starts = np.r_[0, np.nonzero(np.diff(ri))[0] + 1]
+    pos = np.arange(ri.size) - np.repeat(starts, np.diff(np.r_[starts, ri.size]))
+    keep = pos < kk
+    return ri[keep], ci[keep], keys[keep], sims[keep]
 
 
 def _make_scorer(bc, *, metric: str, dim: int, id_col: str, vector_col: str, payload: Sequence[str],
@@ -176,6 +228,7 @@ def _make_scorer(bc, *, metric: str, dim: int, id_col: str, vector_col: str, pay
             return
         ks = np.minimum(block["ks"], max_k)
         qmat = block["matrix"]
+        qmat32 = qmat.astype(np.float32)
         qsq = block["sq"]
         probes = block["probes"]
         floor = block.get("floor")
@@ -220,32 +273,20 @@ def _make_scorer(bc, *, metric: str, dim: int, id_col: str, vector_col: str, pay
                 x = xmat[rsel]
                 if metric == COSINE:
                     x = x / np.sqrt(xsq[rsel])[:, None]
+                rows = _Rows(x, xsq[rsel], rsel, lambda rsel=rsel: id_rank()[rsel],
+                             None if id_text is None else id_text[rsel])
                 step = max(1, _SCORE_CELLS // rsel.size)
-                kmax = int(ks[qsel].max())
-
-                def local_rank(rsel=rsel):
-                    return id_rank()[rsel]
-
                 for start in range(0, qsel.size, step):
                     qs = qsel[start:start + step]
-                    raw = qmat[qs] @ x.T
-                    if metric == L2:
-                        raw = np.maximum(qsq[qs][:, None] + xsq[rsel][None, :] - 2.0 * raw, 0.0)
-                    sim = similarity_from_raw(metric, raw)
-                    keys = np.round(sim, key_decimals)
-                    if exclude_same_id:
-                        same = qid_text[qs][:, None] == id_text[rsel][None, :]
-                        keys = np.where(same, -np.inf, keys)
-                    if floor is not None:
-                        keys = np.where(keys >= floor[qs][:, None], keys, -np.inf)
-                    cols = _block_topk(keys, min(kmax, rsel.size), local_rank)
-                    qq = np.repeat(qs, cols.shape[1])
-                    kk = np.take_along_axis(keys, cols, axis=1).ravel()
-                    ss = np.take_along_axis(sim, cols, axis=1).ravel()
-                    rr = rsel[cols.ravel()]
-                    good = np.isfinite(kk)
-                    q_parts.append(qq[good]); r_parts.append(rr[good])
-                    key_parts.append(kk[good]); sim_parts.append(ss[good])
+                    found = _chunk_candidates(
+                        metric, qmat[qs], qmat32[qs], qsq[qs], rows, int(ks[qs].max()), key_decimals,
+                        None if floor is None else floor[qs], None if qid_text is None else qid_text[qs],
+                    )
+                    if found is None:
+                        continue
+                    ri, ci, keys, sims = found
+                    q_parts.append(qs[ri]); r_parts.append(rsel[ci])
+                    key_parts.append(keys); sim_parts.append(sims)
             if not q_parts:
                 continue
             qidx = np.concatenate(q_parts)
