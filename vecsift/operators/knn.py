@@ -188,8 +188,10 @@ def _chunk_candidates(metric: str, q64: np.ndarray, q32: np.ndarray, qsq: np.nda
         kth = np.take_along_axis(approx, part, axis=1).min(axis=1)
     else:
         kth = approx.min(axis=1)
+    # Both sides are unit vectors for cosine; otherwise bound |q| |x| by the batch's largest |x|.
     qnorm = np.sqrt(qsq) if metric != COSINE else np.ones(len(qsq))
-    scale = 2.0 * qnorm * rows.norm_max + (rows.norm_max ** 2 if metric == L2 else 0.0)
+    xnorm = rows.norm_max if metric != COSINE else 1.0
+    scale = 2.0 * qnorm * xnorm + (xnorm ** 2 if metric == L2 else 0.0)
     # A query with fewer than kk scorable rows here keeps all of them.
     cut = np.where(np.isfinite(kth), kth - _PRESELECT_SLACK * scale - 1e-30, -np.inf)
     ri, ci = np.nonzero((approx >= cut[:, None].astype(np.float32)) & np.isfinite(approx))
