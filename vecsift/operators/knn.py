@@ -149,12 +149,11 @@ def _scatter(order: np.ndarray, mask: np.ndarray) -> np.ndarray:
 class _Rows:
     """Index rows of one batch being scored: float64 and float32 vectors, ids."""
 
-    def __init__(self, x: np.ndarray, sq: np.ndarray, positions: np.ndarray, id_rank, id_text):
+    def __init__(self, x: np.ndarray, sq: np.ndarray, id_rank, id_text):
         self.x64 = x
         self.x32 = x.astype(np.float32)
         self.sq = sq
         self.sq32 = sq.astype(np.float32)
-        self.positions = positions
         self.id_rank = id_rank
         self.id_text = id_text
         self.norm_max = float(np.sqrt(sq.max())) if len(sq) else 0.0
@@ -275,7 +274,7 @@ def _make_scorer(bc, *, metric: str, dim: int, id_col: str, vector_col: str, pay
                 x = xmat[rsel]
                 if metric == COSINE:
                     x = x / np.sqrt(xsq[rsel])[:, None]
-                rows = _Rows(x, xsq[rsel], rsel, lambda rsel=rsel: id_rank()[rsel],
+                rows = _Rows(x, xsq[rsel], lambda rsel=rsel: id_rank()[rsel],
                              None if id_text is None else id_text[rsel])
                 step = max(1, _SCORE_CELLS // rsel.size)
                 for start in range(0, qsel.size, step):
@@ -287,8 +286,10 @@ def _make_scorer(bc, *, metric: str, dim: int, id_col: str, vector_col: str, pay
                     if found is None:
                         continue
                     ri, ci, keys, sims = found
-                    q_parts.append(qs[ri]); r_parts.append(rsel[ci])
-                    key_parts.append(keys); sim_parts.append(sims)
+                    q_parts.append(qs[ri])
+                    r_parts.append(rsel[ci])
+                    key_parts.append(keys)
+                    sim_parts.append(sims)
             if not q_parts:
                 continue
             qidx = np.concatenate(q_parts)
