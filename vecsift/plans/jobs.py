@@ -22,7 +22,6 @@ from vecsift.functions.encoders import embed, hashing_encoder, resolve_encoder
 from vecsift.functions.vectors import INNER_PRODUCT, L2, cosine_similarity_score, is_valid_vector
 from vecsift.operators import groups, hybrid
 from vecsift.operators.compare import compare_indexes, refresh_delta, vector_audit
-from vecsift.operators.knn import knn_search
 from vecsift.operators.responses import display_lines, export_json_lines, read_json_lines, responses, with_json
 from vecsift.operators.selection import latest_versions, select_stories, story_documents
 from vecsift.operators.upsert import latest_per_key
