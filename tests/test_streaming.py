@@ -67,3 +67,16 @@ def test_search_stream_answers_each_request_once(spark, sf0001, scratch):
     batch = search_requests(index, requests, vectors, encoder="text-encoder-small", dim=384).hits
     want = sorted((r["query_id"], r["rank"], r["id"]) for r in batch.collect())
     assert got == want
+
+
+def test_replayed_search_batch_is_written_once(spark, sf0001, scratch):
+    from vecsift.streaming.search import answer_batch
+
+    requests = spark.read.parquet(f"{sf0001}/search_requests.parquet")
+    vectors = spark.read.parquet(f"{sf0001}/request_vectors.parquet")
+    index = spark.read.parquet(f"{sf0001}/vector_index.parquet")
+    out = f"{scratch}/hits"
+    for _ in range(2):  # the same micro-batch delivered again after a restart
+        answer_batch(requests, 7, index, vectors, out, encoder="text-encoder-small", dim=384)
+    once = search_requests(index, requests, vectors, encoder="text-encoder-small", dim=384).hits.count()
+    assert read_hits(spark, out).count() == once
