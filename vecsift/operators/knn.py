@@ -151,14 +151,24 @@ class _Rows:
 
     def __init__(self, x: np.ndarray, sq: np.ndarray, id_rank, id_text):
         self.x64 = x
-        self.x32 = x.astype(np.float32)
+        self.x32 = _low_precision(x)
         self.sq = sq
-        self.sq32 = sq.astype(np.float32)
+        self.sq32 = _low_precision(sq)
         self.id_rank = id_rank
         self.id_text = id_text
         self.norm_max = float(np.sqrt(sq.max())) if len(sq) else 0.0
 
 
+def _low_precision(a: np.ndarray) -> np.ndarray:
+    """float32 copy for pre-selection, or the array itself where float32 products could overflow."""
+    if a.size and float(np.abs(a).max()) > _FLOAT32_SAFE:
+        return a
+    return a.astype(np.float32)
+
+
+# Largest magnitude pre-selected in float32: products of two such values over
+# a few thousand dimensions stay far below the float32 range.
+_FLOAT32_SAFE = 1e15
 # Relative slack of the float32 pre-selection; float32 dot products of 384
 # values err by far less than this share of |q| |x|.
 _PRESELECT_SLACK = 1e-4
@@ -193,7 +203,7 @@ def _chunk_candidates(metric: str, q64: np.ndarray, q32: np.ndarray, qsq: np.nda
     scale = 2.0 * qnorm * xnorm + (xnorm ** 2 if metric == L2 else 0.0)
     # A query with fewer than kk scorable rows here keeps all of them.
     cut = np.where(np.isfinite(kth), kth - _PRESELECT_SLACK * scale - 1e-30, -np.inf)
-    ri, ci = np.nonzero((approx >= cut[:, None].astype(np.float32)) & np.isfinite(approx))
+    ri, ci = np.nonzero((approx >= cut[:, None].astype(approx.dtype)) & np.isfinite(approx))
     if ri.size == 0:
         return None
     dots = np.empty(ri.size)
@@ -229,7 +239,7 @@ def _make_scorer(bc, *, metric: str, dim: int, id_col: str, vector_col: str, pay
             return
         ks = np.minimum(block["ks"], max_k)
         qmat = block["matrix"]
-        qmat32 = qmat.astype(np.float32)
+        qmat32 = _low_precision(qmat)
         qsq = block["sq"]
         probes = block["probes"]
         floor = block.get("floor")
