@@ -158,3 +158,19 @@ def test_appended_deltas_respect_the_version_column(spark, scratch):
     s.append("v", _rows(spark, [("1", "late"), ("3", "new")]).withColumn("v", F.lit(3)), 2, newer="v")
     s.append("v", _rows(spark, [("2", "newer"), ("3", "older")]).withColumn("v", F.when(F.col("id") == "2", 9).otherwise(1)), 2, newer="v")
     assert _titles(s.read("v")) == {"1": "a", "2": "newer", "3": "new"}
+
+
+def test_recreate_clones_the_definition_without_instance_settings(spark, store):
+    source_def = new_definition("enc", DIM)
+    source_def.update({"index.uuid": "u-1", "index.creation_date": "1", "index.version.created": "9",
+                       "index.routing.allocation.include._tier_preference": "x", "index.blocks.read_only": "false",
+                       "index.provided_name": "src", "index.number_of_replicas": "1", "index.max_result_window": "5"})
+    store.create("src", "enc", DIM, definition=source_def)
+    store.commit("src", _rows(spark, [("7", "z")]))
+    copy_index(store, "src", "dest", RECREATE)
+    cloned = store.definition("dest")
+    assert not [k for k in cloned if k.startswith(("index.uuid", "index.creation_date", "index.version.",
+                                                   "index.routing.", "index.blocks.", "index.provided_name",
+                                                   "index.number_of_replicas", "index.max_result_window"))]
+    assert cloned["mappings._meta.encoder"] == "enc" and cloned["index.knn"] == "true"
+    assert _titles(store.read("dest")) == {"7": "z"}
