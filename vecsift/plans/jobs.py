@@ -29,7 +29,7 @@ from vecsift.operators.validate import check_requests, check_writes
 from vecsift.plans import build
 from vecsift.plans import copy as copying
 from vecsift.plans import related
-from vecsift.plans.ann import assign_new_rows, build_cells, recall_by_probes, search_cells
+from vecsift.plans.ann import assign_new_rows, build_cells, place_new_rows, recall_by_probes, search_cells
 from vecsift.plans.search import answered_requests, refuse_empty, search_requests
 from vecsift.plans.textsearch import search_archive_by_text
 from vecsift.session import fresh_work_dir
@@ -389,12 +389,17 @@ def ann_recall(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ann_assign_new_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Cells of newly written documents (latest valid write per id), without refitting."""
-    _, cells = _cells(spark, folder, "assign")
+    """Cells of newly written documents (latest valid write per id), without refitting.
+
+    The documents are also added to the cell index, each in its cell.
+    """
+    store, cells = _cells(spark, folder, "assign")
     _, dim = _stories_spec(spark, folder)
     valid = check_writes(read_table(spark, folder, "index_writes"), dim).where(F.col("reason").isNull())
-    latest = latest_per_key(valid.select("seq", "id", "embedding"), "id", ["seq"])
-    return assign_new_rows(cells, latest, dim=dim, keep=("seq", "id"))
+    latest = latest_per_key(valid.select("seq", *INDEX_COLUMNS), "id", ["seq"])
+    assigned = assign_new_rows(cells, latest, dim=dim, keep=("seq", "id"))
+    place_new_rows(store, STORIES, cells, latest.drop("seq"), dim=dim)
+    return assigned
 
 
 # -- streams ---------------------------------------------------------------
