@@ -2,7 +2,9 @@
 
 Counts are gathered with ``DataFrame.observe`` while the copy is written, so
 the source is read once. The destination switches to the new version only
-after it has been written completely.
+after it has been written completely. A small append is written as a delta
+of the destination, which readers merge by id, so the destination's rows
+are not rewritten.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from vecsift.operators.upsert import upsert
+from vecsift.operators.upsert import BROADCAST_KEYS_MAX_ROWS, upsert
 from vecsift.operators.validate import check_documents
 from vecsift.sources.definitions import clone_definition, dimension_of, encoder_of
 from vecsift.sources.index_store import INDEX_COLUMNS, IndexRefused, IndexStore, conform
@@ -72,17 +74,24 @@ def copy_index(store: IndexStore, source: str, dest: str, mode: str = ERROR) ->
         seen, F.count(F.lit(1)).alias("source"), F.count_if(F.col("reason").isNull()).alias("ok")
     )
     accepted = rows.where(F.col("reason").isNull()).select(*INDEX_COLUMNS)
-    if present and mode == APPEND:
-        result = upsert(conform(store.read(dest)), accepted, "id")
-        definition = store.definition(dest)
+    source_rows = store.read(source).count() if present and mode == APPEND else None
+    if source_rows is not None and source_rows <= BROADCAST_KEYS_MAX_ROWS:
+        # A small copy is written as a delta of the destination; readers merge it by id.
+        version = store.append(dest, accepted, source_rows)
+        final_rows = store.read(dest).count()
     else:
-        result = accepted
-        definition = clone_definition(src_def)
-    final = Observation("copy_final")
-    result = result.observe(final, F.count(F.lit(1)).alias("rows"))
-    version = store.commit(dest, result, definition)
-    got, out = seen.get, final.get
-    report = CopyReport(int(got["source"]), int(got["ok"]), int(got["source"]) - int(got["ok"]), int(out["rows"]))
+        if present and mode == APPEND:
+            result = upsert(conform(store.read(dest)), accepted, "id")
+            definition = store.definition(dest)
+        else:
+            result = accepted
+            definition = clone_definition(src_def)
+        final = Observation("copy_final")
+        result = result.observe(final, F.count(F.lit(1)).alias("rows"))
+        version = store.commit(dest, result, definition)
+        final_rows = int(final.get["rows"])
+    got = seen.get
+    report = CopyReport(int(got["source"]), int(got["ok"]), int(got["source"]) - int(got["ok"]), final_rows)
     # The counts are kept beside the destination, one small table per copy.
     report.frame(store.spark).coalesce(1).write.mode("errorifexists").parquet(
         f"{store.root}/{dest}/copy-report-{version:08d}"
