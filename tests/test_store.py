@@ -174,3 +174,15 @@ def test_recreate_clones_the_definition_without_instance_settings(spark, store):
                                                    "index.number_of_replicas", "index.max_result_window"))]
     assert cloned["mappings._meta.encoder"] == "enc" and cloned["index.knn"] == "true"
     assert _titles(store.read("dest")) == {"7": "z"}
+
+
+def test_large_append_copy_rewrites_the_destination(spark, store, monkeypatch):
+    import vecsift.plans.copy as copying
+
+    monkeypatch.setattr(copying, "BROADCAST_KEYS_MAX_ROWS", 0)
+    store.create("src", "enc", DIM)
+    store.commit("src", _rows(spark, [("2", "x"), ("3", "y")]))
+    report = copy_index(store, "src", "dest", APPEND).report
+    assert store.current("dest")["deltas"] == []
+    assert _titles(store.read("dest")) == {"1": "a", "2": "x", "3": "y"}
+    assert (report.source_count, report.success_count, report.error_count, report.final_count) == (2, 2, 0, 3)
