@@ -51,6 +51,7 @@ def vector_problem(vector: Column | str, dim: int) -> Column:
 
 
 def is_valid_vector(vector: Column | str, dim: int) -> Column:
+    """True when the vector has length ``dim``, only finite values and is not all zero."""
     return vector_problem(vector, dim).isNull()
 
 

@@ -28,6 +28,8 @@ from vecsift.sources.index_store import INDEX_COLUMNS, IndexStore, conform
 
 @dataclass
 class BuildResult:
+    """The index after a build, the refused stories and the accepted and refused counts."""
+
     index: DataFrame
     rejects: DataFrame
     accepted: int
@@ -121,6 +123,8 @@ def build_index(
 
 @dataclass
 class WriteResult:
+    """The index after applying writes, the refused writes and how many batches were applied."""
+
     index: DataFrame
     rejects: DataFrame
     applied_batches: int

@@ -27,6 +27,8 @@ MODES = (APPEND, RECREATE, ERROR)
 
 @dataclass
 class CopyReport:
+    """Rows in the source, copied, failed, and in the destination afterwards."""
+
     source_count: int
     success_count: int
     error_count: int
@@ -41,6 +43,8 @@ class CopyReport:
 
 @dataclass
 class CopyResult:
+    """The destination after the copy, and the copy's counts."""
+
     index: DataFrame
     report: CopyReport
 

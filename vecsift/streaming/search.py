@@ -18,6 +18,7 @@ from vecsift.plans.search import HIT_COLUMNS, refuse_empty, search_requests
 
 def answer_batch(batch: DataFrame, epoch: int, index: DataFrame, request_vectors: DataFrame, out: str, *,
                  encoder: str, dim: int) -> None:
+    """Answer one micro-batch of requests and write its hits to the batch's own folder."""
     if batch.isEmpty():
         return
     # The micro-batch is small: its ids are broadcast so the vector table is
