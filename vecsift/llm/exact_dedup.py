@@ -2,9 +2,11 @@
 
 Spark samples splitters and range-partitions the normalised texts, an
 external sort brings equal texts next to each other, and a window compares
-neighbours in full. A text that very many rows share would fill one range, so
-each text's rows are dealt over ``SLICES`` slices that sort apart; the runs of
-one text in different slices, one narrow row each, meet by SHA-256 digest.
+neighbours in full. Splitters hold only the first ``SPLITTER_CHARS`` characters,
+because Spark gathers the sampled ones on the driver. A text or opening that
+very many rows share would fill one range, so rows are also dealt over
+``SLICES`` slices that sort apart; the runs of one text in different slices, one
+narrow row each, meet by SHA-256 digest.
 """
 
 from __future__ import annotations
@@ -12,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICES = 64
+SLICES = 1024
+SPLITTER_CHARS = 64
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -36,9 +39,10 @@ def duplicate_groups(
     rows = documents.select(F.col(id_col).alias("id"), lower_ascii(F.col(text_col)).alias("body")).withColumn(
         "slice", F.pmod(F.xxhash64("id"), F.lit(SLICES))
     )
-    same = Window.partitionBy("body", "slice")
+    rows = rows.withColumn("opening", F.substring("body", 1, SPLITTER_CHARS))
+    same = Window.partitionBy("opening", "slice", "body")
     runs = (
-        rows.repartitionByRange("body", "slice")
+        rows.repartitionByRange("opening", "slice")
         .withColumn("row", F.row_number().over(same.orderBy(F.col("id").asc_nulls_last())))
         .withColumn("best", best("id").over(same))
         .withColumn("size", F.count("*").over(same))
