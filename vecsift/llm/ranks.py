@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BLOCK = 50_000
+ROWS_PER_BLOCK = 5_000
 
 
 def number_rows(
