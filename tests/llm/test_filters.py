@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.llm import brute
@@ -103,6 +104,8 @@ def test_quality_is_recognised_on_held_out_texts(spark, data_root):
 
 
 def test_quality_of_odd_rows(spark, odd_documents, no_documents):
+    seen = Observation("rows")  # a session that observes can't be serialised, and models must not need it
+    odd_documents.observe(seen, F.count("*").alias("n")).count()
     labels = odd_documents.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
     model = fit_quality(odd_documents, labels, metadata_cols=["n_chars", "source"])
     got = [r.score for r in score_quality(odd_documents, model).collect()]

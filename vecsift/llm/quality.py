@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecsift.llm.staging import stage
+from vecsift.session import fresh_work_dir
 
 WORD_FEATURES = 1 << 12
 STATISTIC_FEATURES = 1 << 10
@@ -99,7 +100,11 @@ def fit_quality(
     if len(counts) < 2:
         return QualityModel(None, good / total if total else 0.5, tuple(metadata_cols))
     machine = FMClassifier(factorSize=FACTORS, stepSize=0.05, maxIter=100, regParam=1e-4, seed=1)
-    return QualityModel(machine.fit(examples), good / total, tuple(metadata_cols))
+    # A fresh model carries its training summary and with it the session, which can't always be sent to
+    # executors. The stored model has only the weights.
+    path = fresh_work_dir(documents.sparkSession, "quality-model")
+    machine.fit(examples).save(path)
+    return QualityModel(FMClassificationModel.load(path), good / total, tuple(metadata_cols))
 
 
 def score_quality(documents: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
