@@ -8,7 +8,7 @@ import re
 import numpy as np
 
 from vecsift.operators.cells import assign_cells, fit_cells
-from vecsift.operators.hybrid import BM25_B, BM25_K1, RRF_C, hybrid_search
+from vecsift.operators.hybrid import hybrid_search
 
 INDEX = "id string, title string, url string, score int, author string, time timestamp_ntz, comments int, document string, embedding array<float>"
 ANSWERED = "query_id bigint, query string, k int, embedding array<float>"
@@ -18,30 +18,17 @@ def _tokens(text):
     return re.findall(r"[^\W_]+", text.lower())
 
 
-def _brute(docs, vecs, queries, depth):
-    toks = {i: _tokens(d) for i, d in docs.items()}
-    n = len(docs)
-    avg = sum(len(t) for t in toks.values()) / n
+def _brute(docs, vecs, queries):
+    words = {i: set(_tokens(d)) for i, d in docs.items()}
     out = {}
     for qid, (text, k, qv) in queries.items():
-        sims = {i: (1 + np.dot(v, qv) / (np.linalg.norm(v) * np.linalg.norm(qv))) / 2 for i, v in vecs.items()}
-        cands = sorted(sims, key=lambda i: (-round(sims[i], 12), i))[:depth]
-        vrank = {i: r + 1 for r, i in enumerate(cands)}
-        terms = set(_tokens(text))
-        bm = {}
-        for i in cands:
-            score = 0.0
-            for t in terms:
-                tf = toks[i].count(t)
-                if tf == 0:
-                    continue
-                df = sum(1 for d in toks.values() if t in d)
-                idf = math.log(1 + (n - df + 0.5) / (df + 0.5))
-                score += idf * tf * (BM25_K1 + 1) / (tf + BM25_K1 * (1 - BM25_B + BM25_B * len(toks[i]) / avg))
-            bm[i] = score
-        krank = {i: r + 1 for r, i in enumerate(sorted(cands, key=lambda i: (-bm[i], i)))}
-        fused = {i: 1 / (RRF_C + vrank[i]) + 1 / (RRF_C + krank[i]) for i in cands}
-        out[qid] = sorted(cands, key=lambda i: (-fused[i], i))[:k]
+        asked = set(_tokens(text))
+        idf = {t: math.log(1 + (len(docs) + 1) / (sum(t in w for w in words.values()) + 0.5)) for t in asked}
+        score = {}
+        for i, v in vecs.items():
+            similarity = (1 + np.dot(v, qv) / (np.linalg.norm(v) * np.linalg.norm(qv))) / 2
+            score[i] = similarity + sum(idf[t] for t in asked & words[i]) / sum(idf.values())
+        out[qid] = sorted(score, key=lambda i: (-round(score[i], 11), i))[:k]
     return out
 
 
@@ -61,9 +48,16 @@ def test_hybrid_matches_brute_force(spark):
         queries[q] = (" ".join(rng.choice(words, size=3)), int(rng.integers(1, 9)), qv.astype(np.float64))
     answered = spark.createDataFrame([(q, t, k, v.tolist()) for q, (t, k, v) in queries.items()], ANSWERED)
     got = {}
-    for r in hybrid_search(index, answered, dim=6, depth=20).orderBy("query_id", "rank").collect():
+    for r in hybrid_search(index, answered, dim=6).orderBy("query_id", "rank").collect():
         got.setdefault(r["query_id"], []).append(r["id"])
-    assert got == _brute(docs, vecs, queries, 20)
+    assert got == _brute(docs, vecs, queries)
+
+
+def test_a_story_that_matches_only_by_its_words_is_found(spark):
+    rows = [(f"d{i:03d}", "t", None, 1, "a", None, 0, "common words", [1.0, 0.01 * i]) for i in range(150)]
+    rows.append(("rare", "t", None, 1, "a", None, 0, "a zebra", [-1.0, 0.2]))
+    asked = spark.createDataFrame([(1, "zebra", 1, [1.0, 0.0])], ANSWERED)
+    assert [r["id"] for r in hybrid_search(spark.createDataFrame(rows, INDEX), asked, dim=2).collect()] == ["rare"]
 
 
 def test_new_rows_go_to_their_nearest_existing_cell(spark):

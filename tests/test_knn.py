@@ -148,3 +148,18 @@ def test_related_stories_through_all_cells_equals_exact(spark):
         return (r["id"], r["rank"], r["related_id"], round(r["similarity"], 12))
     assert sorted(map(key, exact)) == sorted(map(key, probed))
     assert all(r["id"] != r["related_id"] for r in exact)
+
+
+def test_every_wanted_hit_is_returned(spark):
+    index = spark.createDataFrame([(f"{i:03d}", [1.0, 0.01 * i]) for i in range(200)], "id string, embedding array<float>")
+    asked = spark.createDataFrame([(1, 100, [1.0, 0.0])], "query_id bigint, k int, embedding array<float>")
+    assert knn_search(index, asked, dim=2, payload=()).count() == 100
+
+
+def test_long_vectors_rank_by_distance_and_product(spark):
+    rows = [("far", [1_000_300.0, 0.0]), ("near", [1_000_001.0, 0.0]), ("back", [-1_000_000.0, 0.0]), ("behind", [-2_000_000.0, 0.0])]
+    index = spark.createDataFrame(rows, "id string, embedding array<float>")
+    asked = spark.createDataFrame([(1, 4, [1_000_000.0, 0.0])], "query_id bigint, k int, embedding array<float>")
+    for metric, want in (("l2", ["near", "far", "back", "behind"]), ("inner_product", ["far", "near", "back", "behind"])):
+        hits = knn_search(index, asked, dim=2, metric=metric, payload=()).orderBy("rank").collect()
+        assert [r["id"] for r in hits] == want

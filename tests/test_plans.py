@@ -57,7 +57,7 @@ def test_selection_pushes_filters_and_narrows_the_latest_capture_side(spark, sf0
 def test_small_upsert_streams_the_old_index(spark, sf001):
     old = conform(spark.read.parquet(os.path.join(sf001, "vector_index.parquet")))
     new = old.limit(5).withColumn("title", F.lit("changed"))
-    plan = _plan(upsert(old, new, "id", new_rows=5))
+    plan = _plan(upsert(old, new, "id"))
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
     anti = _below(plan, "LeftAnti")
     assert anti.splitlines()[0].strip().lstrip(":- +").startswith(("FileScan", "Project", "ColumnarToRow"))

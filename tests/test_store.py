@@ -128,24 +128,24 @@ def test_upsert_is_idempotent(spark, store):
     from vecsift.operators.upsert import upsert
 
     new = _rows(spark, [("2", "c"), ("3", "d")])
-    once = upsert(store.read("dest"), new, "id", new_rows=2)
+    once = upsert(store.read("dest"), new, "id")
     twice = upsert(once, new, "id")
     assert _titles(once) == _titles(twice) == {"1": "a", "2": "c", "3": "d"}
     old_v = store.read("dest").withColumn("v", F.when(F.col("id") == "1", F.lit(None)).otherwise(F.lit(5)))
     new_v = _rows(spark, [("1", "x"), ("2", "c"), ("3", "d")]).withColumn("v", F.lit(3))
-    for size in (None, 3):  # one full outer join, or the broadcast path for small updates
-        merged = upsert(old_v, new_v, "id", newer="v", new_rows=size)
-        assert _titles(merged) == {"1": "x", "2": "b", "3": "d"}
-    tie = upsert(old_v, new_v.withColumn("v", F.lit(5)), "id", newer="v", new_rows=3)
+    merged = upsert(old_v, new_v, "id", newer="v")
+    assert _titles(merged) == {"1": "x", "2": "b", "3": "d"}
+    tie = upsert(old_v, new_v.withColumn("v", F.lit(5)), "id", newer="v")
     assert _titles(tie) == {"1": "x", "2": "c", "3": "d"}
 
 
 def test_appended_deltas_merge_on_read_and_compact(spark, store):
-    store.append("dest", _rows(spark, [("2", "c"), ("3", "d")]), 2)
-    store.append("dest", _rows(spark, [("3", "e")]), 1)
+    store.append("dest", _rows(spark, [("2", "c"), ("3", "d")]))
+    store.append("dest", _rows(spark, [("3", "e")]))
     assert _titles(store.read("dest")) == {"1": "a", "2": "c", "3": "e"}
     assert len(store.current("dest")["deltas"]) == 2
-    store.append("dest", _rows(spark, [("4", "f")]), 1, compact_rows=3)
+    store.append("dest", _rows(spark, [("4", "f")]))
+    store.compact("dest")
     assert store.current("dest")["deltas"] == []
     assert _titles(store.read("dest")) == {"1": "a", "2": "c", "3": "e", "4": "f"}
 
@@ -155,8 +155,8 @@ def test_appended_deltas_respect_the_version_column(spark, scratch):
     s.create("v", "enc", DIM)
     base = _rows(spark, [("1", "a"), ("2", "b")]).withColumn("v", F.lit(5))
     s.commit("v", base)
-    s.append("v", _rows(spark, [("1", "late"), ("3", "new")]).withColumn("v", F.lit(3)), 2, newer="v")
-    s.append("v", _rows(spark, [("2", "newer"), ("3", "older")]).withColumn("v", F.when(F.col("id") == "2", 9).otherwise(1)), 2, newer="v")
+    s.append("v", _rows(spark, [("1", "late"), ("3", "new")]).withColumn("v", F.lit(3)), newer="v")
+    s.append("v", _rows(spark, [("2", "newer"), ("3", "older")]).withColumn("v", F.when(F.col("id") == "2", 9).otherwise(1)), newer="v")
     assert _titles(s.read("v")) == {"1": "a", "2": "newer", "3": "new"}
 
 
@@ -176,13 +176,32 @@ def test_recreate_clones_the_definition_without_instance_settings(spark, store):
     assert _titles(store.read("dest")) == {"7": "z"}
 
 
-def test_large_append_copy_rewrites_the_destination(spark, store, monkeypatch):
-    import vecsift.plans.copy as copying
+def test_copy_between_two_stores(spark, store, scratch):
+    target = IndexStore(spark, f"{scratch}/other")
+    assert copy_index(store, "dest", "dest", ERROR, target).report.final_count == 2
+    assert copy_index(store, "dest", "dest", APPEND, target).report.final_count == 2
+    assert copy_index(store, "dest", "dest", RECREATE, target).report.final_count == 2
+    assert _titles(target.read("dest")) == {"1": "a", "2": "b"}
 
-    monkeypatch.setattr(copying, "BROADCAST_KEYS_MAX_ROWS", 0)
-    store.create("src", "enc", DIM)
-    store.commit("src", _rows(spark, [("2", "x"), ("3", "y")]))
-    report = copy_index(store, "src", "dest", APPEND).report
-    assert store.current("dest")["deltas"] == []
-    assert _titles(store.read("dest")) == {"1": "a", "2": "x", "3": "y"}
-    assert (report.source_count, report.success_count, report.error_count, report.final_count) == (2, 2, 0, 3)
+
+def test_appended_rows_may_lack_fields_and_follow_different_rules(spark, store):
+    store.commit("dest", store.read("dest").withColumn("v", F.lit(5)))
+    store.append("dest", _rows(spark, [("1", "plain")]))
+    store.append("dest", _rows(spark, [("2", "late")]).withColumn("v", F.lit(3)), newer="v")
+    assert _titles(store.read("dest")) == {"1": "plain", "2": "b"}
+
+
+def test_clear_forgets_what_was_applied(spark, store):
+    store.commit("dest", store.read("dest"), meta={"applied_batch_id": 7})
+    store.clear("dest")
+    assert store.meta("dest") == {}
+
+
+def test_a_version_is_never_committed_twice(spark, store):
+    from vecsift.sources import fs
+
+    path = f"{store.root}/dest/_versions/99999999.json"
+    fs.write_text_new(spark, path, "first")
+    with pytest.raises(Exception):
+        fs.write_text_new(spark, path, "second")
+    assert fs.read_text(spark, path) == "first"

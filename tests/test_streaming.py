@@ -47,8 +47,22 @@ def test_indexing_stream_keeps_newest_passing_capture(spark, sf0001, scratch):
     assert got == want
     # Replaying an epoch that is already in the index changes nothing.
     version = store.current("s")["version"]
-    upsert_batch(store, "s", enc, items, 0)
+    upsert_batch(store, "s", enc, items, 0, ckpt)
     assert store.current("s")["version"] == version
+    # Another stream has batches of its own.
+    upsert_batch(store, "s", enc, items, 0, f"{scratch}/other")
+    assert store.current("s")["version"] > version
+
+
+def test_streams_read_tables_stored_as_files_or_folders(spark, sf0001, scratch):
+    from vecsift.plans import jobs
+
+    for name in ("archive_items", "search_requests", "request_vectors", "vector_index", "index_defs"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (jobs.continuous_indexing, jobs.live_search_stream):
+        file, folder = job(spark, sf0001), job(spark, scratch)
+        assert file.count() == folder.count() > 0
+        assert file.select("id").exceptAll(folder.select("id")).isEmpty()
 
 
 def test_search_stream_answers_each_request_once(spark, sf0001, scratch):

@@ -186,17 +186,22 @@ def encoder_model_setting(name: str) -> str:
     return f"spark.vecsift.encoder.{name}.model"
 
 
-def resolve_encoder(spark, name: str, dim: int) -> Encoder:
+def resolve_encoder(spark, name: str, dim: int, stand_in: bool = False) -> Encoder:
     """The encoder called ``name`` producing vectors of length ``dim``.
 
     When the session names a model for it (see :func:`encoder_model_setting`),
-    that sentence-transformers model is used. Otherwise a word-hashing encoder
-    of the same name and length stands in, so that builds and searches run
-    where no model files are installed; its vectors only measure word overlap.
+    that sentence-transformers model is used. The word-hashing encoder is known
+    by its own name. Any other encoder without a model is refused, unless
+    ``stand_in`` allows word hashing in its place; such vectors only measure
+    word overlap and must not meet those of the real encoder in one search.
     """
+    if name == hashing_encoder(dim).name:
+        return hashing_encoder(dim)
     model = spark.conf.get(encoder_model_setting(name), None)
     if model:
         return sentence_encoder(name, model, dim)
+    if not stand_in:
+        raise RuntimeError(f"encoder {name!r} has no model: name one in {encoder_model_setting(name)}")
     return standin_encoder(name, dim)
 
 

@@ -1,91 +1,132 @@
-"""Hybrid ranking: keyword relevance (BM25) fused with vector similarity.
-
-Every request first gets its ``depth`` nearest stories by vector similarity.
-Those candidates are then scored with BM25 (Robertson and Zaragoza, 2009)
-for the request's words, using corpus-wide statistics: the number of stored
-documents, their mean length and each query word's document frequency.
-The two rankings are fused by reciprocal rank fusion (Cormack et al., 2009):
-``1 / (c + vector_rank) + 1 / (c + keyword_rank)``.
-
-Re-ranking a bounded candidate set keeps the keyword side proportional to
-``requests x depth``: no request is ever paired with every document that
-shares a common word with it.
+"""Hybrid ranking: keyword relevance and vector similarity of every story, in one pass over the index.
+
+A story's keyword score is the share of the request's words that it holds,
+each word weighted by how rare it is among the stored documents (its inverse
+document frequency). Both this share and the vector similarity lie between 0
+and 1, so their mean ranks all stories, also one that matches only by its words.
+
+The requests go to the index in blocks of bounded size, and each task keeps
+only the best stories of each request.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import math
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecsift.functions.text import word_tokens
 from vecsift.functions.times import format_time
-from vecsift.operators.knn import HIT_PAYLOAD, knn_search
+from vecsift.functions.vectors import is_valid_vector
+from vecsift.operators.knn import HIT_PAYLOAD
+
+BLOCK_REQUESTS = 10_000
+# Scores held at once by a task.
+SCORE_CELLS = 4_000_000
+FOUND = "query_id bigint, id string, similarity double, keyword_score double, hybrid_score double"
+
+
+class _Requests:
+    """One block of requests: unit vectors, wanted hits, and each word's share of every request that uses it."""
 
-# BM25 term-frequency saturation and length normalisation.
-BM25_K1 = 1.2
-BM25_B = 0.75
-# Reciprocal rank fusion constant.
-RRF_C = 60
-# Vector candidates re-ranked per request.
-DEFAULT_DEPTH = 100
+    def __init__(self, table: pa.Table, idf: dict[str, float]):
+        self.ids = np.asarray(table.column("query_id"))
+        self.wanted = np.asarray(table.column("k"))
+        vectors = np.array(table.column("embedding").to_pylist(), dtype=np.float64).reshape(len(self.ids), -1)
+        self.vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        self.shares: dict[str, tuple[list[int], list[float]]] = {}
+        for i, words in enumerate(table.column("words").to_pylist()):
+            total = sum(idf[w] for w in words)
+            for w in words:
+                at, share = self.shares.setdefault(w, ([], []))
+                at.append(i)
+                share.append(idf[w] / total)
 
+    def score(self, ids: np.ndarray, vectors: np.ndarray, words: list[list[str] | None]) -> pd.DataFrame:
+        """The best stories of each request among the given ones."""
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        similarity = np.round((1 + self.vectors @ unit.T) / 2, 12)
+        keyword = np.zeros_like(similarity)
+        for row, held in enumerate(words):
+            for w in held or ():
+                if w in self.shares:
+                    at, share = self.shares[w]
+                    keyword[at, row] += share
+        keyword = np.round(keyword, 12)
+        both = (similarity + keyword) / 2
+        order = np.argsort(ids, kind="stable")
+        queries, rows = [], []
+        for q, n in enumerate(self.wanted):
+            best = order[np.argsort(-both[q, order], kind="stable")[:n]]
+            queries.append(np.full(len(best), q))
+            rows.append(best)
+        q, r = np.concatenate(queries), np.concatenate(rows)
+        scores = {"similarity": similarity[q, r], "keyword_score": keyword[q, r], "hybrid_score": both[q, r]}
+        return pd.DataFrame({"query_id": self.ids[q], "id": ids[r].astype(object), **scores})
 
-def hybrid_search(index: DataFrame, answered: DataFrame, *, dim: int, depth: int = DEFAULT_DEPTH,
-                  max_n: int = 50) -> DataFrame:
-    """Top ``k`` stories per request by fused vector and keyword rank.
+    def keep_best(self, found: pd.DataFrame) -> pd.DataFrame:
+        """Cut the stories found so far to as many as each request wants."""
+        found = found.sort_values(["query_id", "hybrid_score", "id"], ascending=[True, False, True])
+        wanted = found["query_id"].map(dict(zip(self.ids, self.wanted)))
+        return found[found.groupby("query_id").cumcount() < wanted]
+
+
+def hybrid_search(index: DataFrame, answered: DataFrame, *, dim: int) -> DataFrame:
+    """Top ``k`` stories per request by the mean of keyword score and vector similarity, ties by id.
 
     ``answered`` holds ``query_id, query, k, embedding``. Output: the hit
-    columns plus ``keyword_score`` (BM25) and ``hybrid_score`` (fused), with
-    ``similarity`` the vector similarity ``(1 + cos) / 2``.
+    columns plus ``keyword_score`` and ``hybrid_score``, with ``similarity`` the
+    vector similarity ``(1 + cos) / 2``.
     """
-    # Corpus statistics cover every stored document; reading them needs only
-    # the id and document columns, never the vectors.
-    docs = index.where(F.col("document").isNotNull()).select("id", word_tokens("document").alias("tokens"))
-    stats = docs.agg(F.count(F.lit(1)).alias("n_docs"), F.avg(F.size("tokens")).alias("avg_len")).first()
-    n_docs, avg_len = float(stats["n_docs"]), float(stats["avg_len"] or 1.0) or 1.0
-
-    query_terms = answered.select(
-        "query_id", F.explode(F.array_distinct(word_tokens("query"))).alias("term")
+    spark = index.sparkSession
+    stories = index.where(is_valid_vector("embedding", dim)).select(
+        "id", "embedding", F.array_distinct(word_tokens("document")).alias("words")
     )
-    wanted_terms = query_terms.select("term").distinct()
-    doc_freq = (
-        docs.select("id", F.explode(F.array_distinct("tokens")).alias("term"))
-        .join(wanted_terms, "term", "left_semi")
-        .groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    asked = answered.where(is_valid_vector("embedding", dim)).select(
+        "query_id", "k", "embedding", F.array_distinct(word_tokens("query")).alias("words")
     )
+    used = asked.select(F.explode("words").alias("word")).distinct()
+    n_stories = index.count()
+    held = index.select(F.explode(F.array_distinct(word_tokens("document"))).alias("word"))
+    counts = used.join(held.groupBy("word").agg(F.count("*").alias("n")), "word", "left")
+    blocks = max(1, math.ceil(asked.count() / BLOCK_REQUESTS))
+    block = F.pmod(F.xxhash64("query_id"), F.lit(blocks))
+    found = []
+    for b in range(blocks):
+        part = asked.where(block == b)
+        words = part.select(F.explode("words").alias("word")).distinct().join(counts, "word").collect()
+        idf = {r["word"]: math.log(1 + (n_stories + 1) / ((r["n"] or 0) + 0.5)) for r in words}
+        shared = spark.sparkContext.broadcast((part.toArrow(), idf))
 
-    deep = answered.select("query_id", F.lit(depth).alias("k"), "embedding")
-    cands = knn_search(index, deep, dim=dim, max_k=depth, payload=HIT_PAYLOAD)
-    # The candidates feed both the keyword scoring and the fusion; keep them
-    # (requests x depth rows) instead of scoring the index twice.
-    cands = cands.withColumnRenamed("rank", "vector_rank").persist(StorageLevel.MEMORY_AND_DISK)
-
-    cand_ids = cands.select("id").distinct()
-    cand_docs = docs.join(cand_ids, "id", "left_semi")
-    term_freq = (
-        cand_docs.select("id", F.size("tokens").alias("doc_len"), F.explode("tokens").alias("term"))
-        .groupBy("id", "term", "doc_len").agg(F.count(F.lit(1)).alias("tf"))
-    )
-    pairs = cands.select("query_id", "id").join(query_terms, "query_id")
-    scored_terms = pairs.join(term_freq, ["id", "term"]).join(doc_freq, "term")
-    idf = F.log(F.lit(1.0) + (F.lit(n_docs) - F.col("df") + F.lit(0.5)) / (F.col("df") + F.lit(0.5)))
-    norm = F.lit(BM25_K1) * (F.lit(1.0 - BM25_B) + F.lit(BM25_B) * F.col("doc_len") / F.lit(avg_len))
-    term_score = idf * F.col("tf") * F.lit(BM25_K1 + 1.0) / (F.col("tf") + norm)
-    keyword = scored_terms.groupBy("query_id", "id").agg(F.sum(term_score).alias("keyword_score"))
-
-    joined = cands.join(keyword, ["query_id", "id"], "left").withColumn(
-        "keyword_score", F.coalesce("keyword_score", F.lit(0.0))
-    )
-    by_keyword = Window.partitionBy("query_id").orderBy(F.desc("keyword_score"), F.asc("id"))
-    fused = joined.withColumn("keyword_rank", F.row_number().over(by_keyword)).withColumn(
-        "hybrid_score",
-        F.lit(1.0) / (F.lit(RRF_C) + F.col("vector_rank")) + F.lit(1.0) / (F.lit(RRF_C) + F.col("keyword_rank")),
+        def score(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            requests, best = _Requests(*shared.value), None
+            for batch in batches:
+                step = max(1, SCORE_CELLS // max(1, len(requests.ids)))
+                for at in range(0, len(batch) if len(requests.ids) else 0, step):
+                    rows = batch.slice(at, step)
+                    ids = np.array(rows.column("id").to_pylist())
+                    vectors = np.array(rows.column("embedding").to_pylist(), dtype=np.float64)
+                    found = requests.score(ids, vectors, rows.column("words").to_pylist())
+                    best = found if best is None else requests.keep_best(pd.concat([best, found]))
+            if best is not None:
+                yield pa.RecordBatch.from_pandas(best, preserve_index=False)
+
+        found.append(stories.mapInArrow(score, FOUND))
+    best = Window.partitionBy("query_id").orderBy(F.desc("hybrid_score"), "id")
+    ranked = (
+        reduce(DataFrame.union, found)
+        .withColumn("rank", F.row_number().over(best).cast("bigint"))
+        .join(answered.select("query_id", "k"), "query_id")
+        .where("rank <= k")
     )
-    wanted = answered.select("query_id", F.col("k").alias("_n"))
-    by_hybrid = Window.partitionBy("query_id").orderBy(F.desc("hybrid_score"), F.asc("id"))
-    ranked = fused.join(wanted, "query_id").withColumn("rank", F.row_number().over(by_hybrid).cast("bigint"))
-    kept = ranked.where((F.col("rank") <= F.lit(max_n)) & (F.col("rank") <= F.col("_n")))
-    return kept.withColumn("time", format_time("time")).select(
-        "query_id", "rank", "id", *HIT_PAYLOAD, "similarity", "keyword_score", "hybrid_score"
+    return (
+        ranked.join(index.select("id", *HIT_PAYLOAD), "id")
+        .withColumn("time", format_time("time"))
+        .select("query_id", "rank", "id", *HIT_PAYLOAD, "similarity", "keyword_score", "hybrid_score")
     )

@@ -206,13 +206,14 @@ def _chunk_candidates(metric: str, q64: np.ndarray, q32: np.ndarray, qsq: np.nda
     ri, ci = np.nonzero((approx >= cut[:, None].astype(approx.dtype)) & np.isfinite(approx))
     if ri.size == 0:
         return None
-    dots = np.empty(ri.size)
+    raw = np.empty(ri.size)
     for s in range(0, ri.size, _RESCORE_PAIRS):
         e = s + _RESCORE_PAIRS
-        dots[s:e] = np.einsum("ij,ij->i", q64[ri[s:e]], rows.x64[ci[s:e]])
-    raw = np.maximum(qsq[ri] + rows.sq[ci] - 2.0 * dots, 0.0) if metric == L2 else dots
+        q, x = q64[ri[s:e]], rows.x64[ci[s:e]]
+        raw[s:e] = np.square(q - x).sum(axis=1) if metric == L2 else np.einsum("ij,ij->i", q, x)
     sims = similarity_from_raw(metric, raw)
-    keys = np.round(sims, key_decimals)
+    # Similarities of long vectors crowd near 0, so distances and products rank by themselves.
+    keys = np.round({COSINE: sims, L2: -raw}.get(metric, raw), key_decimals)
     if floor is not None:
         keep = keys >= floor[ri]
         ri, ci, keys, sims = ri[keep], ci[keep], keys[keep], sims[keep]
@@ -374,7 +375,7 @@ def knn_search(
     *,
     dim: int,
     metric: str = COSINE,
-    max_k: int = 50,
+    max_k: int | None = None,
     id_col: str = "id",
     vector_col: str = "embedding",
     payload: Sequence[str] = HIT_PAYLOAD,
@@ -395,7 +396,7 @@ def knn_search(
     """Top ``k`` index rows per query, as ``query_id, rank, id, *payload, similarity``.
 
     ``queries`` holds ``query_id``, ``query_vector`` and ``k_col`` (the number
-    of hits wanted, capped at ``max_k``). With ``cell_col`` and ``centroids``
+    of hits wanted, capped at ``max_k`` if given). With ``cell_col`` and ``centroids``
     a query is only scored against index rows in the ``n_probe`` cells whose
     centroids are nearest to it; with ``cell_sizes`` and ``min_candidates``
     further cells are probed, nearest first, until they hold at least
@@ -429,7 +430,7 @@ def knn_search(
     settings = dict(
         metric=metric, dim=dim, id_col=id_col, vector_col=vector_col, payload=payload,
         cell_col=cell_col, exclude_same_id=exclude_same_id, key_decimals=key_decimals,
-        out_decimals=out_decimals, max_k=max_k, out_schema=arrow_schema,
+        out_decimals=out_decimals, out_schema=arrow_schema,
     )
     w = Window.partitionBy("_q").orderBy(F.desc("_key"), F.asc(id_col))
     results = []
@@ -441,12 +442,18 @@ def knn_search(
         requests = data.pop("requests")
         bc = spark.sparkContext.broadcast(data)
         n_queries = len(data["ids"])
-        if n_queries and _estimated_partitions(scan) * n_queries * max_k > candidate_budget:
-            data["floor"] = _score_floor(scan, _make_scorer(bc, **settings), out_type, data, id_col, max_k)
+        top = int(data["ks"].max()) if n_queries else 1
+        top = min(top, max_k) if max_k else top
+        probed = scan
+        if data["probes"] is not None:
+            # Cells are folders of the index; those that no request probes aren't read.
+            probed = scan.where(F.col(cell_col).isin(np.flatnonzero(data["probes"].any(axis=0)).tolist()))
+        if n_queries and _estimated_partitions(scan) * n_queries * top > candidate_budget:
+            data["floor"] = _score_floor(probed, _make_scorer(bc, max_k=top, **settings), out_type, data, id_col, top)
             bc = spark.sparkContext.broadcast(data)
-        cand = scan.mapInArrow(_make_scorer(bc, **settings), out_type)
+        cand = probed.mapInArrow(_make_scorer(bc, max_k=top, **settings), out_type)
         ranked = cand.withColumn("rank", F.row_number().over(w).cast("bigint")).where(
-            (F.col("rank") <= F.lit(max_k)) & (F.col("rank") <= F.col("_k"))
+            (F.col("rank") <= F.lit(top)) & (F.col("rank") <= F.col("_k"))
         )
         # One row per request of the block; its size is bounded like the block's vectors.
         asked = F.broadcast(spark.createDataFrame(requests))

@@ -1,26 +1,16 @@
 """Keyed upserts: whole-row replacement, last write wins.
 
-Two physical plans are offered and the caller picks one from a known row
-count of the new rows:
-
-* small update: the new keys are broadcast and the old index is streamed
-  through a left anti join, then the new rows are appended; the old index is
-  never shuffled.
-* large update: one full outer join by key; both sides are shuffled once and
-  each is referenced once, so metrics observed on either side count each row
-  once.
+Spark picks the joins. A small set of new rows is broadcast at run time, so the
+stored rows stream past it without a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# New-row counts up to this are joined by broadcasting their keys.
-BROADCAST_KEYS_MAX_ROWS = 2_000_000
-
 
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per key: the row with the largest ``order`` values.
@@ -34,42 +24,24 @@ def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     return best.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def upsert(old: DataFrame, new: DataFrame, key: str = "id", *, new_rows: int | None = None,
-           newer: str | None = None) -> DataFrame:
+def upsert(old: DataFrame, new: DataFrame, key: str = "id", *, newer: str | None = None) -> DataFrame:
     """Rows of ``old`` whose key is not in ``new``, plus all of ``new``.
 
     ``new`` must hold one row per key. With ``newer`` set, a new row only
     replaces a stored row whose ``newer`` value is not larger, so late,
     older data never overwrites newer data.
-    ``new_rows`` is the known size of ``new``; small updates broadcast keys.
     """
     cols = old.columns
     new = new.select(*cols)
-    small = new_rows is not None and new_rows <= BROADCAST_KEYS_MAX_ROWS
-    if small and newer is None:
-        keys = F.broadcast(new.select(key))
-        return old.join(keys, key, "left_anti").unionByName(new)
-    if small:
-        # Both sides of the comparison are found by streaming the old index past
-        # the broadcast new keys; only its key and version columns are read twice.
-        new_versions = F.broadcast(new.select(key, F.col(newer).alias("_nv")))
-        kept_old = old.join(new_versions, key, "left").where(
-            F.col("_nv").isNull() | (F.col(newer) > F.col("_nv"))
-        ).drop("_nv")
-        old_versions = old.select(key, F.col(newer).alias("_ov")).join(F.broadcast(new.select(key)), key)
-        winners = new.join(F.broadcast(old_versions), key, "left").where(
-            F.col("_ov").isNull() | (F.col(newer) >= F.col("_ov"))
-        ).drop("_ov")
-        return kept_old.unionByName(winners)
+    if newer is None:
+        return old.join(new.select(key), key, "left_anti").unionByName(new)
     o = old.select(F.col(key).alias("_ok"), F.struct(*cols).alias("_o"))
     n = new.select(F.col(key).alias("_nk"), F.struct(*cols).alias("_n"))
     joined = o.join(n, o["_ok"] == n["_nk"], "full_outer")
-    take_new: Column = F.col("_nk").isNotNull()
-    if newer is not None:
-        take_new = take_new & (
-            F.col("_ok").isNull()
-            | F.col(f"_o.{newer}").isNull()
-            | (F.col(f"_n.{newer}") >= F.col(f"_o.{newer}"))
-        )
+    take_new = F.col("_nk").isNotNull() & (
+        F.col("_ok").isNull()
+        | F.col(f"_o.{newer}").isNull()
+        | (F.col(f"_n.{newer}") >= F.col(f"_o.{newer}"))
+    )
     row = F.when(take_new, F.col("_n")).otherwise(F.col("_o"))
     return joined.select(row.alias("_r")).select(*[F.col(f"_r.{c}").alias(c) for c in cols])

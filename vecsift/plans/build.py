@@ -19,7 +19,7 @@ from vecsift.functions.encoders import Encoder, embed
 from vecsift.operators.selection import (
     DEFAULT_LIMIT, DEFAULT_MIN_SCORE, DEFAULT_YEARS, select_comments, select_stories, story_documents,
 )
-from vecsift.operators.upsert import BROADCAST_KEYS_MAX_ROWS, latest_per_key, upsert
+from vecsift.operators.upsert import latest_per_key
 from vecsift.operators.validate import check_documents, check_writes
 from vecsift.sources.definitions import DIMENSION_KEY, ENCODER_KEY, new_definition
 from vecsift.sources import fs
@@ -110,17 +110,30 @@ def build_index(
         definition = dict(definition) if definition else new_definition(encoder.name, encoder.dim)
         definition[ENCODER_KEY] = encoder.name
         definition[DIMENSION_KEY] = str(encoder.dim)
-        rows = accepted
-        store.commit(name, rows, definition)
-    elif ok <= BROADCAST_KEYS_MAX_ROWS:
-        # A small build is written as a delta; readers merge it by id.
-        store.append(name, accepted, ok)
+        store.commit(name, accepted, definition, meta={})
     else:
-        store.commit(name, upsert(conform(store.read(name)), accepted, "id", new_rows=ok), definition)
+        store.append(name, accepted)
     fs.delete_own(spark, staged_path)
     return BuildResult(store.read(name), rejects, ok, bad)
 
 
+def store_documents(store: IndexStore, name: str, docs: DataFrame, encoder: Encoder) -> BuildResult:
+    """Embed ``document`` of the given index rows and upsert them into index ``name``.
+
+    The index must hold vectors of ``encoder``. Rows that it can't accept are
+    written beside it with the reason.
+    """
+    store.check_encoder(name, encoder.name, encoder.dim)
+    embedded = embed(docs, "document", encoder)
+    staged, ok, bad, staged_path = _stage(store, name, check_documents(embedded, encoder.dim), "documents")
+    rejects = _record_rejects(
+        store, name, staged.where(F.col("reason").isNotNull()).select("id", "reason"), "documents"
+    )
+    store.append(name, conform(staged.where(F.col("reason").isNull())))
+    fs.delete_own(store.spark, staged_path)
+    return BuildResult(store.read(name), rejects, ok, bad)
+
+
 @dataclass
 class WriteResult:
     """The index after applying writes, the refused writes and how many batches were applied."""
@@ -142,7 +155,7 @@ def apply_writes(store: IndexStore, name: str, writes: DataFrame) -> WriteResult
     done = store.meta(name).get("applied_batch_id")
     pending = writes if done is None else writes.where(F.col("batch_id") > F.lit(done))
     checked = check_writes(pending, dim)
-    staged, ok, _, staged_path = _stage(store, name, checked, "writes")
+    staged, _, _, staged_path = _stage(store, name, checked, "writes")
     last = staged.agg(F.max("batch_id").alias("last")).first()["last"]
     rejects = _record_rejects(
         store, name, staged.where(F.col("reason").isNotNull()).select("seq", "batch_id", "id", "reason"), "writes"
@@ -154,11 +167,7 @@ def apply_writes(store: IndexStore, name: str, writes: DataFrame) -> WriteResult
     latest = conform(latest_per_key(valid, "id", ["seq"]).drop("seq"))
     meta = dict(store.meta(name))
     meta["applied_batch_id"] = int(last)
-    if ok <= BROADCAST_KEYS_MAX_ROWS:
-        # Only the winning writes are written, as a delta merged on read.
-        store.append(name, latest, ok, meta=meta)
-    else:
-        store.commit(name, upsert(conform(store.read(name)), latest, "id", new_rows=ok), meta=meta)
+    store.append(name, latest, meta=meta)
     batches = staged.select("batch_id").distinct().count()
     fs.delete_own(store.spark, staged_path)
     return WriteResult(store.read(name), rejects, batches)

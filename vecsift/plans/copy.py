@@ -2,19 +2,19 @@
 
 Counts are gathered with ``DataFrame.observe`` while the copy is written, so
 the source is read once. The destination switches to the new version only
-after it has been written completely. A small append is written as a delta
-of the destination, which readers merge by id, so the destination's rows
-are not rewritten.
+after it has been written completely. An append is written as a delta of the
+destination, which readers merge by id, so the destination's rows are not
+rewritten.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from vecsift.operators.upsert import BROADCAST_KEYS_MAX_ROWS, upsert
 from vecsift.operators.validate import check_documents
 from vecsift.sources.definitions import clone_definition, dimension_of, encoder_of
 from vecsift.sources.index_store import INDEX_COLUMNS, IndexRefused, IndexStore, conform
@@ -49,8 +49,9 @@ class CopyResult:
     report: CopyReport
 
 
-def copy_index(store: IndexStore, source: str, dest: str, mode: str = ERROR) -> CopyResult:
-    """Copy every valid row of ``source`` into ``dest``.
+def copy_index(store: IndexStore, source: str, dest: str, mode: str = ERROR,
+               target: IndexStore | None = None) -> CopyResult:
+    """Copy every valid row of ``source`` into ``dest``, in the same store or in ``target``.
 
     A row is copied when id and document are present and its vector is
     usable for the source's length; others fail and are counted. An absent
@@ -65,12 +66,13 @@ def copy_index(store: IndexStore, source: str, dest: str, mode: str = ERROR) ->
         raise IndexRefused(f"source index {source!r} does not exist")
     src_def = store.definition(source)
     dim = dimension_of(src_def)
-    present = store.exists(dest)
+    target = target or store
+    present = target.exists(dest)
     if present and mode == ERROR:
         raise IndexRefused(f"destination index {dest!r} exists; choose append or recreate")
     if present and mode == APPEND:
-        dst_enc = encoder_of(store.definition(dest))
-        if dst_enc != encoder_of(src_def) or dimension_of(store.definition(dest)) != dim:
+        dst_enc = encoder_of(target.definition(dest))
+        if dst_enc != encoder_of(src_def) or dimension_of(target.definition(dest)) != dim:
             raise IndexRefused(f"encoders differ: {encoder_of(src_def)!r} into {dst_enc!r}")
     rows = check_documents(conform(store.read(source)), dim)
     seen = Observation("copy_source")
@@ -78,26 +80,25 @@ def copy_index(store: IndexStore, source: str, dest: str, mode: str = ERROR) ->
         seen, F.count(F.lit(1)).alias("source"), F.count_if(F.col("reason").isNull()).alias("ok")
     )
     accepted = rows.where(F.col("reason").isNull()).select(*INDEX_COLUMNS)
-    source_rows = store.read(source).count() if present and mode == APPEND else None
-    if source_rows is not None and source_rows <= BROADCAST_KEYS_MAX_ROWS:
-        # A small copy is written as a delta of the destination; readers merge it by id.
-        version = store.append(dest, accepted, source_rows)
-        final_rows = store.read(dest).count()
+    if present and mode == APPEND:
+        version = target.append(dest, accepted)
     else:
-        if present and mode == APPEND:
-            result = upsert(conform(store.read(dest)), accepted, "id")
-            definition = store.definition(dest)
-        else:
-            result = accepted
-            definition = clone_definition(src_def)
-        final = Observation("copy_final")
-        result = result.observe(final, F.count(F.lit(1)).alias("rows"))
-        version = store.commit(dest, result, definition)
-        final_rows = int(final.get["rows"])
+        version = target.commit(dest, accepted, clone_definition(src_def), meta={})
+    final_rows = target.read(dest).count()
     got = seen.get
     report = CopyReport(int(got["source"]), int(got["ok"]), int(got["source"]) - int(got["ok"]), final_rows)
     # The counts are kept beside the destination, one small table per copy.
     report.frame(store.spark).coalesce(1).write.mode("errorifexists").parquet(
-        f"{store.root}/{dest}/copy-report-{version:08d}"
+        f"{target.root}/{dest}/copy-report-{version:08d}"
     )
-    return CopyResult(store.read(dest), report)
+    return CopyResult(target.read(dest), report)
+
+
+def copy_store(store: IndexStore, target: IndexStore) -> DataFrame:
+    """Copy every index of ``store`` to ``target``, which must not hold them yet: one row of counts per index."""
+    spark = store.spark
+    reports = [
+        copy_index(store, name, name, ERROR, target).report.frame(spark).select(F.lit(name).alias("index_name"), "*")
+        for name in store.names()
+    ]
+    return reduce(DataFrame.unionByName, reports)

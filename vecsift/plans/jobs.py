@@ -14,6 +14,8 @@ logs: ``archive_items``, ``vector_index`` (index ``stories``),
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +33,11 @@ from vecsift.plans import copy as copying
 from vecsift.plans import related
 from vecsift.plans.ann import assign_new_rows, build_cells, place_new_rows, recall_by_probes, search_cells
 from vecsift.plans.search import answered_requests, refuse_empty, search_requests
-from vecsift.plans.textsearch import search_archive_by_text
+from vecsift.plans.textsearch import search_archive_by_text, search_index_by_text
 from vecsift.session import fresh_work_dir
 from vecsift.sources.definitions import clone_definition, definitions_frame, dimension_of, encoder_of, read_definitions
 from vecsift.sources.index_store import INDEX_COLUMNS, IndexStore
-from vecsift.sources.tables import read_table, table_path
+from vecsift.sources.tables import read_table, stream_path, table_path
 from vecsift.streaming.indexing import index_rows, start_indexing
 from vecsift.streaming.search import read_hits, start_search
 
@@ -291,7 +293,7 @@ def build_index(spark: SparkSession, folder: str) -> DataFrame:
     """Default cumulative build of the archive's top stories into the stories index."""
     store = attach_folder(spark, folder, "build")
     encoder, dim = _stories_spec(spark, folder)
-    return build.build_index(store, STORIES, read_table(spark, folder, "archive_items"), resolve_encoder(spark, encoder, dim)).index
+    return build.build_index(store, STORIES, read_table(spark, folder, "archive_items"), resolve_encoder(spark, encoder, dim, stand_in=True)).index
 
 
 def build_index_cleared(spark: SparkSession, folder: str) -> DataFrame:
@@ -402,6 +404,26 @@ def ann_assign_new_rows(spark: SparkSession, folder: str) -> DataFrame:
     return assigned
 
 
+def search_stored_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged request texts answered from an index stored earlier, with the encoder that the index names."""
+    store = IndexStore(spark, fresh_work_dir(spark, "stored"))
+    encoder = hashing_encoder()
+    store.create(STORIES, encoder.name, encoder.dim)
+    build.store_documents(store, STORIES, read_table(spark, folder, "vector_index").drop("embedding"), encoder)
+    return search_index_by_text(store, STORIES, read_table(spark, folder, "search_requests"))
+
+
+def migrate_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of every index of one store, read back from another store that they were copied to."""
+    store = attach_folder(spark, folder, "old-store")
+    target = IndexStore(spark, fresh_work_dir(spark, "new-store"))
+    copying.copy_store(store, target)
+    return reduce(
+        DataFrame.unionByName,
+        [target.read(name).select(F.lit(name).alias("index_name"), *INDEX_COLUMNS) for name in target.names()],
+    )
+
+
 # -- streams ---------------------------------------------------------------
 
 def continuous_indexing(spark: SparkSession, folder: str) -> DataFrame:
@@ -410,8 +432,7 @@ def continuous_indexing(spark: SparkSession, folder: str) -> DataFrame:
     store = IndexStore(spark, f"{work}/store")
     schema = read_table(spark, folder, "archive_items").schema
     query = start_indexing(
-        spark, folder, schema, store, STORIES, hashing_encoder(), f"{work}/checkpoint",
-        glob="archive_items.parquet",
+        spark, stream_path(folder, "archive_items"), schema, store, STORIES, hashing_encoder(), f"{work}/checkpoint"
     )
     query.awaitTermination()
     return index_rows(store, STORIES)
@@ -423,9 +444,9 @@ def live_search_stream(spark: SparkSession, folder: str) -> DataFrame:
     encoder, dim = _stories_spec(spark, folder)
     schema = read_table(spark, folder, "search_requests").schema
     query = start_search(
-        spark, folder, schema, read_table(spark, folder, "vector_index"),
+        spark, stream_path(folder, "search_requests"), schema, read_table(spark, folder, "vector_index"),
         read_table(spark, folder, "request_vectors"), f"{work}/hits", f"{work}/checkpoint",
-        encoder=encoder, dim=dim, glob="search_requests.parquet",
+        encoder=encoder, dim=dim,
     )
     query.awaitTermination()
     return read_hits(spark, f"{work}/hits")
@@ -450,7 +471,7 @@ def embed_with_model(spark: SparkSession, folder: str) -> DataFrame:
     """
     encoder, dim = _stories_spec(spark, folder)
     docs = story_documents(select_stories(read_table(spark, folder, "archive_items")))
-    embedded = build.embed_documents(docs, resolve_encoder(spark, encoder, dim), spark.sparkContext.defaultParallelism)
+    embedded = build.embed_documents(docs, resolve_encoder(spark, encoder, dim, stand_in=True), spark.sparkContext.defaultParallelism)
     return embedded.select("id", "document", "embedding")
 
 

@@ -6,6 +6,8 @@ definitions of a few kilobytes. Data is always read and written by Spark.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -31,15 +33,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def write_text_new(spark: SparkSession, path: str, text: str) -> None:
     """Create ``path`` holding ``text``; fails if it already exists.
 
-    Creating the file without overwrite is the commit step of an index
-    version: two writers cannot both commit the same version number.
+    The text is written beside ``path`` and then renamed without overwriting,
+    which is the commit step of an index version: two writers cannot both
+    commit one version number, and a stop leaves no half-written file.
     """
-    p, fs = _path(spark, path)
-    out = fs.create(p, False)
+    jvm = spark.sparkContext._jvm
+    target, fs = _path(spark, path)
+    draft, _ = _path(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    never_overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.makeQualified(target).toUri(), spark.sparkContext._jsc.hadoopConfiguration()
+    )
+    files.rename(fs.makeQualified(draft), fs.makeQualified(target), never_overwrite)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

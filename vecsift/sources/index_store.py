@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +39,8 @@ INDEX_SCHEMA = T.StructType([
     T.StructField("embedding", T.ArrayType(T.FloatType())),
 ])
 INDEX_COLUMNS = tuple(f.name for f in INDEX_SCHEMA.fields)
-# Deltas are merged into a full version once they hold more rows than this.
-COMPACT_ROWS = 1_000_000
-# Order of delta rows (their version number), and how deltas are merged.
+# Order of delta rows: the version that wrote them.
 DELTA_SEQ = "_delta_version"
-DELTA_SPEC = "delta_merge"
 
 
 class IndexRefused(RuntimeError):
@@ -149,13 +147,12 @@ class IndexStore:
         deltas = cur.get("deltas") or []
         if not deltas:
             return base
-        spec = cur["meta"].get(DELTA_SPEC, {})
-        key, newer = spec.get("key", "id"), spec.get("newer")
-        rows = self.spark.read.parquet(*[d["path"] for d in deltas])
-        order = ([newer] if newer else []) + [DELTA_SEQ]
-        latest = latest_per_key(rows.select(*[f.name for f in schema.fields], DELTA_SEQ), key, order)
-        total = sum(int(d["rows"]) for d in deltas)
-        return upsert(base, latest.select(*cols), key, new_rows=total, newer=newer)
+        rows = base
+        for (key, newer), run in groupby(deltas, lambda d: (d["key"], d["newer"])):
+            written = self.spark.read.parquet(*[d["path"] for d in run]).select(*schema.names, DELTA_SEQ)
+            latest = latest_per_key(written, key, ([newer] if newer else []) + [DELTA_SEQ])
+            rows = upsert(rows, latest.select(*cols), key, newer=newer)
+        return rows
 
     # -- writing --------------------------------------------------------
     def attach(self, name: str, data_path: str | None, definition: dict[str, str], meta: dict | None = None) -> int:
@@ -183,36 +180,33 @@ class IndexStore:
         rows.write.mode("errorifexists").parquet(data)
         return self._commit_pointer(name, data, dict(definition), rows.schema, meta)
 
-    def append(self, name: str, rows: DataFrame, n_rows: int, *, key: str = "id", newer: str | None = None,
-               meta: dict | None = None, compact_rows: int = COMPACT_ROWS) -> int:
-        """Upsert a small batch by writing it as a delta beside the current data.
+    def append(self, name: str, rows: DataFrame, *, key: str = "id", newer: str | None = None,
+               meta: dict | None = None) -> int:
+        """Upsert rows by writing them as a delta beside the current data.
 
-        Only the batch is written. Readers merge the deltas by ``key`` (the
-        newest delta row wins; with ``newer``, only over stored rows that are
-        not newer). When the deltas hold more than ``compact_rows`` rows, the
-        merged rows are written as one new full version instead.
+        Readers merge the deltas by ``key`` in the order they were written; the
+        later row wins or, with ``newer``, the row with the larger value.
+        Fields of the index that ``rows`` lack are NULL. ``compact`` merges the
+        deltas into a full version.
         """
         cur = self._require(name)
-        deltas = list(cur.get("deltas") or [])
-        version = self._commit_delta(name, cur, deltas, rows, n_rows, key, newer, meta)
-        if sum(int(d["rows"]) for d in deltas) + n_rows > compact_rows:
-            version = self.commit(name, self.read(name))
-        return version
-
-    def _commit_delta(self, name: str, cur: dict, deltas: list, rows: DataFrame, n_rows: int, key: str,
-                      newer: str | None, meta: dict | None) -> int:
-        nums = self._version_numbers(name)
-        version = (nums[-1] + 1) if nums else 1
-        path = f"{self.root}/{name}/delta-{version:08d}-{uuid.uuid4().hex[:12]}"
-        rows.withColumn(DELTA_SEQ, F.lit(version).cast("bigint")).write.mode("errorifexists").parquet(path)
-        new_meta = dict(meta if meta is not None else cur.get("meta") or {})
-        new_meta[DELTA_SPEC] = {"key": key, "newer": newer}
         schema = T.StructType.fromJson(json.loads(cur["schema"]))
+        version = self._version_numbers(name)[-1] + 1
+        path = f"{self.root}/{name}/delta-{version:08d}-{uuid.uuid4().hex[:12]}"
+        fields = [
+            (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+        rows.select(*fields, F.lit(version).cast("bigint").alias(DELTA_SEQ)).write.mode("errorifexists").parquet(path)
         return self._commit_pointer(
-            name, cur["data"], dict(cur["definition"]), schema, new_meta,
-            deltas + [{"path": path, "rows": int(n_rows)}],
+            name, cur["data"], dict(cur["definition"]), schema, meta if meta is not None else cur.get("meta"),
+            [*(cur.get("deltas") or []), {"path": path, "key": key, "newer": newer}],
         )
 
+    def compact(self, name: str) -> int:
+        """Write the merged rows as one full version, so that readers have no deltas to merge."""
+        return self.commit(name, self.read(name))
+
     def commit_empty(self, name: str, definition: dict[str, str], schema: T.StructType = INDEX_SCHEMA,
                      meta: dict | None = None) -> int:
         return self._commit_pointer(name, None, dict(definition), schema, meta)
@@ -232,10 +226,10 @@ class IndexStore:
         return True
 
     def clear(self, name: str) -> int:
-        """Drop all rows, keeping the definition and encoder."""
+        """Drop all rows and the record of what was applied to them, keeping the definition and encoder."""
         cur = self._require(name)
         schema = T.StructType.fromJson(json.loads(cur["schema"]))
-        return self.commit_empty(name, dict(cur["definition"]), schema, meta=cur.get("meta"))
+        return self.commit_empty(name, dict(cur["definition"]), schema)
 
     def check_encoder(self, name: str, encoder: str, dim: int) -> None:
         """Refuse vectors from another encoder or of another length than the index's."""

@@ -21,39 +21,44 @@ from vecsift.functions.encoders import Encoder, embed
 from vecsift.functions.text import search_content
 from vecsift.operators.selection import story_filter
 from vecsift.operators.upsert import latest_per_key, upsert
+from vecsift.operators.validate import check_documents
 from vecsift.sources import fs
 from vecsift.sources.index_store import INDEX_COLUMNS, IndexStore, conform
 
-EPOCH_KEY = "stream_epoch"
+# Last micro-batch applied, by the checkpoint folder of its stream.
+STREAMS_KEY = "streams"
 VERSION_COL = "fetched_at"
 
 
 def capture_documents(captures: DataFrame) -> DataFrame:
-    """Index rows of the passing captures, newest capture per id, with ``fetched_at``."""
-    passing = captures.where(story_filter()).select(
-        "id", "title", "url", "text", "score", "by", "time", "descendants", VERSION_COL
-    )
-    newest = latest_per_key(passing, "id", [VERSION_COL])
-    return newest.select(
+    """Index rows of the passing captures, with ``fetched_at``."""
+    return captures.where(story_filter()).select(
         F.col("id").cast("string").alias("id"), "title", "url", "score",
         F.col("by").alias("author"), "time", F.col("descendants").alias("comments"),
         search_content("title", "url", "text").alias("document"), VERSION_COL,
     )
 
 
-def upsert_batch(store: IndexStore, name: str, encoder: Encoder, batch: DataFrame, epoch: int) -> None:
-    """Apply one micro-batch of captures to index ``name`` (idempotent per epoch)."""
+def upsert_batch(store: IndexStore, name: str, encoder: Encoder, batch: DataFrame, epoch: int, stream: str) -> None:
+    """Apply one micro-batch of captures to index ``name``, once per ``stream`` and epoch.
+
+    Captures that the index refuses are written beside it with the reason.
+    """
     meta = store.meta(name)
-    if meta.get(EPOCH_KEY, -1) >= epoch:
+    applied = dict(meta.get(STREAMS_KEY) or {})
+    if applied.get(stream, -1) >= epoch:
         return
     docs = embed(capture_documents(batch), "document", encoder)
     # Staged once, so the encoder runs once per capture even though the rows
     # are counted and then merged.
     staged_path = f"{store.root}/{name}/staging-stream-{int(epoch):010d}-{uuid.uuid4().hex[:8]}"
-    conform(docs, (VERSION_COL,)).write.parquet(staged_path)
-    new = store.spark.read.parquet(staged_path)
-    meta = dict(meta)
-    meta[EPOCH_KEY] = int(epoch)
+    check_documents(conform(docs, (VERSION_COL,)), encoder.dim).write.parquet(staged_path)
+    staged = store.spark.read.parquet(staged_path)
+    staged.where(F.col("reason").isNotNull()).select("id", VERSION_COL, "reason").write.parquet(
+        f"{store.root}/{name}/rejects-stream-{int(epoch):010d}-{uuid.uuid4().hex[:8]}"
+    )
+    new = latest_per_key(staged.where(F.col("reason").isNull()).drop("reason"), "id", [VERSION_COL])
+    meta = dict(meta) | {STREAMS_KEY: applied | {stream: int(epoch)}}
     old = store.read(name)
     if VERSION_COL not in old.columns:
         # First batch into an index without capture times: write a full version
@@ -62,25 +67,23 @@ def upsert_batch(store: IndexStore, name: str, encoder: Encoder, batch: DataFram
         store.commit(name, upsert(conform(old, (VERSION_COL,)), new, "id", newer=VERSION_COL), meta=meta)
     else:
         # Only the micro-batch is written; readers merge it by id, newest capture first.
-        store.append(name, new, new.count(), key="id", newer=VERSION_COL, meta=meta)
+        store.append(name, new, key="id", newer=VERSION_COL, meta=meta)
     fs.delete_own(store.spark, staged_path)
 
 
 def start_indexing(spark: SparkSession, source: str, schema, store: IndexStore, name: str, encoder: Encoder,
-                   checkpoint: str, *, glob: str | None = None, files_per_trigger: int | None = None,
+                   checkpoint: str, *, files_per_trigger: int | None = None,
                    available_now: bool = True) -> StreamingQuery:
     """Start the stream from the Parquet files under ``source`` into index ``name``."""
     if not store.exists(name):
         store.create(name, encoder.name, encoder.dim)
     store.check_encoder(name, encoder.name, encoder.dim)
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     stream = reader.parquet(source)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, epoch: upsert_batch(store, name, encoder, df, epoch)
+        lambda df, epoch: upsert_batch(store, name, encoder, df, epoch, checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vecsift.plans.search import HIT_COLUMNS, refuse_empty, search_requests
+from vecsift.sources import fs
+
+HIT_SCHEMA = (
+    "query_id bigint, rank bigint, id string, title string, url string, score int, author string, time string, "
+    "comments int, similarity double"
+)
 
 
 def answer_batch(batch: DataFrame, epoch: int, index: DataFrame, request_vectors: DataFrame, out: str, *,
@@ -21,26 +27,21 @@ def answer_batch(batch: DataFrame, epoch: int, index: DataFrame, request_vectors
     """Answer one micro-batch of requests and write its hits to the batch's own folder."""
     if batch.isEmpty():
         return
-    # The micro-batch is small: its ids are broadcast so the vector table is
-    # streamed past them instead of being shuffled for every batch.
-    vectors = request_vectors.join(F.broadcast(batch.select("request_id")), "request_id", "left_semi")
+    vectors = request_vectors.join(batch.select("request_id"), "request_id", "left_semi")
     result = search_requests(index, batch, vectors, encoder=encoder, dim=dim, refuse_empty_index=False)
     result.hits.write.mode("overwrite").parquet(f"{out}/batch={int(epoch)}")
 
 
 def start_search(spark: SparkSession, source: str, schema, index: DataFrame, request_vectors: DataFrame,
-                 out: str, checkpoint: str, *, encoder: str, dim: int, glob: str | None = None,
-                 files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                 out: str, checkpoint: str, *, encoder: str, dim: int, files_per_trigger: int | None = 8,
+                 available_now: bool = True) -> StreamingQuery:
     """Answer the request files under ``source``; hits go to ``out``.
 
     The index must not be empty; it is checked once before the stream starts.
-    ``files_per_trigger`` bounds each micro-batch, whose request ids are
-    broadcast.
+    ``files_per_trigger`` bounds each micro-batch, also for a backlog.
     """
     refuse_empty(index)
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     stream = reader.parquet(source)
@@ -52,5 +53,7 @@ def start_search(spark: SparkSession, source: str, schema, index: DataFrame, req
 
 
 def read_hits(spark: SparkSession, out: str) -> DataFrame:
-    """All hits appended so far."""
+    """All hits appended so far; none before the first answered request."""
+    if not fs.list_names(spark, out):
+        return spark.createDataFrame([], HIT_SCHEMA)
     return spark.read.parquet(out).select(*HIT_COLUMNS)
