@@ -5,11 +5,12 @@ function from a list of texts to a float matrix. :func:`embed` runs it as an
 iterator pandas UDF, so each Python worker loads the model once and feeds it
 Arrow batches.
 
-Two encoders are provided:
+Three encoders are provided:
 
 * :func:`hashing_encoder`, a feature-hashing bag of words (Weinberger et al.,
   2009). It is deterministic, needs no model files and measures word overlap,
   which makes whole pipelines checkable against SQL.
+* :func:`piece_encoder`, which adds up the vectors of the word pieces of a text.
 * :func:`sentence_encoder`, an adapter for sentence-transformers models
   (Reimers and Gurevych, 2019), imported lazily on the workers.
 """
@@ -20,12 +21,13 @@ import hashlib
 import re
 import sys
 import types
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,6 +125,70 @@ def hashing_encoder(dim: int = HASHING_DIM, name: str | None = None) -> Encoder:
     return Encoder(label, dim, loader, ("hash", dim))
 
 
+# A piece table is a model, not data: a larger one is refused.
+MAX_PIECES = 100_000
+# Marks pieces that stand inside a word.
+INNER_MARK = "##"
+
+
+def split_word(word: str, pieces: dict[str, int], longest: int) -> list[int]:
+    """Numbers of the pieces of ``word``, always the longest that fits; none if a rest remains."""
+    found, at = [], 0
+    while at < len(word):
+        mark = INNER_MARK if at else ""
+        for end in range(min(len(word), at + longest), at, -1):
+            number = pieces.get(mark + word[at:end])
+            if number is not None and (at or not word[at:end].startswith(INNER_MARK)):
+                break
+        else:
+            return []
+        found.append(number)
+        at = end
+    return found
+
+
+def piece_encoder(name: str, pieces: DataFrame) -> Encoder:
+    """Sums of word-piece vectors, scaled to length 1.
+
+    ``pieces`` has the columns ``piece`` and ``vector``. Each lower-cased run of
+    letters and digits is split into pieces; those that start with ``##`` only
+    fit inside a word, the others only at its start. Words that can't be split
+    to their end are skipped. A text without pieces gets the zero vector.
+    """
+    rows = pieces.select("piece", "vector").limit(MAX_PIECES + 1).collect()
+    if not rows or len(rows) > MAX_PIECES:
+        raise ValueError(f"a piece table has 1 to {MAX_PIECES} rows")
+    table = {r["piece"]: i for i, r in enumerate(rows)}
+    vectors = np.array([r["vector"] for r in rows], dtype=np.float32)
+    dim = vectors.shape[1]
+    model = pieces.sparkSession.sparkContext.broadcast((table, vectors))
+
+    def loader() -> Callable[[list], np.ndarray]:
+        table, vectors = model.value[0], model.value[1].astype(np.float64)
+        longest = max(map(len, table))
+        memo: dict = {}
+
+        def encode(texts: list) -> np.ndarray:
+            out = np.zeros((len(texts), dim))
+            for i, text in enumerate(texts):
+                numbers: list[int] = []
+                for word in _WORD.findall((text or "").lower()):
+                    if word not in memo:
+                        if len(memo) >= 1_000_000:
+                            memo.clear()
+                        memo[word] = split_word(word, table, longest)
+                    numbers += memo[word]
+                if numbers:
+                    used, times = np.unique(numbers, return_counts=True)
+                    out[i] = times @ vectors[used]
+            length = np.linalg.norm(out, axis=1, keepdims=True)
+            return np.divide(out, length, out=np.zeros_like(out), where=length > 0).astype(np.float32)
+
+        return encode
+
+    return Encoder(name, dim, loader, ("pieces", uuid.uuid4().hex))
+
+
 def sentence_encoder(name: str, model: str, dim: int, batch_size: int = 64, device: str | None = None) -> Encoder:
     """A sentence-transformers model, loaded once per Python worker.
 
@@ -176,11 +242,6 @@ def embed(df: DataFrame, text_col: str, encoder: Encoder, out_col: str = "embedd
     return df.withColumn(out_col, udf(F.col(text_col)))
 
 
-def embed_column(text: Column, encoder: Encoder) -> Column:
-    """The encoder's vector of a text column, as a column expression."""
-    return _embed_udf(encoder).asNondeterministic()(text)
-
-
 def encoder_model_setting(name: str) -> str:
     """Session setting naming the sentence-transformers model behind encoder ``name``."""
     return f"spark.vecsift.encoder.{name}.model"

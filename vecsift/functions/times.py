@@ -94,6 +94,17 @@ def normalize_time(c: Column | str, data_type: str) -> Column:
     return col.cast("timestamp_ntz")
 
 
+def sent_time_problem(c: Column | str, data_type: str) -> Column:
+    """True when a time of any supported type is present but :func:`normalize_time` can't read it."""
+    col = F.col(c) if isinstance(c, str) else c
+    if data_type.lower() in ("string", "varchar"):
+        return time_is_invalid(col)
+    present = col.isNotNull()
+    if not data_type.lower().startswith(("timestamp", "date")):
+        present = present & (col != 0)
+    return present & normalize_time(col, data_type).isNull()
+
+
 def format_time(c: Column | str) -> Column:
     """ISO text ``yyyy-MM-ddTHH:mm:ss``, adding ``.ffffff`` only for non-zero microseconds.
 

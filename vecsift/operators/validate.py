@@ -83,22 +83,22 @@ def check_text_requests(requests: DataFrame, max_n: int = MAX_N, default_n: int
     )
 
 
-def write_problem(id_col: Column, document: Column, time_raw: Column | None, vector: Column, dim: int) -> Column:
+def write_problem(id_col: Column, document: Column, bad_time: Column | None, vector: Column, dim: int) -> Column:
     """First reason a document write is refused, or NULL."""
     out = F.when(id_col.isNull(), F.lit(NULL_ID)).when(document.isNull(), F.lit(NULL_DOCUMENT))
-    if time_raw is not None:
-        out = out.when(time_is_invalid(time_raw), F.lit(BAD_TIME))
+    if bad_time is not None:
+        out = out.when(bad_time, F.lit(BAD_TIME))
     problem = vector_problem(vector, dim)
     return out.when(problem.isNotNull(), problem)
 
 
 def check_writes(writes: DataFrame, dim: int) -> DataFrame:
     """Logged writes with the parsed ``time`` and a ``reason`` (NULL when valid)."""
-    reason = write_problem(F.col("id"), F.col("document"), F.col("time_raw"), F.col("embedding"), dim)
+    reason = write_problem(F.col("id"), F.col("document"), time_is_invalid("time_raw"), F.col("embedding"), dim)
     return writes.withColumn("time", parse_time("time_raw")).withColumn("reason", reason)
 
 
-def check_documents(rows: DataFrame, dim: int) -> DataFrame:
+def check_documents(rows: DataFrame, dim: int, bad_time: Column | None = None) -> DataFrame:
     """Index rows with a ``reason`` (NULL when the index accepts them)."""
-    reason = write_problem(F.col("id"), F.col("document"), None, F.col("embedding"), dim)
+    reason = write_problem(F.col("id"), F.col("document"), bad_time, F.col("embedding"), dim)
     return rows.withColumn("reason", reason)

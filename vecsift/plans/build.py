@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vecsift.functions.encoders import Encoder, embed
+from vecsift.functions.times import normalize_time, sent_time_problem
 from vecsift.operators.selection import (
     DEFAULT_LIMIT, DEFAULT_MIN_SCORE, DEFAULT_YEARS, select_comments, select_stories, story_documents,
 )
@@ -23,7 +24,7 @@ from vecsift.operators.upsert import latest_per_key
 from vecsift.operators.validate import check_documents, check_writes
 from vecsift.sources.definitions import DIMENSION_KEY, ENCODER_KEY, new_definition
 from vecsift.sources import fs
-from vecsift.sources.index_store import INDEX_COLUMNS, IndexStore, conform
+from vecsift.sources.index_store import INDEX_COLUMNS, INDEX_SCHEMA, IndexStore, conform
 
 
 @dataclass
@@ -105,35 +106,93 @@ def build_index(
     staged, ok, bad, staged_path = _stage(store, name, check_documents(embedded, encoder.dim), "build")
     accepted = conform(staged.where(F.col("reason").isNull()))
     rejects = _record_rejects(store, name, staged.where(F.col("reason").isNotNull()).select("id", "reason"), "build")
-    definition = store.definition(name)
     if clear:
-        definition = dict(definition) if definition else new_definition(encoder.name, encoder.dim)
-        definition[ENCODER_KEY] = encoder.name
-        definition[DIMENSION_KEY] = str(encoder.dim)
-        store.commit(name, accepted, definition, meta={})
+        _replace_rows(store, name, accepted, encoder)
     else:
         store.append(name, accepted)
     fs.delete_own(spark, staged_path)
     return BuildResult(store.read(name), rejects, ok, bad)
 
 
-def store_documents(store: IndexStore, name: str, docs: DataFrame, encoder: Encoder) -> BuildResult:
-    """Embed ``document`` of the given index rows and upsert them into index ``name``.
+def _replace_rows(store: IndexStore, name: str, rows: DataFrame, encoder: Encoder) -> None:
+    """Commit ``rows`` as the whole index together with the encoder that made their vectors."""
+    definition = store.definition(name) or new_definition(encoder.name, encoder.dim)
+    store.commit(name, rows, definition | {ENCODER_KEY: encoder.name, DIMENSION_KEY: str(encoder.dim)}, meta={})
 
-    The index must hold vectors of ``encoder``. Rows that it can't accept are
-    written beside it with the reason.
+
+# What a stored field holds when a feed has no such column.
+ABSENT_FIELDS = {"title": "", "url": "", "score": 0, "author": "", "time": None, "comments": 0}
+
+
+def add_stories(
+    store: IndexStore, name: str, feed: DataFrame, encoder: Encoder, *, text: str = "document", order: str | None = None
+) -> BuildResult:
+    """Embed column ``text`` of any feed of stories and upsert its rows into index ``name``.
+
+    The feed needs ``id`` and the text column; it may have any of the other
+    index fields. Absent ones get the values of ``ABSENT_FIELDS``; NULLs that
+    were sent stay, and numbers that can't be read become NULL. ``time`` may be
+    epoch seconds, text or a timestamp. Of several accepted rows with one id,
+    that with the largest ``order`` is stored, whole; without ``order``, that
+    with the largest text. The index must hold vectors of ``encoder``. Rows that
+    it can't accept are written beside it with the reason.
     """
     store.check_encoder(name, encoder.name, encoder.dim)
-    embedded = embed(docs, "document", encoder)
-    staged, ok, bad, staged_path = _stage(store, name, check_documents(embedded, encoder.dim), "documents")
-    rejects = _record_rejects(
-        store, name, staged.where(F.col("reason").isNotNull()).select("id", "reason"), "documents"
-    )
-    store.append(name, conform(staged.where(F.col("reason").isNull())))
+    sent_time = dict(feed.dtypes).get("time")
+    fields = [F.col("id").cast("string").alias("id"), F.col(text).cast("string").alias("document")]
+    for field, absent in ABSENT_FIELDS.items():
+        kind = INDEX_SCHEMA[field].dataType
+        if field not in feed.columns:
+            value = F.lit(absent).cast(kind)
+        elif field == "time":
+            value = normalize_time("time", sent_time)
+        else:
+            value = F.col(field).try_cast(kind)
+        fields.append(value.alias(field))
+    bad_time = sent_time_problem("time", sent_time) if sent_time else F.lit(False)
+    rank = F.col(order or text).alias("_order")
+    rows = embed(feed.select(*fields, bad_time.alias("_bad_time"), rank), "document", encoder)
+    checked = check_documents(rows, encoder.dim, F.col("_bad_time"))
+    staged, ok, bad, staged_path = _stage(store, name, checked, "stories")
+    rejects = _record_rejects(store, name, staged.where(F.col("reason").isNotNull()).select("id", "reason"), "stories")
+    accepted = staged.where(F.col("reason").isNull()).select("_order", *INDEX_COLUMNS)
+    store.append(name, conform(latest_per_key(accepted, "id", ["_order"])))
     fs.delete_own(store.spark, staged_path)
     return BuildResult(store.read(name), rejects, ok, bad)
 
 
+def reembed_index(store: IndexStore, name: str, encoder: Encoder) -> BuildResult:
+    """Embed every stored document anew and switch index ``name`` to ``encoder``.
+
+    Vectors and definition change in one commit; until then readers see the old
+    index. Documents that ``encoder`` gives no usable vector leave the index and
+    are written beside it with the reason.
+    """
+    rows = embed(store.read(name).select(*[c for c in INDEX_COLUMNS if c != "embedding"]), "document", encoder)
+    staged, ok, bad, staged_path = _stage(store, name, check_documents(rows, encoder.dim), "reembed")
+    rejects = _record_rejects(store, name, staged.where(F.col("reason").isNotNull()).select("id", "reason"), "reembed")
+    _replace_rows(store, name, conform(staged.where(F.col("reason").isNull())), encoder)
+    fs.delete_own(store.spark, staged_path)
+    return BuildResult(store.read(name), rejects, ok, bad)
+
+
+def refresh_counts(store: IndexStore, name: str, items: DataFrame) -> DataFrame:
+    """Bring ``score`` and ``comments`` of index ``name`` up to the archive's latest captures.
+
+    Everything else stays as stored, vectors included. The archive gives only
+    its counts, and only stories whose counts changed are written.
+    """
+    latest = items.groupBy(F.col("id").cast("string").alias("id")).agg(
+        F.max_by(F.struct("score", F.col("descendants").alias("comments")), "fetched_at").alias("now")
+    )
+    stored = store.read(name)
+    counts = F.struct("score", "comments")
+    changed = stored.select("id", counts.alias("was")).join(latest, "id").where("NOT was <=> now").select("id", "now")
+    rows = stored.join(changed, "id").withColumns({"score": F.col("now.score"), "comments": F.col("now.comments")})
+    store.append(name, rows.select(stored.columns))
+    return store.read(name)
+
+
 @dataclass
 class WriteResult:
     """The index after applying writes, the refused writes and how many batches were applied."""

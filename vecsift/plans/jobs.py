@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecsift.functions import text as text_fns
-from vecsift.functions.encoders import embed, hashing_encoder, resolve_encoder
+from vecsift.functions.encoders import embed, hashing_encoder, piece_encoder, resolve_encoder
 from vecsift.functions.vectors import INNER_PRODUCT, L2, cosine_similarity_score, is_valid_vector
 from vecsift.operators import groups, hybrid
 from vecsift.operators.compare import compare_indexes, refresh_delta, vector_audit
@@ -33,7 +33,7 @@ from vecsift.plans import copy as copying
 from vecsift.plans import related
 from vecsift.plans.ann import assign_new_rows, build_cells, place_new_rows, recall_by_probes, search_cells
 from vecsift.plans.search import answered_requests, refuse_empty, search_requests
-from vecsift.plans.textsearch import search_archive_by_text, search_index_by_text
+from vecsift.plans.textsearch import search_archive_by_text, search_comments, search_index_by_text
 from vecsift.session import fresh_work_dir
 from vecsift.sources.definitions import clone_definition, definitions_frame, dimension_of, encoder_of, read_definitions
 from vecsift.sources.index_store import INDEX_COLUMNS, IndexStore
@@ -409,10 +409,54 @@ def search_stored_index(spark: SparkSession, folder: str) -> DataFrame:
     store = IndexStore(spark, fresh_work_dir(spark, "stored"))
     encoder = hashing_encoder()
     store.create(STORIES, encoder.name, encoder.dim)
-    build.store_documents(store, STORIES, read_table(spark, folder, "vector_index").drop("embedding"), encoder)
+    build.add_stories(store, STORIES, read_table(spark, folder, "vector_index"), encoder)
     return search_index_by_text(store, STORIES, read_table(spark, folder, "search_requests"))
 
 
+def comment_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged requests answered with the best matching comments and the stories they belong to."""
+    return search_comments(
+        read_table(spark, folder, "archive_items"), read_table(spark, folder, "search_requests"), hashing_encoder()
+    )
+
+
+JOB_TYPE = 3
+
+
+def add_stories(spark: SparkSession, folder: str) -> DataFrame:
+    """One index filled from three feeds: plain documents, job offers of the archive, and logged writes."""
+    store = IndexStore(spark, fresh_work_dir(spark, "feeds"))
+    encoder = hashing_encoder()
+    store.create(STORIES, encoder.name, encoder.dim)
+    documents = read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
+    build.add_stories(store, STORIES, documents, encoder, text="text")
+    jobs = latest_versions(read_table(spark, folder, "archive_items")).where(F.col("type") == JOB_TYPE)
+    # As epoch seconds, in which 0 stands for an unknown time.
+    posted = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("time"))
+    build.add_stories(
+        store, STORIES, jobs.select("id", "title", "url", F.col("by").alias("author"), posted.alias("time")), encoder, text="title"
+    )
+    writes = read_table(spark, folder, "index_writes").withColumnRenamed("time_raw", "time")
+    return build.add_stories(store, STORIES, writes, encoder, order="seq").index
+
+
+# The encoder whose word pieces the tables hold.
+PIECE_ENCODER = "text-encoder-mini"
+
+
+def reembed_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The stories index after a switch to the word-piece encoder."""
+    store = attach_folder(spark, folder, "reembed")
+    encoder = piece_encoder(PIECE_ENCODER, read_table(spark, folder, "encoder_pieces"))
+    return build.reembed_index(store, STORIES, encoder).index
+
+
+def refresh_story_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The stories index with the scores and comment counts of the archive's latest captures."""
+    store = attach_folder(spark, folder, "counts")
+    return build.refresh_counts(store, STORIES, read_table(spark, folder, "archive_items"))
+
+
 def migrate_store(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of every index of one store, read back from another store that they were copied to."""
     store = attach_folder(spark, folder, "old-store")
