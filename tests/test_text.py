@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 
 from pyspark.sql import functions as F
 
-from vecsift.functions.text import display_url, permalink, search_content, similarity_pct, trim_query
+from vecsift.functions.text import display_url, permalink, join_words, search_content, similarity_pct, trim_query
 
 PREFIX = "https://forum.example/item?id="
 
@@ -18,6 +18,11 @@ def test_search_content_skips_null_and_empty(spark):
     assert got == ["T | URL: u | b", "T", "T | b", "URL: u", " ", ""]
 
 
+def test_join_words(spark):
+    rows = spark.createDataFrame([(["new", "rust", "tools"],), ([],)], "w array<string>")
+    assert [r[0] for r in rows.select(join_words("w")).collect()] == ["new rust tools", ""]
+
+
 def test_trim_query(spark):
     rows = [(" a b ",), ("\t\na\n",), (" ",), ("",), (None,)]
     got = [r[0] for r in spark.createDataFrame(rows, "q string").select(trim_query("q")).collect()]

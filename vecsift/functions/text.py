@@ -61,7 +61,7 @@ def trim_query(c: Column | str) -> Column:
 
 
 def join_words(words: Column | str) -> Column:
-    """Command-line style query: the words of an array joined by one space."""
+    """The words of an array as one query text, joined by one space."""
     return F.array_join(_col(words), " ")
 
 

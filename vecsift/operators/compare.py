@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vecsift.functions.vectors import vector_problem
 from vecsift.operators.validate import NULL_DOCUMENT, NULL_ID
+from vecsift.session import fresh_work_dir
 
 OK = "ok"
 ONLY_IN_SOURCE = "only_in_source"
@@ -74,10 +75,16 @@ def compare_indexes(source: DataFrame, replica: DataFrame, fields: Sequence[str]
 def refresh_delta(selected: DataFrame, index: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Selected rows that are new to the index or differ from the stored row.
 
-    Only the index's stored fields travel (no vectors); the index rows that
-    are not selected are dropped by the left join.
+    The selection is written once, since it's read twice. Its ids, which Spark
+    broadcasts while they are few, first reduce the index to the selected rows, so
+    that the rest of the index isn't shuffled. No vectors are read.
     """
-    idx = index.select(F.col("id").alias("_iid"), F.struct(*fields).alias("i"))
+    spark = selected.sparkSession
+    path = fresh_work_dir(spark, "selected")
+    selected.select("id", *fields).write.parquet(path)
+    selected = spark.read.parquet(path)
+    known = index.join(selected.select("id"), "id", "left_semi")
+    idx = known.select(F.col("id").alias("_iid"), F.struct(*fields).alias("i"))
     sel = selected.select(F.col("id").alias("_sid"), F.struct(*fields).alias("s"))
     joined = sel.join(idx, sel["_sid"] == idx["_iid"], "left")
     change = F.when(F.col("_iid").isNull(), F.lit(NEW)).when(_differs("s", "i", fields), F.lit(CHANGED))

@@ -31,7 +31,7 @@ from vecsift.operators.validate import check_requests, check_writes
 from vecsift.plans import build
 from vecsift.plans import copy as copying
 from vecsift.plans import related
-from vecsift.plans.ann import assign_new_rows, build_cells, place_new_rows, recall_by_probes, search_cells
+from vecsift.plans.ann import assign_new_rows, build_cells, load_cells, place_new_rows, recall_by_probes, search_cells
 from vecsift.plans.search import answered_requests, refuse_empty, search_requests
 from vecsift.plans.textsearch import search_archive_by_text, search_comments, search_index_by_text
 from vecsift.session import fresh_work_dir
@@ -52,7 +52,8 @@ def _definitions(spark: SparkSession, folder: str) -> dict[str, dict[str, str]]:
 
 
 def _stories_spec(spark: SparkSession, folder: str) -> tuple[str, int]:
-    d = _definitions(spark, folder).get(STORIES, {})
+    defs = read_table(spark, folder, "index_defs").where(F.col("index_name") == STORIES)
+    d = read_definitions(defs).get(STORIES, {})
     return encoder_of(d) or "text-encoder-small", dimension_of(d) or 384
 
 
@@ -367,7 +368,8 @@ def index_create(spark: SparkSession, folder: str) -> DataFrame:
 
 def _cells(spark: SparkSession, folder: str, label: str):
     store = attach_folder(spark, folder, label)
-    return store, build_cells(store, STORIES)
+    build_cells(store, STORIES)
+    return store, load_cells(store, STORIES)
 
 
 def ann_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -499,7 +501,7 @@ def live_search_stream(spark: SparkSession, folder: str) -> DataFrame:
 # -- hybrid ranking and model inference ------------------------------------
 
 def hybrid_search(spark: SparkSession, folder: str) -> DataFrame:
-    """Stories per request ranked by fused keyword (BM25) and vector rank."""
+    """Stories per request ranked by the mean of keyword relevance and vector similarity."""
     _, dim = _stories_spec(spark, folder)
     index = read_table(spark, folder, "vector_index")
     refuse_empty(index)

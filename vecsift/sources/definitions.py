@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 ENCODER_KEY = "mappings._meta.encoder"
 DIMENSION_KEY = "mappings.properties.embedding.dimension"
@@ -42,31 +41,10 @@ STORY_FIELD_TYPES = (
     ("document", "text"),
 )
 
-# Vector field method settings: graph search over cosine similarity.
-VECTOR_METHOD = {
-    "type": "knn_vector",
-    "method.name": "hnsw",
-    "method.engine": "lucene",
-    "method.space_type": "cosinesimil",
-    "method.parameters.m": "16",
-    "method.parameters.ef_construction": "128",
-}
-# Index-level search settings.
-INDEX_SETTINGS = {
-    "index.knn": "true",
-    "index.knn.algo_param.ef_search": "100",
-    "index.number_of_shards": "1",
-    "index.refresh_interval": "1s",
-}
-
 
 def new_definition(encoder: str, dim: int) -> dict[str, str]:
     """Definition of a fresh story index for ``encoder`` vectors of length ``dim``."""
-    d = dict(INDEX_SETTINGS)
-    for field, kind in STORY_FIELD_TYPES:
-        d[f"mappings.properties.{field}.type"] = kind
-    for key, value in VECTOR_METHOD.items():
-        d[f"mappings.properties.embedding.{key}"] = value
+    d = {f"mappings.properties.{field}.type": kind for field, kind in STORY_FIELD_TYPES}
     d[DIMENSION_KEY] = str(int(dim))
     d[ENCODER_KEY] = encoder
     return d
@@ -86,18 +64,6 @@ def clone_definition(definition: dict[str, str]) -> dict[str, str]:
     return {k: v for k, v in definition.items() if not is_instance_setting(k)}
 
 
-def instance_setting_filter(setting_col: str = "setting"):
-    """Column predicate: true for settings that belong to one index instance."""
-    c = F.col(setting_col)
-    cond = F.lit(False)
-    for key in INSTANCE_SETTINGS:
-        if key.endswith("."):
-            cond = cond | c.startswith(key)
-        else:
-            cond = cond | (c == key)
-    return cond
-
-
 def read_definitions(defs: DataFrame) -> dict[str, dict[str, str]]:
     """Collect an ``index_name, setting, value`` table into per-index maps."""
     rows = defs.select("index_name", "setting", "value").limit(MAX_DEFINITION_ROWS + 1).collect()
