@@ -162,7 +162,7 @@ def test_appended_deltas_respect_the_version_column(spark, scratch):
 
 def test_recreate_clones_the_definition_without_instance_settings(spark, store):
     source_def = new_definition("enc", DIM)
-    source_def.update({"index.uuid": "u-1", "index.creation_date": "1", "index.version.created": "9",
+    source_def.update({"index.knn": "true", "index.uuid": "u-1", "index.creation_date": "1", "index.version.created": "9",
                        "index.routing.allocation.include._tier_preference": "x", "index.blocks.read_only": "false",
                        "index.provided_name": "src", "index.number_of_replicas": "1", "index.max_result_window": "5"})
     store.create("src", "enc", DIM, definition=source_def)
