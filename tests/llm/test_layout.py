@@ -117,6 +117,7 @@ def test_archives_return_every_page(spark, scratch):
         assert r.payload == (None if revisit else data)
     merged = [tuple(r)[:3] for r in merge_captures(read_archives(spark, f"{scratch}/warc")).collect()]
     assert merged == sorted(merged) and len(merged) == len(html)
+    assert [tuple(r)[:3] for r in merge_captures(read_archives(spark, f"{scratch}/warc"), range_captures=1).collect()] == merged
     write_archives(pages.limit(0), f"{scratch}/none")
     assert merge_captures(read_archives(spark, f"{scratch}/none")).count() == 0
 

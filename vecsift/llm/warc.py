@@ -13,13 +13,17 @@ import base64
 import gzip
 import hashlib
 import io
+import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vecsift.llm.staging import stage
+
 RECORDS_PER_FILE = 20_000
+RANGE_CAPTURES = 50_000
 _HEX_TO_BASE32 = ("0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURE = (
@@ -215,14 +219,19 @@ class LoserTree:
             self._play(run)
 
 
-def merge_captures(captures: DataFrame) -> DataFrame:
+def merge_captures(captures: DataFrame, range_captures: int = RANGE_CAPTURES) -> DataFrame:
     """Order captures globally by URL key, time and record id, given locally sorted runs.
 
-    Spark deals the captures into key ranges, a very frequent URL over several.
-    Within a range, each stretch that arrives in order is one run. Rows that
-    aren't sorted beforehand only make the runs shorter. Nulls come first.
+    Spark deals the captures into key ranges of about ``range_captures`` rows at
+    most, a very frequent URL or repeated record over several. Within a range,
+    each stretch that arrives in order is one run. Rows that aren't sorted
+    beforehand only make the runs shorter. Nulls come first.
     """
     order = ["url_key", "captured_at", "record_id"]
+    captures = stage(captures, "captures")  # the archives are parsed once, not again to sample the ranges
+    ranges = max(
+        int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(captures.count() / range_captures)
+    )
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(list(batches) or [pa.RecordBatch.from_pylist([], schema)])
@@ -234,4 +243,4 @@ def merge_captures(captures: DataFrame) -> DataFrame:
         yield from rows.take(merged).combine_chunks().to_batches(max_chunksize=10_000)
 
     schema = pa.schema([(f.name, pa.int64() if f.dataType.typeName() == "long" else pa.string()) for f in captures.schema])
-    return captures.repartitionByRange(*order).mapInArrow(merge, captures.schema)
+    return captures.repartitionByRange(ranges, *order, "archive", "record_offset").mapInArrow(merge, captures.schema)
