@@ -36,6 +36,7 @@ PERCENT = 80
 BAND_ROWS = 5
 MISSED = 1e-7
 BLOCK_SHINGLES = 4_000_000
+PROBE_COST = 0.001  # of one step of a binary search, against one step of the heap; it divides short lists from long ones
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -99,7 +100,7 @@ class ShingleIndex:
             return none
         length = self.starts[lists + 1] - self.starts[lists]
         lists = lists[np.argsort(length, kind="stable")]
-        n_long = min(least - 1, int(least / (0.01 * math.log2(length.max() + 1) + 1)))
+        n_long = min(least - 1, int(least / (PROBE_COST * math.log2(length.max() + 1) + 1)))
         short, long = lists[: len(lists) - n_long], lists[len(lists) - n_long :]
         merged = heapq.merge(*((self.entries[self.starts[s] : self.starts[s + 1]] - s * n).tolist() for s in short))
         counts = [(k, c) for k, g in groupby(merged) if (c := sum(1 for _ in g)) >= least - n_long]
