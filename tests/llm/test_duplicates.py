@@ -12,6 +12,7 @@ from tests.llm import brute
 from vecsift.llm import jaccard_join
 from vecsift.llm.exact_dedup import mark_duplicates
 from vecsift.llm.line_dedup import remove_repeated_lines
+from vecsift.llm.passages import remove_repeated_passages
 
 
 @pytest.mark.parametrize("keep", ["smallest", "largest"])
@@ -75,9 +76,10 @@ def _plain_line_dedup(rows, window=3):
     first, spans = {}, defaultdict(set)
     for doc_id, text in sorted(rows, key=lambda r: r[0]):
         lines = [x.strip(" ") for x in (text or "").split("\n")]
-        for i in range(len(lines) - window + 1 if text is not None else 0):
+        starts = range(max(len(lines) - window, 0) + 1) if len(lines) >= window or any(lines) else ()
+        for i in starts:
             if first.setdefault(tuple(lines[i : i + window]), (doc_id, i)) != (doc_id, i):
-                spans[doc_id].update(range(i, i + window))
+                spans[doc_id].update(range(i, min(i + window, len(lines))))
     return sorted(
         (doc_id, text if text is None else "\n".join(x for i, x in enumerate(text.split("\n")) if i not in spans[doc_id]), len(spans[doc_id]))
         for doc_id, text in rows
@@ -95,6 +97,7 @@ def test_repeated_passages_go_and_first_ones_stay(spark, no_documents):
         (6, ""),
         (7, "a\na\na\na\na"),
         (8, "third line\nfourth line\nown"),
+        (9, "one line\nsecond line"),
     ]
     df = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, spans string")
     got = remove_repeated_lines(df)
@@ -106,3 +109,35 @@ def test_line_dedup_on_the_test_tables(sample):
     rows = [(r.doc_id, r.text) for r in sample.select("doc_id", "text").collect()]
     got = remove_repeated_lines(sample).select("doc_id", "text", F.col("n_removed"))
     assert sorted(tuple(r) for r in got.collect()) == _plain_line_dedup(rows)
+
+
+def _plain_passages(rows, width=50):
+    """Ids and words of each text without the windows that an earlier place holds; copies may not overlap."""
+    first, out = {}, []
+    for doc_id, text in sorted(rows):
+        words = text.split()
+        gone = set()
+        for i in range(len(words) - width + 1):
+            at = first.setdefault(tuple(words[i : i + width]), (doc_id, i))
+            if at[0] != doc_id or i - at[1] >= width:
+                gone.update(range(i, i + width))
+        out.append((doc_id, [w for i, w in enumerate(words) if i not in gone], len(gone)))
+    return out
+
+
+def test_repeated_passages_go_wherever_they_start_in_a_line(spark, no_documents):
+    """Invented words: copies inside longer lines, with edits, in one text twice, and texts of one word."""
+    rng = random.Random(11)
+
+    def own(n):
+        return [f"é{rng.randrange(10**9)}" for _ in range(n)]
+
+    passage, long = own(50), own(400)
+    edited = [w if i % 70 else "edit" for i, w in enumerate(long)]
+    texts = [own(5) + passage + own(7), own(30) + passage, passage[1:] + own(9), long, edited, own(3) + long[200:290] + own(3) + long[20:75]]
+    twice = own(60)
+    texts += [twice + own(2) + twice, ["x"] * 300, ["x"] * 70, own(20), [], passage * 3]
+    rows = [(i, "".join(w + rng.choice([" ", "  ", "\n"]) for w in t)) for i, t in enumerate(texts)]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted((r.doc_id, r.text.split(), r.words_removed) for r in got.collect()) == _plain_passages(rows)
+    assert remove_repeated_passages(no_documents).count() == 0

@@ -14,8 +14,10 @@ from vecsift.llm.jaccard_join import near_duplicates
 from vecsift.llm.language import fit_languages, identify_languages
 from vecsift.llm.line_dedup import remove_repeated_lines
 from vecsift.llm.mixing import mix_sources
+from vecsift.llm.passages import remove_repeated_passages
 from vecsift.llm.quality import fit_quality, score_quality
 from vecsift.llm.sharding import shard_documents
+from vecsift.llm.staging import stage
 from vecsift.llm.url_filter import judge_urls
 from vecsift.llm.warc import merge_captures, read_archives, write_archives
 from vecsift.session import fresh_work_dir
@@ -38,8 +40,9 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the passages of three and more lines that an earlier document holds."""
-    return remove_repeated_lines(read_table(spark, tables_dir, "documents"))
+    """Every document without the passages of three lines or fifty words that an earlier document holds."""
+    lines = remove_repeated_lines(read_table(spark, tables_dir, "documents"))
+    return remove_repeated_passages(stage(lines, "without-lines"))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

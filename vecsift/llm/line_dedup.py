@@ -2,7 +2,8 @@
 
 Every three consecutive lines make a window. A window that occurs more than
 once in the corpus stays at its first place, by document id and line, and the
-lines of all later places go; overlapping windows merge into one span.
+lines of all later places go; overlapping windows merge into one span. A text
+of fewer lines is one window, so that its copies go too.
 """
 
 from __future__ import annotations
@@ -21,19 +22,20 @@ def repeated_spans(
     """Line spans to remove, merged: id, text_hash and spans, an array of (first, last) line numbers from 0.
 
     Lines are compared without the white space around them. A text of fewer
-    than ``window`` lines has no window. Rows that agree in id and text count as
+    than ``window`` lines is one window, unless it is blank. Rows that agree in id and text count as
     one document; null ids come last.
     """
     lines = F.transform(F.split(text_col, "\n"), F.trim)
     hashed = documents.select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.transform(lines, lambda x: F.xxhash64(x)).alias("lines")
-    ).where(F.size("lines") >= window)
-    at = F.sequence(F.lit(0), F.size("lines") - window)
+    ).where((F.size("lines") >= window) | (F.trim(text_col) != ""))
+    at = F.sequence(F.lit(0), F.greatest(F.size("lines") - window, F.lit(0)))
 
     # Two hashes in opposite order make a key of 128 bits.
     def key(i):
-        parts = [F.col("lines")[i + k] for k in range(window)]
-        return F.struct(i.alias("line"), F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *reversed(parts)).alias("b"))
+        parts = [F.get("lines", i + k) for k in range(window)]
+        end = F.least(i + window, F.size("lines")) - 1
+        return F.struct(i.alias("line"), end.alias("end"), F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *reversed(parts)).alias("b"))
 
     windows = stage(
         hashed.select("id", "text_hash", F.explode(F.transform(at, key)).alias("w")).select("id", "text_hash", "w.*"),
@@ -49,7 +51,7 @@ def repeated_spans(
     later = (
         windows.join(firsts, (F.col("a") == F.col("_a")) & (F.col("b") == F.col("_b")))
         .where(~place.eqNullSafe(F.col("kept")))
-        .select("id", "text_hash", "line")
+        .select("id", "text_hash", "line", "end")
         .distinct()
     )
     inside = Window.partitionBy("id", "text_hash").orderBy("line")
@@ -58,7 +60,7 @@ def repeated_spans(
         later.withColumn("opens", opens)
         .withColumn("span", F.sum(F.col("opens").cast("int")).over(inside))
         .groupBy("id", "text_hash", "span")
-        .agg(F.min("line").alias("first"), (F.max("line") + window - 1).alias("last"))
+        .agg(F.min("line").alias("first"), F.max("end").alias("last"))
         .groupBy("id", "text_hash")
         .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
     )
