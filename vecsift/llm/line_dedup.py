@@ -26,9 +26,10 @@ def repeated_spans(
     one document; null ids come last.
     """
     lines = F.transform(F.split(text_col, "\n"), F.trim)
-    hashed = documents.select(
+    whole = (F.size(lines) >= window) | F.exists(lines, lambda x: x != "")
+    hashed = documents.where(whole).select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.transform(lines, lambda x: F.xxhash64(x)).alias("lines")
-    ).where((F.size("lines") >= window) | (F.trim(text_col) != ""))
+    )
     at = F.sequence(F.lit(0), F.greatest(F.size("lines") - window, F.lit(0)))
 
     # Two hashes in opposite order make a key of 128 bits.

@@ -16,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vecsift.llm.staging import stage
 from vecsift.llm.words import NON_SPACE, Words, column_slices, mix, read_words, window_hashes
 
 PASSAGE_WORDS = 50
 GRAM_WORDS = 10
-_SLOT_BITS = 26
+_SLOT_BITS = 28
 _BITMAP_BITS = 32_768
 _BASES = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
@@ -158,14 +157,13 @@ def remove_repeated_passages(
     rows = documents.select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text")
     )
-    windows = stage(_windows(rows, _repeated_slots(rows, width), width), "passages")
+    windows = _windows(rows, _repeated_slots(rows, width), width)
     place = F.struct(F.col("id").isNull().alias("last"), F.col("id"), F.col("text_hash"))
     kept = (
         windows.where("a is not null")
         .groupBy(F.col("a").alias("_a"), F.col("b").alias("_b"))
-        .agg(F.min(place).alias("kept"), F.max(place).alias("other"))
-        .where("kept <> other")
-        .drop("other")
+        .agg(F.min(place).alias("kept"), F.count("*").alias("_texts"))
+        .where("_texts > 1")
     )
     later = windows.join(kept, (F.col("a") == F.col("_a")) & (F.col("b") == F.col("_b"))).where(
         ~place.eqNullSafe(F.col("kept"))
