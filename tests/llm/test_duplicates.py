@@ -75,7 +75,7 @@ def test_search_finds_exactly_the_similar_sets():
 def _plain_line_dedup(rows, window=3):
     first, spans = {}, defaultdict(set)
     for doc_id, text in sorted(rows, key=lambda r: r[0]):
-        lines = [x.strip(" ") for x in (text or "").split("\n")]
+        lines = [x.strip(" \t\r\v\f") for x in (text or "").split("\n")]
         starts = range(max(len(lines) - window, 0) + 1) if len(lines) >= window or any(lines) else ()
         for i in starts:
             if first.setdefault(tuple(lines[i : i + window]), (doc_id, i)) != (doc_id, i):
@@ -98,6 +98,7 @@ def test_repeated_passages_go_and_first_ones_stay(spark, no_documents):
         (7, "a\na\na\na\na"),
         (8, "third line\nfourth line\nown"),
         (9, "one line\nsecond line"),
+        (10, "own start\r\n" + passage.replace("\n", "\t\r\n") + "\r\n"),
     ]
     df = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, spans string")
     got = remove_repeated_lines(df)

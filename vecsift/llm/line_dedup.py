@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vecsift.llm.staging import stage
 
 WINDOW_LINES = 3
+WHITE_SPACE = " \t\r\v\f"
 
 
 def repeated_spans(
@@ -25,7 +26,7 @@ def repeated_spans(
     than ``window`` lines is one window, unless it is blank. Rows that agree in id and text count as
     one document; null ids come last.
     """
-    lines = F.transform(F.split(text_col, "\n"), F.trim)
+    lines = F.transform(F.split(text_col, "\n"), lambda x: F.trim(x, F.lit(WHITE_SPACE)))
     whole = (F.size(lines) >= window) | F.exists(lines, lambda x: x != "")
     hashed = documents.where(whole).select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.transform(lines, lambda x: F.xxhash64(x)).alias("lines")
