@@ -5,6 +5,9 @@ Each takes a session and the folder and returns one row per document or page.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +21,16 @@ from vecsift.llm.passages import remove_repeated_passages
 from vecsift.llm.quality import fit_quality, score_quality
 from vecsift.llm.sharding import shard_documents
 from vecsift.llm.staging import stage
+from vecsift.llm.token_alignment import align_tokens, score_links
 from vecsift.llm.url_filter import judge_urls
 from vecsift.llm.warc import merge_captures, read_archives, write_archives
+from vecsift.llm.whitening import finite, whiten
 from vecsift.session import fresh_work_dir
 from vecsift.sources.tables import read_table
 
 GOOD_SCORE = 0.7
 SHARDS = 16
+COMPONENTS = 8
 URL_RULES = (
     ("allow", "org/"),
     ("block", "example.org/es/"),
@@ -124,3 +130,49 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages a crawl keeps, by host rules and by the terms in their URLs."""
     return judge_urls(read_table(spark, tables_dir, "pages"), rules=URL_RULES)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding, rounded down to 1/1024, on the first eight axes of their covariance.
+
+    ``deviation`` is n squared times the squared distance from the mean, exact; null beyond the range of a long.
+    """
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    whole = F.when(finite(F.col("embedding")), F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100_000))
+    whitened, fit = whiten(vectors.select("vec_id", whole.alias("vector")), COMPONENTS)
+    apart = F.zip_with("vector", F.array(*[F.lit(s) for s in fit.sums]).cast("array<long>"), lambda x, s: (x * fit.n - s).cast("decimal(19,0)"))
+    zero = F.lit(0).cast("decimal(38,0)")
+    return (
+        whitened.withColumn("deviation", F.aggregate(apart, zero, lambda total, d: (total + d * d).cast("decimal(38,0)")))
+        .select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "axis"))
+        .select(
+            "vec_id",
+            (F.col("at") + 1).alias("component"),
+            F.lit(fit.n).cast("long").alias("n"),
+            F.col("deviation").try_cast("long").alias("deviation"),
+            "axis.whitened",
+            "axis.explained",
+            "identity_error",
+        )
+    )
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece vocabulary correspond in every document.
+
+    ``tokenizers`` is the folder of both vocabularies, TOKENIZER_DIR by default; only the driver reads it.
+    """
+    folder = Path(tokenizers or os.environ["TOKENIZER_DIR"])
+    byte_level, pieces = (folder / "byte_bpe_50k.json").read_text(), (folder / "piece_bpe_32k.model").read_bytes()
+    aligned = align_tokens(read_table(spark, tables_dir, "documents"), byte_level, pieces)
+    digest = F.when(F.col("n_left") > 0, F.sha2("groups", 256)).otherwise("")
+    return score_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id",
+        F.col("n_left").alias("n_a"),
+        F.col("n_right").alias("n_b"),
+        "n_groups",
+        "n_links",
+        "n_best",
+        "count_sum",
+        "groups_sha256",
+    )
