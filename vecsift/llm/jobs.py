@@ -18,6 +18,7 @@ from vecsift.llm.language import fit_languages, identify_languages
 from vecsift.llm.line_dedup import remove_repeated_lines
 from vecsift.llm.mixing import mix_sources
 from vecsift.llm.passages import remove_repeated_passages
+from vecsift.llm.personal_data import KINDS, find_personal_data, fit_personal_data, labelled_by_rule
 from vecsift.llm.quality import fit_quality, score_quality
 from vecsift.llm.sharding import shard_documents
 from vecsift.llm.staging import stage
@@ -31,6 +32,7 @@ from vecsift.sources.tables import read_table
 GOOD_SCORE = 0.7
 SHARDS = 16
 COMPONENTS = 8
+MAX_LABELLED_TEXTS = 20_000
 URL_RULES = (
     ("allow", "org/"),
     ("block", "example.org/es/"),
@@ -176,3 +178,24 @@ def token_alignment(spark: SparkSession, tables_dir: str, tokenizers: str | None
         "count_sum",
         "groups_sha256",
     )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-mail and IP addresses, cards and phone numbers of every document, by rule and by a trained tagger.
+
+    The tagger learns from what the rules find in about ``MAX_LABELLED_TEXTS`` documents, chosen by a hash of their id.
+    """
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    share = MAX_LABELLED_TEXTS / max(1, documents.count())
+    some = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    model = fit_personal_data(some.select("text", labelled_by_rule(F.col("text")).alias("spans")))
+
+    def as_text(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter("by_rule", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(documents, model).select(
+        "doc_id", *map(number_of, KINDS), F.sha2(as_text("by_rule"), 256).alias("base_sha256"), as_text("spans").alias("spans")
+    )

@@ -11,14 +11,13 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from vecsift.llm.staging import stage
 from vecsift.llm.words import column_slices
@@ -35,20 +34,32 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+# How byte-level vocabularies cut a text before they merge bytes.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class ByteLevelTokenizer:
-    """A byte-level BPE tokenizer; strings of special tokens in a text are ordinary text."""
+    """A byte-level BPE tokenizer; strings of special tokens in a text are ordinary text.
+
+    Ids must follow the order of merges. Then the pair to merge first is the one
+    with the smallest id, which tiktoken finds several times faster than a list of merges.
+    """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        alphabet, added = _byte_alphabet(), {t["content"] for t in json.loads(definition)["added_tokens"]}
-        vocabulary = self.tokenizer.get_vocab()
-        self.pieces = [b""] * (max(vocabulary.values()) + 1)
-        for piece, i in vocabulary.items():
-            self.pieces[i] = piece.encode() if piece in added else bytes(alphabet[c] for c in piece)
+        given, alphabet = json.loads(definition), _byte_alphabet()
+        special = {t["id"] for t in given["added_tokens"]}
+        vocabulary, merges = given["model"]["vocab"], given["model"]["merges"]
+        order = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
+        if order != sorted(order):
+            raise ValueError("ids of the byte-level vocabulary must follow the order of its merges")
+        ranks = {bytes(alphabet[c] for c in piece): i for piece, i in vocabulary.items() if i not in special}
+        self.pieces = [b""] * (max(ranks.values()) + 1)
+        for piece, i in ranks.items():
+            self.pieces[i] = piece
+        self.encoding = tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [self.encoding.encode_ordinary(t) for t in texts]
 
 
 class PieceTokenizer:
@@ -66,47 +77,55 @@ class PieceTokenizer:
         return self.model.encode(texts, num_threads=1)
 
 
-def common_cuts(left: list[bytes], right: list[bytes]) -> tuple[list[int], list[int]]:
+def common_cuts(left_ends: list[int], right_ends: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Numbers of tokens before each byte offset at which tokens of both lists end, in order."""
-    left_at = {end: i for i, end in enumerate(accumulate(map(len, left)), 1)}
-    right_at = {end: i for i, end in enumerate(accumulate(map(len, right)), 1)}
-    ends = sorted(left_at.keys() & right_at.keys())
-    return [left_at[e] for e in ends], [right_at[e] for e in ends]
-
-
-def describe_groups(left: list[int], right: list[int], left_cuts: list[int], right_cuts: list[int]) -> str:
-    """The groups as text, such as ``5,17|9;4|8,8``."""
-    left_names, right_names = list(map(str, left)), list(map(str, right))
-    out, i, k = [], 0, 0
-    for j, m in zip(left_cuts, right_cuts):
-        out.append(",".join(left_names[i:j]) + "|" + ",".join(right_names[k:m]))
-        i, k = j, m
-    return ";".join(out)
-
-
-def count_links(
-    left: list[int], right: list[int], left_cuts: list[int], right_cuts: list[int]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Different linked ids (left, right) and how many token pairs link them.
-
-    Repeated ids of a group are counted before they are paired, so a long group costs no more than its different ids.
-    """
-
-    def distinct(ids: list[int], cuts: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        group = np.repeat(np.arange(len(cuts)), np.diff(cuts, prepend=0))
-        keys, n = np.unique(group << 32 | np.array(ids), return_counts=True)
-        return keys >> 32, keys & _LOW, n
-
-    left_group, left_id, n_left = distinct(left, left_cuts)
-    right_group, right_id, n_right = distinct(right, right_cuts)
-    partners = np.bincount(right_group, minlength=len(right_cuts))
-    times = partners[left_group]
-    # Every left id meets all right ids of its group, which lie side by side.
-    first = (np.cumsum(partners) - partners)[left_group] - (np.cumsum(times) - times)
-    met = np.arange(times.sum()) + np.repeat(first, times)
-    pairs, which = np.unique(np.repeat(left_id, times) << 32 | right_id[met], return_inverse=True)
-    n = np.bincount(which, weights=np.repeat(n_left, times) * n_right[met]).astype(np.int64)
-    return pairs >> 32, pairs & _LOW, n
+    left_at = dict(zip(left_ends, range(1, len(left_ends) + 1)))
+    right_at = dict(zip(right_ends, range(1, len(right_ends) + 1)))
+    # Dictionaries keep the order of their ends, so the common ones come sorted.
+    ends = list(filter(left_at.__contains__, right_at))
+    return tuple(np.fromiter(map(at.__getitem__, ends), np.int64, len(ends)) for at in (left_at, right_at))
+
+
+class Groups:
+    """Groups of one text: both lists of ids and how many of them each group takes."""
+
+    def __init__(self, left: np.ndarray, right: np.ndarray, left_cuts: np.ndarray, right_cuts: np.ndarray):
+        self.left, self.right = left, right
+        self.left_sizes, self.right_sizes = np.diff(left_cuts, prepend=0), np.diff(right_cuts, prepend=0)
+
+    def describe(self, names: list[str]) -> str:
+        """The groups as text, such as ``5,17|9;4|8,8``; ``names`` has each id followed by a comma, a bar and a semicolon."""
+        left_ends, right_ends = np.cumsum(self.left_sizes), np.cumsum(self.right_sizes)
+        left_code, right_code = 3 * self.left, 3 * self.right
+        left_code[left_ends - 1] += 1
+        right_code[right_ends - 1] += 2
+        codes = np.empty(len(self.left) + len(self.right), dtype=np.int64)
+        codes[np.arange(len(self.left)) + np.repeat(right_ends - self.right_sizes, self.left_sizes)] = left_code
+        codes[np.arange(len(self.right)) + np.repeat(left_ends, self.right_sizes)] = right_code
+        return "".join(map(names.__getitem__, codes.tolist()))[:-1]
+
+    def links(self) -> tuple[np.ndarray, np.ndarray]:
+        """Different linked ids, as left << 32 | right, and how many token pairs link them."""
+        left, right, left_sizes, right_sizes = self.left, self.right, self.left_sizes, self.right_sizes
+        long = (left_sizes * right_sizes).sum() > 4 * (len(left) + len(right))
+        if long:  # Repeated ids of a group are counted before they are paired.
+            left, left_sizes, n_left = _distinct(left, left_sizes)
+            right, right_sizes, n_right = _distinct(right, right_sizes)
+        # Every left id meets all right ids of its group, which lie side by side.
+        times = np.repeat(right_sizes, left_sizes)
+        first = np.repeat(np.cumsum(right_sizes) - right_sizes, left_sizes) - (np.cumsum(times) - times)
+        met = np.arange(times.sum()) + np.repeat(first, times)
+        pairs = np.repeat(left, times) << 32 | right[met]
+        if not long:
+            return np.unique(pairs, return_counts=True)
+        pairs, which = np.unique(pairs, return_inverse=True)
+        return pairs, np.bincount(which, weights=np.repeat(n_left, times) * n_right[met]).astype(np.int64)
+
+
+def _distinct(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different ids of each group, how many each group has, and how often each occurs in its group."""
+    keys, n = np.unique(np.repeat(np.arange(len(sizes)), sizes) << 32 | ids, return_counts=True)
+    return keys & _LOW, np.bincount(keys >> 32, minlength=len(sizes)), n
 
 
 _ALIGNED = "id {id}, n_left long, n_right long, n_groups long, n_links long, groups string, links array<struct<a:int,b:int,n:long>>"
@@ -128,26 +147,30 @@ def align_tokens(
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left, right = ByteLevelTokenizer(models.value[0]), PieceTokenizer(models.value[1])
+        left_lengths, right_lengths = (np.array(list(map(len, t.pieces))) for t in (left, right))
+        names = [f"{i}{mark}" for i in range(max(len(left.pieces), len(right.pieces))) for mark in ",|;"]
         for batch in batches:
             for row, column in column_slices(batch.column("text"), _SLICE_BYTES):
                 texts = [t or "" for t in column.to_pylist()]
-                rows, a, b, n = [], [], [], []
+                rows, pairs, counts = [], [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
                 for text, left_ids, right_ids in zip(texts, left.encode([" " + t for t in texts]), right.encode(texts)):
-                    left_bytes = [left.pieces[i] for i in left_ids]
-                    right_bytes = [right.pieces[i] for i in right_ids]
                     whole = (" " + text).encode()
-                    if not text or b"".join(left_bytes) != whole or b"".join(right_bytes) != whole:
+                    exact = all(b"".join(map(t.pieces.__getitem__, ids)) == whole for t, ids in ((left, left_ids), (right, right_ids)))
+                    if not text or not exact:
                         rows.append((0, 0, 0, 0, "", 0))
                         continue
-                    ids = left_ids, right_ids, *common_cuts(left_bytes, right_bytes)
-                    link_a, link_b, link_n = count_links(*ids)
-                    a.append(link_a)
-                    b.append(link_b)
-                    n.append(link_n)
-                    rows.append((len(left_ids), len(right_ids), len(ids[2]), int(link_n.sum()), describe_groups(*ids), len(link_a)))
+                    a, b = np.array(left_ids), np.array(right_ids)
+                    cuts = common_cuts(np.cumsum(left_lengths[a]).tolist(), np.cumsum(right_lengths[b]).tolist())
+                    groups = Groups(a, b, *cuts)
+                    found, n = groups.links()
+                    pairs.append(found)
+                    counts.append(n)
+                    rows.append((len(left_ids), len(right_ids), len(groups.left_sizes), int(n.sum()), groups.describe(names), len(n)))
                 *columns, sizes = zip(*rows)
-                flat = [np.concatenate([np.zeros(0, np.int64), *x]) for x in (a, b, n)]
-                links = pa.StructArray.from_arrays([pa.array(flat[0], pa.int32()), pa.array(flat[1], pa.int32()), pa.array(flat[2])], ["a", "b", "n"])
+                ids = np.concatenate(pairs)
+                links = pa.StructArray.from_arrays(
+                    [pa.array((ids >> 32).astype(np.int32)), pa.array((ids & _LOW).astype(np.int32)), pa.array(np.concatenate(counts))], ["a", "b", "n"]
+                )
                 offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(row, len(texts)), *map(pa.array, columns), pa.ListArray.from_arrays(offsets, links)],
