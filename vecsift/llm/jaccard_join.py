@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vecsift.llm.components import components
+from vecsift.llm.repeats import repeat_rows, row_keys
 from vecsift.llm.staging import stage
 from vecsift.llm.words import NON_SPACE, column_slices, mix, read_words, window_hashes
 
@@ -302,18 +303,10 @@ def _in_blocks(sets: DataFrame) -> DataFrame:
     return sets.repartition(*keys).sortWithinPartitions(*keys)
 
 
-def near_duplicates(
-    documents: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    width: int = SHINGLE_WORDS,
-    percent: int = PERCENT,
-) -> DataFrame:
-    """One row per document: id, n_shingles and component_id, the smallest id reachable by links.
+def _groups(documents: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
+    """One row per document: id, text_hash, n_shingles, component_id and ``root``, which no two groups share.
 
-    Two documents link when 100 * shared shingles >= ``percent`` * shingles of
-    either. Null texts and texts without words have no shingles and link with
-    nothing. Repeated ids are documents of their own; an empty table gives no rows.
+    Documents without shingles have neither of the last two.
     """
     rows = documents.select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text")
@@ -332,7 +325,49 @@ def near_duplicates(
         "root", F.coalesce("root", "member")
     )
     least = named.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    found = named.join(least, "root").select(F.col("digest").alias("_digest"), "component_id")
+    found = named.join(least, "root").select(F.col("digest").alias("_digest"), "component_id", "root")
     return sketches.join(found, (F.col("digest") == F.col("_digest")) & (F.col("n_shingles") > 0), "left").select(
+        "id", "text_hash", "n_shingles", "component_id", "root"
+    )
+
+
+def near_duplicates(
+    documents: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    width: int = SHINGLE_WORDS,
+    percent: int = PERCENT,
+) -> DataFrame:
+    """One row per document: id, n_shingles and component_id, the smallest id reachable by links.
+
+    Two documents link when 100 * shared shingles >= ``percent`` * shingles of
+    either. Null texts and texts without words have no shingles and link with
+    nothing. Repeated ids are documents of their own; an empty table gives no rows.
+    """
+    return _groups(documents, id_col, text_col, width, percent).select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
     )
+
+
+def drop_near_duplicates(
+    documents: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    width: int = SHINGLE_WORDS,
+    percent: int = PERCENT,
+) -> DataFrame:
+    """One row of each group of linked documents, the one with the smallest id (null ids last), with all columns.
+
+    A row that occurs several times stays once. Texts without words belong to no group and all stay.
+    """
+    groups = stage(_groups(documents, id_col, text_col, width, percent).where("root is not null"), "groups")
+    place = F.struct(F.col("id").isNull().alias("last"), "id", "text_hash")
+    first = groups.groupBy("root").agg(F.min(place).alias("first"))
+    decisions = (
+        groups.groupBy("root", "id", "text_hash")
+        .agg(F.count("*").alias("n"))
+        .join(first, "root")
+        .select(*row_keys(F.col("text_hash"), F.col("id")), "n", place.eqNullSafe(F.col("first")).cast("long").alias("copies"))
+        .where("n > 1 or copies = 0")
+    )
+    return repeat_rows(documents, decisions, row_keys(F.xxhash64(text_col), F.col(id_col)))

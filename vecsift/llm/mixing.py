@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecsift.llm.ranks import number_rows
+from vecsift.llm.repeats import repeat_rows, row_keys
 from vecsift.llm.staging import stage
 
 WEIGHTS = (1, 2, 3)
@@ -104,19 +105,13 @@ def mix_sources(
     )
 
 
-def take_mix(documents: DataFrame, copies: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The mix itself: every document repeated as often as ``mix_sources`` says, with the documents' columns."""
-    counts = (
-        copies.where("copies > 0")
-        .groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"))
-        .agg(F.max("copies").alias("_copies"))
-    )
-    own = [documents[c] for c in documents.columns]
-    return (
-        documents.join(
-            counts,
-            documents[id_col].eqNullSafe(counts["_id"]) & (F.xxhash64(documents[text_col]) == counts["_hash"]),
-        )
-        .select(*own, F.explode(F.sequence(F.lit(1), counts["_copies"])))
-        .select(*own)
-    )
+def take_mix(
+    documents: DataFrame, copies: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
+) -> DataFrame:
+    """The mix itself: every document repeated as often as ``mix_sources`` says, with the documents' columns.
+
+    Rows that agree in id, source and text enter as often as all of them together should.
+    """
+    keys = row_keys(F.col("text_hash"), F.col("id"), F.col("source"))
+    decisions = copies.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("copies").alias("copies"))
+    return repeat_rows(documents, decisions, row_keys(F.xxhash64(text_col), F.col(id_col), F.col(source_col)))

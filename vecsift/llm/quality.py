@@ -94,7 +94,8 @@ def fit_quality(
     chosen = known.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < share * 1_000_000)
     # At most about max_labelled rows of two numbers, so every executor can hold them.
     rows = documents.join(F.broadcast(chosen), documents[id_col] == chosen["_id"])
-    examples = stage(_features(rows, text_col, metadata_cols, F.col("label")), "quality-examples")
+    known_texts = rows.select(chosen["label"].alias("_label"), *[documents[c] for c in {text_col, *metadata_cols}])
+    examples = stage(_features(known_texts, text_col, metadata_cols, F.col("_label").alias("label")), "quality-examples")
     counts = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
     good, total = counts.get(1.0, 0), sum(counts.values())
     if len(counts) < 2:
