@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vecsift.llm import jobs
 from vecsift.llm.decontaminate import find_benchmark
-from vecsift.llm.jaccard_join import near_duplicates
+from vecsift.llm.jaccard_join import drop_near_duplicates
 from vecsift.llm.mixing import mix_sources, take_mix
 from vecsift.llm.quality import fit_quality, score_quality
 from vecsift.llm.sharding import shard_documents
@@ -20,15 +20,16 @@ from vecsift.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents whose quality score is below the limit."""
+    """Drop the documents whose quality score is below the limit; without good and poor labels to learn from, all stay."""
     model = fit_quality(documents, read_table(spark, tables_dir, "labels").where(~jobs.held_out()))
+    if model.machine is None:
+        return documents
     return score_quality(documents, model).where(F.col("score") >= jobs.GOOD_SCORE).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near duplicates keep the document with the smallest id."""
-    others = near_duplicates(documents).where("component_id <> doc_id").select("doc_id")
-    return documents.join(others, "doc_id", "left_anti").select(documents.columns)
+    return drop_near_duplicates(documents)
 
 
 def drop_benchmark(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
