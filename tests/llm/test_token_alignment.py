@@ -28,7 +28,7 @@ def _plain(rows, vocabularies):
     groups_of, documents = [], Counter()
     for _, text in rows:
         whole = (" " + (text or "")).encode()
-        a, b = left.encode([whole.decode()])[0], right.encode([text or ""])[0]
+        a, b = left.encode(whole.decode()).tolist(), right.encode([text or ""])[0]
         groups = []
         if text and all(b"".join(t.pieces[i] for i in ids) == whole for t, ids in ((left, a), (right, b))):
             i = k = 0

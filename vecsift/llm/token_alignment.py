@@ -58,8 +58,9 @@ class ByteLevelTokenizer:
             self.pieces[i] = piece
         self.encoding = tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [self.encoding.encode_ordinary(t) for t in texts]
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of ``text``; their bytes always make up the whole text."""
+        return np.array(self.encoding.encode_ordinary(text), dtype=np.int64)
 
 
 class PieceTokenizer:
@@ -86,6 +87,23 @@ def common_cuts(left_ends: list[int], right_ends: list[int]) -> tuple[np.ndarray
     return tuple(np.fromiter(map(at.__getitem__, ends), np.int64, len(ends)) for at in (left_at, right_at))
 
 
+class IdNames:
+    """Writes many ids in decimal at once."""
+
+    def __init__(self, n_ids: int):
+        names = [str(i).encode() for i in range(n_ids)]
+        self.sizes = np.array(list(map(len, names)))
+        self.digits = np.array(names).view(np.uint8).reshape(n_ids, -1)
+        self.digits = np.pad(self.digits, ((0, 0), (0, 1)))
+        self.used = np.arange(self.digits.shape[1]) <= self.sizes[:, None]
+
+    def join(self, ids: np.ndarray, marks: np.ndarray) -> str:
+        """All ids, each with its mark behind it."""
+        out = self.digits[ids]
+        out[np.arange(len(ids)), self.sizes[ids]] = marks
+        return out[self.used[ids]].tobytes().decode("ascii")
+
+
 class Groups:
     """Groups of one text: both lists of ids and how many of them each group takes."""
 
@@ -93,16 +111,17 @@ class Groups:
         self.left, self.right = left, right
         self.left_sizes, self.right_sizes = np.diff(left_cuts, prepend=0), np.diff(right_cuts, prepend=0)
 
-    def describe(self, names: list[str]) -> str:
-        """The groups as text, such as ``5,17|9;4|8,8``; ``names`` has each id followed by a comma, a bar and a semicolon."""
+    def describe(self, names: IdNames) -> str:
+        """The groups as text, such as ``5,17|9;4|8,8``."""
         left_ends, right_ends = np.cumsum(self.left_sizes), np.cumsum(self.right_sizes)
-        left_code, right_code = 3 * self.left, 3 * self.right
-        left_code[left_ends - 1] += 1
-        right_code[right_ends - 1] += 2
-        codes = np.empty(len(self.left) + len(self.right), dtype=np.int64)
-        codes[np.arange(len(self.left)) + np.repeat(right_ends - self.right_sizes, self.left_sizes)] = left_code
-        codes[np.arange(len(self.right)) + np.repeat(left_ends, self.right_sizes)] = right_code
-        return "".join(map(names.__getitem__, codes.tolist()))[:-1]
+        left_place = np.arange(len(self.left)) + np.repeat(right_ends - self.right_sizes, self.left_sizes)
+        right_place = np.arange(len(self.right)) + np.repeat(left_ends, self.right_sizes)
+        ids = np.empty(len(self.left) + len(self.right), dtype=np.int64)
+        ids[left_place], ids[right_place] = self.left, self.right
+        marks = np.full(len(ids), ord(","), dtype=np.uint8)
+        marks[left_place[left_ends - 1]] = ord("|")
+        marks[right_place[right_ends - 1]] = ord(";")
+        return names.join(ids, marks)[:-1]
 
     def links(self) -> tuple[np.ndarray, np.ndarray]:
         """Different linked ids, as left << 32 | right, and how many token pairs link them."""
@@ -148,24 +167,24 @@ def align_tokens(
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left, right = ByteLevelTokenizer(models.value[0]), PieceTokenizer(models.value[1])
         left_lengths, right_lengths = (np.array(list(map(len, t.pieces))) for t in (left, right))
-        names = [f"{i}{mark}" for i in range(max(len(left.pieces), len(right.pieces))) for mark in ",|;"]
+        names = IdNames(max(len(left.pieces), len(right.pieces)))
+        left_lengths, right_lengths = (np.array(list(map(len, t.pieces))) for t in (left, right))
         for batch in batches:
             for row, column in column_slices(batch.column("text"), _SLICE_BYTES):
                 texts = [t or "" for t in column.to_pylist()]
                 rows, pairs, counts = [], [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
-                for text, left_ids, right_ids in zip(texts, left.encode([" " + t for t in texts]), right.encode(texts)):
-                    whole = (" " + text).encode()
-                    exact = all(b"".join(map(t.pieces.__getitem__, ids)) == whole for t, ids in ((left, left_ids), (right, right_ids)))
-                    if not text or not exact:
+                for text, right_ids in zip(texts, right.encode(texts)):
+                    spaced = " " + text
+                    if not text or b"".join(map(right.pieces.__getitem__, right_ids)) != spaced.encode():
                         rows.append((0, 0, 0, 0, "", 0))
                         continue
-                    a, b = np.array(left_ids), np.array(right_ids)
+                    a, b = left.encode(spaced), np.array(right_ids)
                     cuts = common_cuts(np.cumsum(left_lengths[a]).tolist(), np.cumsum(right_lengths[b]).tolist())
                     groups = Groups(a, b, *cuts)
                     found, n = groups.links()
                     pairs.append(found)
                     counts.append(n)
-                    rows.append((len(left_ids), len(right_ids), len(groups.left_sizes), int(n.sum()), groups.describe(names), len(n)))
+                    rows.append((len(a), len(b), len(groups.left_sizes), int(n.sum()), groups.describe(names), len(n)))
                 *columns, sizes = zip(*rows)
                 ids = np.concatenate(pairs)
                 links = pa.StructArray.from_arrays(
