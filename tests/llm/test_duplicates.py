@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute
 from vecsift.llm import jaccard_join
 from vecsift.llm.exact_dedup import mark_duplicates
-from vecsift.llm.line_dedup import remove_repeated_lines
+from vecsift.llm.line_dedup import remove_repeated_lines, repeated_spans
 from vecsift.llm.passages import remove_repeated_passages
 
 
@@ -142,3 +142,14 @@ def test_repeated_passages_go_wherever_they_start_in_a_line(spark, no_documents)
     got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
     assert sorted((r.doc_id, r.text.split(), r.words_removed) for r in got.collect()) == _plain_passages(rows)
     assert remove_repeated_passages(no_documents).count() == 0
+
+
+def test_lines_and_passages_go_together(spark):
+    """Invented words: a block of short lines and a long passage inside other lines, both held by document 1."""
+    lines, passage = "first line\nsecond line\nthird line", " ".join(f"w{i}" for i in range(55))
+    rows = [(1, f"{lines}\nown {passage} words"), (2, f"start\n{lines}\nmore {passage} end"), (3, None), (None, lines)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r for r in remove_repeated_passages(df, line_spans=repeated_spans(df)).collect()}
+    assert got[1].text == rows[0][1] and got[3].text is None and got[None].text == ""
+    assert got[2].text.split() == ["start", "more", "end"]
+    assert (got[2].n_lines, got[2].n_removed, got[2].words_removed, got[2].spans[0].first) == (5, 3, 55, 1)

@@ -15,13 +15,12 @@ from vecsift.llm.decontaminate import find_benchmark
 from vecsift.llm.exact_dedup import mark_duplicates
 from vecsift.llm.jaccard_join import near_duplicates
 from vecsift.llm.language import fit_languages, identify_languages
-from vecsift.llm.line_dedup import remove_repeated_lines
+from vecsift.llm.line_dedup import repeated_spans
 from vecsift.llm.mixing import mix_sources
 from vecsift.llm.passages import remove_repeated_passages
 from vecsift.llm.personal_data import KINDS, find_personal_data, fit_personal_data, labelled_by_rule
 from vecsift.llm.quality import fit_quality, score_quality
 from vecsift.llm.sharding import shard_documents
-from vecsift.llm.staging import stage
 from vecsift.llm.token_alignment import align_tokens, score_links
 from vecsift.llm.url_filter import judge_urls
 from vecsift.llm.warc import merge_captures, read_archives, write_archives
@@ -49,8 +48,8 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages of three lines or fifty words that an earlier document holds."""
-    lines = remove_repeated_lines(read_table(spark, tables_dir, "documents"))
-    return remove_repeated_passages(stage(lines, "without-lines"))
+    documents = read_table(spark, tables_dir, "documents")
+    return remove_repeated_passages(documents, line_spans=repeated_spans(documents))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

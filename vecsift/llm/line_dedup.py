@@ -8,12 +8,13 @@ of fewer lines is one window, so that its copies go too.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecsift.llm.staging import stage
 
 WINDOW_LINES = 3
+LINE_SPANS = "array<struct<first:int,last:int>>"
 WHITE_SPACE = " \t\r\v\f"
 
 
@@ -68,6 +69,23 @@ def repeated_spans(
     )
 
 
+def cut_lines(text: Column, spans: Column) -> Column:
+    """``text`` without the lines of all spans; as it is where ``spans`` is null."""
+    kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.exists(spans, lambda s: i.between(s["first"], s["last"])))
+    return F.when(spans.isNull(), text).otherwise(F.array_join(kept, "\n"))
+
+
+def count_lines(text: Column) -> Column:
+    """Number of lines; a null text has none."""
+    return F.coalesce(F.when(text.isNotNull(), F.size(F.split(text, "\n"))), F.lit(0)).cast("long")
+
+
+def count_removed(spans: Column) -> Column:
+    """Number of lines in all spans; null has none."""
+    removed = F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
+    return F.coalesce(removed, F.lit(0)).cast("long")
+
+
 def remove_repeated_lines(
     documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW_LINES
 ) -> DataFrame:
@@ -80,15 +98,10 @@ def remove_repeated_lines(
         F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "spans"
     )
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
-    lines = F.split("text", "\n")
-    kept = F.filter(
-        lines, lambda _, i: ~F.exists("spans", lambda s: i.between(s["first"], s["last"]))
-    )
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
     return rows.join(spans, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left").select(
         F.col("id").alias(id_col),
-        F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.coalesce(F.when(F.col("text").isNotNull(), F.size(lines)), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed"),
-        F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)).alias("spans"),
+        cut_lines(F.col("text"), F.col("spans")).alias("text"),
+        count_lines(F.col("text")).alias("n_lines"),
+        count_removed(F.col("spans")).alias("n_removed"),
+        F.coalesce("spans", F.array().cast(LINE_SPANS)).alias("spans"),
     )

@@ -1,10 +1,9 @@
 """Remove every passage of fifty and more words that an earlier place of the corpus holds.
 
-Words are compared without regard to white space and to the case of A-Z. A passage may start and end anywhere in a line. All windows of fifty words are
-compared, but most never leave their task: each window is represented by its
-smallest hash of ten words (winnowing; Schleimer et al., 2003), which neighbouring
-windows share and copies have in common. A bitmap of fixed size says which of
-these hashes may occur twice, and only their windows are shuffled.
+Words are compared without regard to white space and to the case of A-Z. A passage may start and end anywhere in a line.
+All windows of fifty words count, but few leave their task: each window is represented by its smallest hash of ten words
+(winnowing; Schleimer et al., 2003), which neighbouring windows share and copies have in common. These hashes, about one
+for 23 words, are counted first. Only windows whose hash occurs again are compared, and texts move once.
 """
 
 from __future__ import annotations
@@ -13,23 +12,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vecsift.llm.line_dedup import LINE_SPANS, count_lines, count_removed, cut_lines
 from vecsift.llm.words import NON_SPACE, Words, column_slices, mix, read_words, window_hashes
 
 PASSAGE_WORDS = 50
 GRAM_WORDS = 10
-_SLOT_BITS = 28
-_BITMAP_BITS = 32_768
 _BASES = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
 
-def _slots(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every window of ``width`` words inside one text: its first word, its text and its slot in the bitmap."""
+def _represent(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every window of ``width`` words inside one text: its first word, its text and the hash that represents it."""
     n = len(words.hashes) - width + 1
     if n <= 0:
-        return (np.zeros(0, dtype=np.int64),) * 3
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     gram = min(GRAM_WORDS, width)
     low, reach = window_hashes(words.hashes, gram), 1
     while reach < width - gram + 1:
@@ -38,33 +36,27 @@ def _slots(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
         reach += step
     text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))[:n]
     at = np.flatnonzero(np.arange(n) + width <= words.first[text + 1])
-    return at, text[at], (mix(low[at]) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+    return at, text[at], low[at]
 
 
-def _repeated_slots(documents: DataFrame, width: int) -> np.ndarray:
-    """Bitmap of the slots that occur more than once."""
+def _repeated_hashes(rows: DataFrame, width: int) -> DataFrame:
+    """For each text (keys a_text, b_text), those of its representing hashes that occur more than once in the corpus."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in column_slices(batch.column("text")):
-                _, text, slot = _slots(read_words(texts, NON_SPACE), width)
-                new = np.ones(len(slot), dtype=bool)
-                new[1:] = (slot[1:] != slot[:-1]) | (text[1:] != text[:-1])
+            for row, texts in column_slices(batch.column("text")):
+                _, text, low = _represent(read_words(texts, NON_SPACE), width)
+                new = np.ones(len(low), dtype=bool)
+                new[1:] = (low[1:] != low[:-1]) | (text[1:] != text[:-1])
                 # One smallest hash serves at most ``width`` windows in a row; a longer run holds it again.
                 run = np.flatnonzero(new)
-                inside = np.arange(len(slot)) - np.repeat(run, np.diff(np.append(run, len(slot))))
-                yield pa.RecordBatch.from_pydict({"slot": pa.array(slot[inside % width == 0])})
-
-    twice = documents.select("text").mapInArrow(read, "slot long").groupBy("slot").count().where("count > 1")
-    bitmaps = (
-        twice.groupBy(F.floor(F.col("slot") / _BITMAP_BITS).alias("part"))
-        .agg(F.bitmap_construct_agg(F.col("slot") % _BITMAP_BITS).alias("bits"))
-        .toArrow()
-    )
-    out = np.zeros((2**_SLOT_BITS // _BITMAP_BITS, _BITMAP_BITS // 8), dtype=np.uint8)
-    for part, bits in zip(bitmaps["part"].to_pylist(), bitmaps["bits"].to_pylist()):
-        out[part] = np.frombuffer(bits, dtype=np.uint8)
-    return out.ravel()
+                times = -(-np.diff(np.append(run, len(low))) // width)
+                keys = [batch.column(c).take(pa.array(text[run] + row)) for c in ("a_text", "b_text")]
+                yield pa.RecordBatch.from_arrays([*keys, pa.array(low[run].view(np.int64)), pa.array(times)], names=["a_text", "b_text", "low", "times"])
+
+    found = rows.select("a_text", "b_text", "id", "text").mapInArrow(read, "a_text long, b_text long, low long, times long")
+    again = found.groupBy(F.col("low").alias("_low")).agg(F.sum("times").alias("_times")).where("_times > 1")
+    return found.join(again, F.col("low") == F.col("_low")).groupBy("a_text", "b_text").agg(F.collect_set("low").alias("lows"))
 
 
 _WINDOW = "id {id}, text_hash long, a long, b long, first int, last int"
@@ -81,21 +73,24 @@ def _keys(words: Words, at: np.ndarray, width: int) -> list[np.ndarray]:
     return out
 
 
-def _windows(documents: DataFrame, slots: np.ndarray, width: int) -> DataFrame:
+def _windows(rows: DataFrame, width: int) -> DataFrame:
     """Windows that may occur twice, once for each text: id, text_hash, key (a, b), first and last word.
 
-    Copies that overlap count as one place. Later copies inside the same text
-    are certain to be repeated; they have no key.
+    ``rows`` holds id, text_hash, text and ``lows``, the hashes whose windows count. Copies that overlap count as
+    one place. Later copies inside the same text are certain to be repeated; they have no key.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(slots)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
         for batch in batches:
+            lows = batch.column("lows")
+            values, offsets = np.asarray(lows.values).view(np.uint64), np.asarray(lows.offsets)
             for row, texts in column_slices(batch.column("text")):
                 words = read_words(texts, NON_SPACE)
-                at, text, slot = _slots(words, width)
-                found = (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
+                at, text, low = _represent(words, width)
+                found = np.zeros(len(at), dtype=bool)
+                firsts = np.searchsorted(text, np.arange(len(texts) + 1))
+                for i, (a, b) in enumerate(zip(firsts, firsts[1:]), row):
+                    found[a:b] = np.isin(low[a:b], values[offsets[i] : offsets[i + 1]])
                 at, text = at[found], text[found]
                 if not len(at):
                     continue
@@ -126,7 +121,7 @@ def _windows(documents: DataFrame, slots: np.ndarray, width: int) -> DataFrame:
                     "last": pa.array((np.concatenate([last, ends]) - start).astype(np.int32)),
                 })
 
-    return documents.mapInArrow(read, _WINDOW.format(id=documents.schema["id"].dataType.simpleString()))
+    return rows.mapInArrow(read, _WINDOW.format(id=rows.schema["id"].dataType.simpleString()))
 
 
 def _cut(text: str | None, spans: list[dict] | None) -> tuple[str, int] | None:
@@ -145,19 +140,39 @@ def _cut(text: str | None, spans: list[dict] | None) -> tuple[str, int] | None:
     return b"".join([*out, raw[at:]]).decode(), removed
 
 
+def _text_keys(text_hash: str) -> list[Column]:
+    """Two keys without nulls for the text of one document."""
+    return [F.xxhash64("id", text_hash).alias("a_text"), F.col(text_hash).alias("b_text")]
+
+
 def remove_repeated_passages(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = PASSAGE_WORDS
+    documents: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    width: int = PASSAGE_WORDS,
+    line_spans: DataFrame | None = None,
 ) -> DataFrame:
-    """All rows and columns, with repeated passages cut from the text, and words_removed.
+    """One row per document: id, text without repeated passages and words_removed.
 
     The place with the smallest document id keeps its passage, and the first one
     inside a document; null ids come last. Rows that agree in id and text
-    count as one document. White space around a passage stays.
+    count as one document. White space around a passage stays. ``line_spans``
+    are spans of lines from ``repeated_spans`` that go first; the result then has
+    n_lines, n_removed and spans too.
     """
-    rows = documents.select(
-        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text")
+    keys = ["a_text", "b_text"]
+    rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
+    rows = rows.select(*_text_keys("text_hash"), "id", "text")
+    lines = documents.sparkSession.createDataFrame([], f"a_text long, b_text long, spans {LINE_SPANS}")
+    if line_spans is not None:
+        lines = line_spans.select(*_text_keys("text_hash"), "spans")
+    # Texts are shuffled here and only here. All three uses of ``rows`` read all columns of the same shuffle, and
+    # later joins find the texts in place.
+    rows = rows.join(lines.hint("merge"), keys, "left").select(
+        *keys, "id", "spans", count_lines(F.col("text")).alias("n_lines"), cut_lines(F.col("text"), F.col("spans")).alias("text")
     )
-    windows = _windows(rows, _repeated_slots(rows, width), width)
+    marked = rows.join(_repeated_hashes(rows, width).hint("merge"), keys)
+    windows = _windows(marked.select("id", F.col("b_text").alias("text_hash"), "text", "lows"), width)
     place = F.struct(F.col("id").isNull().alias("last"), F.col("id"), F.col("text_hash"))
     kept = (
         windows.where("a is not null")
@@ -165,24 +180,22 @@ def remove_repeated_passages(
         .agg(F.min(place).alias("kept"), F.count("*").alias("_texts"))
         .where("_texts > 1")
     )
-    later = windows.join(kept, (F.col("a") == F.col("_a")) & (F.col("b") == F.col("_b"))).where(
-        ~place.eqNullSafe(F.col("kept"))
-    )
-    span = ("id", "text_hash", "first", "last")
-    spans = (
-        later.select(*span)
-        .union(windows.where("a is null").select(*span))
-        .groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"))
-        .agg(F.collect_set(F.struct("first", "last")).alias("_spans"))
-    )
-    joined = documents.select(F.struct("*").alias("row")).join(
-        spans, F.col("row")[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(F.col("row")[text_col]) == F.col("_hash")), "left"
+    # A window without a key is certain to go; the others go unless their text is the one that keeps it.
+    later = windows.join(kept, (F.col("a") == F.col("_a")) & (F.col("b") == F.col("_b")), "left").where(
+        F.col("a").isNull() | ~place.eqNullSafe(F.coalesce("kept", place))
     )
+    passages = later.groupBy(*_text_keys("text_hash")).agg(F.collect_set(F.struct("first", "last")).alias("passages"))
     # Only texts that lose words go to Python.
-    text = F.col("row")[text_col]
-    cut = F.udf(lambda *row: _cut(*row), "text string, removed long")(F.when(F.col("_spans").isNotNull(), text), "_spans")
-    left = F.when(F.col("_spans").isNull(), text).otherwise(F.col("cut.text"))
-    return joined.select("row", "_spans", cut.alias("cut")).select(
-        *[(left if c == text_col else F.col("row")[c]).alias(c) for c in documents.columns],
-        F.coalesce("cut.removed", F.lit(0)).cast("long").alias("words_removed"),
+    cut = F.udf(lambda *row: _cut(*row), "text string, removed long")(F.when(F.col("passages").isNotNull(), F.col("text")), "passages")
+    spans = F.coalesce("spans", F.array().cast(LINE_SPANS)).alias("spans")
+    line_columns = [] if line_spans is None else ["n_lines", count_removed(F.col("spans")).alias("n_removed"), spans]
+    return (
+        rows.join(passages.hint("merge"), keys, "left")
+        .withColumn("cut", cut)
+        .select(
+            F.col("id").alias(id_col),
+            F.when(F.col("passages").isNull(), F.col("text")).otherwise(F.col("cut.text")).alias("text"),
+            *line_columns,
+            F.coalesce("cut.removed", F.lit(0)).cast("long").alias("words_removed"),
+        )
     )
