@@ -72,7 +72,7 @@ def test_matches_brute_force(spark, metric):
 def test_blocks_and_partitions_do_not_change_results(spark):
     x, ids, qs, ks, index, queries = _random(spark, 200, 30, 6, seed=5, dup=10)
     one = _as_dict(knn_search(index.coalesce(1), queries, dim=6, payload=("title",)))
-    blocked = _as_dict(knn_search(index.repartition(7), queries, dim=6, payload=("title",), broadcast_bytes=2000))
+    blocked = _as_dict(knn_search(index.repartition(7), queries, dim=6, payload=("title",), request_bytes=2000))
     assert one == blocked == _brute(x, ids, qs, ks, COSINE)
 
 
@@ -101,19 +101,38 @@ def test_probing_every_cell_is_exact_search(spark):
     assert approx == _brute(x, ids, qs, ks, COSINE)
 
 
-def test_score_floor_keeps_results_exact(spark, monkeypatch):
+def test_many_parts_and_blocks_of_requests_keep_results_exact(spark, monkeypatch):
+    """Small parts, batches and request blocks, so that the score that later rows must reach counts."""
     import vecsift.operators.knn as knn
 
-    monkeypatch.setattr(knn, "FLOOR_SAMPLE_ROWS", 37)
-    x, ids, qs, ks, index, queries = _random(spark, 400, 15, 6, seed=13, dup=30)
-    # With k at most 12, the floor comes from 120 of the 400 rows.
-    floored = _as_dict(knn_search(index.repartition(6), queries, dim=6, max_k=12, payload=("title",), candidate_budget=0))
-    assert floored == _brute(x, ids, qs, ks, COSINE)
-    x, ids, qs, ks, index, queries = _random(spark, 300, 10, 5, seed=17)
-    for metric in (L2, INNER_PRODUCT):
-        got = _as_dict(knn_search(index.repartition(4), queries, dim=5, metric=metric, max_k=12, payload=("title",),
-                                  candidate_budget=0))
-        assert got == _brute(x, ids, qs, ks, metric)
+    monkeypatch.setattr(knn, "PART_ROWS", 150)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    try:
+        x, ids, qs, ks, index, queries = _random(spark, 400, 15, 6, seed=13, dup=30)
+        got = _as_dict(knn_search(index.repartition(6), queries, dim=6, max_k=12, payload=("title",), request_bytes=400))
+        assert got == _brute(x, ids, qs, ks, COSINE)
+        x, ids, qs, ks, index, queries = _random(spark, 300, 10, 5, seed=17)
+        for metric in (L2, INNER_PRODUCT):
+            got = _as_dict(knn_search(index.repartition(4), queries, dim=5, metric=metric, max_k=12, payload=("title",)))
+            assert got == _brute(x, ids, qs, ks, metric)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
+def test_request_vectors_stay_on_the_executors(spark, monkeypatch):
+    """No vector of a request is collected or broadcast, however many there are."""
+    from pyspark.core.context import SparkContext
+    from pyspark.sql import DataFrame
+
+    def refuse(*_):
+        raise AssertionError("a search must not gather its requests")
+
+    _, _, _, _, index, queries = _random(spark, 60, 9, 4, seed=3)
+    for owner, name in ((DataFrame, "toArrow"), (DataFrame, "toPandas"), (DataFrame, "collect"), (SparkContext, "broadcast")):
+        monkeypatch.setattr(owner, name, refuse)
+    found = knn_search(index, queries, dim=4, payload=("title",))
+    assert found.count() > 0
 
 
 def test_equal_query_vectors_are_answered_separately(spark):

@@ -2,17 +2,16 @@
 
 Plan
 ----
-1. The query vectors are collected in blocks whose size is checked against
-   ``broadcast_bytes`` and shipped to the executors as broadcast variables.
-   A query table too large for one block is split by a hash of its id, and
-   every block is scored in its own scan of the index.
-2. The index is scanned where it lies, without a shuffle. ``mapInArrow``
-   scores each Arrow batch against the query block with one float32 NumPy
+1. Requests with equal vectors are asked once. Their vectors are stored and stay on
+   the executors. A block of them, bounded by ``request_bytes``, goes to every part of the index.
+2. The index is dealt into parts by a hash of the id, or by cell. In each part the
+   requests arrive first; then the index rows stream by. ``mapInArrow``
+   scores each Arrow batch against the requests with one float32 NumPy
    matrix product, rescoring in double only the pairs that can still reach
-   a query's top k, and keeps per query the best ``k`` rows seen so far in
-   the partition; rows are never paired up as Spark rows.
-3. The per-partition candidates (at most partitions x queries x k rows) are
-   shuffled by query id, and ``row_number`` with a literal bound (planned as
+   a request's top k, and keeps per request the best ``k`` rows seen so far. The
+   last of them is the least that later rows must reach. Rows are never paired up as Spark rows.
+3. The parts' candidates (at most parts x requests x k rows) are
+   shuffled by request, and ``row_number`` with a literal bound (planned as
    ``WindowGroupLimit``) keeps the final top k.
 
 Ranking is by similarity, descending, then id ascending as text. The ranking
@@ -28,122 +27,48 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from itertools import chain, groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from vecsift.functions.vectors import COSINE, L2, METRICS, similarity_from_raw, usable_rows
+from vecsift.session import fresh_work_dir
 
-# Upper bound on the bytes of one broadcast block of query vectors.
-DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
+# Upper bound on the bytes of request vectors that one task holds at once.
+DEFAULT_REQUEST_BYTES = 64 * 1024 * 1024
+# Index rows that one part holds, about. They stream by, so memory doesn't depend on it.
+PART_ROWS = 65_536
 # Upper bound on score-matrix cells computed at once inside a task.
 _SCORE_CELLS = 4_000_000
-# Candidate rows (partitions x queries x k) above which a score floor is set first.
-DEFAULT_CANDIDATE_BUDGET = 20_000_000
-# Index rows scored to set the score floor: at most this many, and fewer for
-# large query blocks so that the single task scoring them does at most
-# FLOOR_PAIRS query-row pairs.
-FLOOR_SAMPLE_ROWS = 50_000
-FLOOR_PAIRS = 200_000_000
 HIT_PAYLOAD = ("title", "url", "score", "author", "time", "comments")
 
 
-def _query_blocks(queries: DataFrame, dim: int, broadcast_bytes: int, query_id: str):
-    """Blocks of query rows whose vectors fit ``broadcast_bytes`` each.
+def _unit_rows(column: pa.Array, dim: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Vectors of an Arrow column as a matrix, their squared lengths, and which of them can be compared."""
+    flat = column.flatten().to_numpy(zero_copy_only=False)
+    matrix = np.asarray(flat, dtype=np.float64).reshape(len(column), dim)
+    return matrix, *usable_rows(matrix)
 
-    The first block is read with a row limit one above the bound, so a
-    query table that fits (the usual case) costs one job; a larger table is
-    counted and split by a hash of the query id.
-    """
-    per_row = dim * 8 + 64
-    max_rows = max(1, broadcast_bytes // per_row)
-    head = queries.limit(max_rows + 1)
-    table = _arrow(head, query_id, dim)
-    if table.num_rows <= max_rows:
-        return [table]
-    n = queries.count()
-    blocks = max(2, math.ceil(n / max_rows))
-    bucket = F.pmod(F.xxhash64(F.col(query_id)), F.lit(blocks))
-    return [_arrow(queries.where(bucket == b), query_id, dim) for b in range(blocks)]
-
-
-def _arrow(block: DataFrame, query_id: str, dim: int) -> pa.Table:
-    return block.select(query_id, "_k", "_qvec").where(F.size(F.col("_qvec")) == F.lit(dim)).toArrow()
-
-
-def _block_data(table: pa.Table, query_id: str, vector: str, dim: int, metric: str,
-                centroids: np.ndarray | None, n_probe: int, cell_sizes: np.ndarray | None = None,
-                min_candidates: int = 0, dedupe: bool = True):
-    """Query matrix of one block, with identical vectors scored once.
-
-    Requests with equal vectors get equal rankings, so only distinct vectors
-    are scored (with the largest k asked for each); ``requests`` maps every
-    usable request back to its distinct vector ``_q``.
-    """
-    n = table.num_rows
-    ids = table.column(query_id).combine_chunks()
-    ks = np.asarray(table.column("_k").to_numpy(zero_copy_only=False), dtype=np.int64)
-    if n:
-        flat = table.column(vector).combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        matrix = np.asarray(flat, dtype=np.float64).reshape(n, dim)
-    else:
-        matrix = np.zeros((0, dim), dtype=np.float64)
-    sq, keep = usable_rows(matrix)
-    sel = np.nonzero(keep)[0]
-    matrix, sq, ks_sel = matrix[sel], sq[sel], ks[sel]
-    if dedupe and len(sel):
-        uniq, first, inverse = np.unique(matrix, axis=0, return_index=True, return_inverse=True)
-        inverse = inverse.reshape(-1)
-        order = np.argsort(first)  # keep distinct vectors in first-seen order
-        rank_of = np.empty_like(order)
-        rank_of[order] = np.arange(len(order))
-        matrix, sq = uniq[order], sq[first[order]]
-        inverse = rank_of[inverse]
-        kmax = np.zeros(len(order), dtype=np.int64)
-        np.maximum.at(kmax, inverse, ks_sel)
-    else:
-        inverse = np.arange(len(sel))
-        kmax = ks_sel
-    if metric == COSINE and len(matrix):
-        matrix = matrix / np.sqrt(sq)[:, None]
-    probes = None
-    if centroids is not None:
-        unit = matrix / np.sqrt((matrix * matrix).sum(axis=1))[:, None] if len(matrix) else matrix
-        order = np.argsort(-(unit @ centroids.T), axis=1, kind="stable")
-        probes = np.zeros((len(matrix), centroids.shape[0]), dtype=bool)
-        np.put_along_axis(probes, order[:, :n_probe], True, axis=1)
-        if cell_sizes is not None and min_candidates > 0:
-            # Keep probing the next-nearest cells until they hold enough rows.
-            reach = np.cumsum(cell_sizes[order], axis=1)
-            need = np.minimum(min_candidates * np.maximum(kmax, 1), reach[:, -1])
-            upto = (reach < need[:, None]).sum(axis=1) + 1
-            mask = np.arange(centroids.shape[0])[None, :] < upto[:, None]
-            probes |= _scatter(order, mask)
-    requests = pa.table({
-        "query_id": ids.take(pa.array(sel, type=pa.int64())),
-        "_q": pa.array(inverse, type=pa.int64()),
-        "_kq": pa.array(ks_sel, type=pa.int32()),
-    })
-    return {
-        "ids": pa.array(np.arange(len(matrix)), type=pa.int64()),
-        "names": None if dedupe else ids.take(pa.array(sel, type=pa.int64())),
-        "ks": kmax,
-        "matrix": np.ascontiguousarray(matrix),
-        "sq": sq,
-        "probes": probes,
-        "requests": requests,
-    }
-
-
-def _scatter(order: np.ndarray, mask: np.ndarray) -> np.ndarray:
-    out = np.zeros_like(mask)
-    np.put_along_axis(out, order, mask, axis=1)
-    return out
+
+class _Requests:
+    """The requests of one part: keys, wanted hits and vectors."""
+
+    def __init__(self, batches: list[pa.RecordBatch], dim: int, metric: str, named: bool):
+        table = pa.Table.from_batches(batches).combine_chunks()
+        matrix, sq, ok = _unit_rows(table.column("_vector").combine_chunks(), dim)
+        table, matrix, self.sq = table.filter(pa.array(ok)), matrix[ok], sq[ok]
+        self.keys = [table.column(c).combine_chunks() for c in REQUEST_KEY]
+        self.ks = table.column("_k").to_numpy().astype(np.int64)
+        self.matrix = np.ascontiguousarray(matrix / np.sqrt(self.sq)[:, None] if metric == COSINE else matrix)
+        self.low = _low_precision(self.matrix)
+        self.names = np.asarray(table.column("_name").to_pylist(), dtype=str) if named else None
+        self.floor = np.full(len(self.ks), -np.inf)
 
 
 class _Rows:
@@ -158,6 +83,15 @@ class _Rows:
         self.id_text = id_text
         self.norm_max = float(np.sqrt(sq.max())) if len(sq) else 0.0
 
+    def named(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs (position in ``names``, row) with equal ids, by one lookup for each name."""
+        text = self.id_text.astype(str)
+        order = np.argsort(text, kind="stable")
+        first, last = (np.searchsorted(text[order], names.astype(str), side=side) for side in ("left", "right"))
+        n = last - first
+        at = np.arange(n.sum()) + np.repeat(first - (np.cumsum(n) - n), n)
+        return np.repeat(np.arange(len(names)), n), order[at]
+
 
 def _low_precision(a: np.ndarray) -> np.ndarray:
     """float32 copy for pre-selection, or the array itself where float32 products could overflow."""
@@ -189,7 +123,7 @@ def _chunk_candidates(metric: str, q64: np.ndarray, q32: np.ndarray, qsq: np.nda
     if metric == L2:
         approx = 2.0 * approx - rows.sq32[None, :]  # larger means nearer
     if qid_text is not None:
-        approx[qid_text[:, None] == rows.id_text[None, :]] = -np.inf
+        approx[rows.named(qid_text)] = -np.inf
     n = approx.shape[1]
     kk = min(kk, n)
     if n > kk:
@@ -227,108 +161,60 @@ def _chunk_candidates(metric: str, q64: np.ndarray, q32: np.ndarray, qsq: np.nda
     return ri[keep], ci[keep], keys[keep], sims[keep]
 
 
-def _make_scorer(bc, *, metric: str, dim: int, id_col: str, vector_col: str, payload: Sequence[str],
-                 cell_col: str | None, exclude_same_id: bool, key_decimals: int, out_decimals: int | None,
-                 max_k: int, out_schema: pa.Schema):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = bc.value
-        qids: pa.Array = block["ids"]
-        nq = len(qids)
-        if nq == 0:
-            for _ in batches:
-                pass
-            return
-        ks = np.minimum(block["ks"], max_k)
-        qmat = block["matrix"]
-        qmat32 = _low_precision(qmat)
-        qsq = block["sq"]
-        probes = block["probes"]
-        floor = block.get("floor")
-        qid_text = np.asarray(block["names"].cast(pa.string()).to_pylist(), dtype=object) if exclude_same_id else None
-        best = None
-        for rb in batches:
-            if rb.num_rows == 0:
-                continue
-            vec = rb.column(vector_col)
-            flat = vec.flatten().to_numpy(zero_copy_only=False)
-            if flat.size != rb.num_rows * dim:
-                raise ValueError("index vectors must all have the index length before scoring")
-            xmat = flat.reshape(rb.num_rows, dim).astype(np.float64)
-            xsq, ok = usable_rows(xmat)
-            rows_ok = np.nonzero(ok)[0]
-            if rows_ok.size == 0:
-                continue
-            ids_arr = rb.column(id_col)
-            id_text = None
-            id_rank_cache: list = []
-
-            def id_rank():
-                if not id_rank_cache:
-                    txt = np.asarray(ids_arr.to_pylist(), dtype=object)
-                    order = np.argsort(txt.astype(str), kind="stable")
-                    ranks = np.empty(len(txt), dtype=np.int64)
-                    ranks[order] = np.arange(len(txt))
-                    id_rank_cache.append(ranks)
-                return id_rank_cache[0]
-
-            if exclude_same_id:
-                id_text = np.asarray(ids_arr.to_pylist(), dtype=object)
-            if cell_col is not None:
-                cells = rb.column(cell_col).to_numpy(zero_copy_only=False)
-                groups = [(np.nonzero(probes[:, c])[0], rows_ok[cells[rows_ok] == c]) for c in np.unique(cells[rows_ok])]
-            else:
-                groups = [(np.arange(nq), rows_ok)]
-            q_parts, r_parts, key_parts, sim_parts = [], [], [], []
-            for qsel, rsel in groups:
-                if qsel.size == 0 or rsel.size == 0:
-                    continue
-                x = xmat[rsel]
-                if metric == COSINE:
-                    x = x / np.sqrt(xsq[rsel])[:, None]
-                rows = _Rows(x, xsq[rsel], lambda rsel=rsel: id_rank()[rsel],
-                             None if id_text is None else id_text[rsel])
-                step = max(1, _SCORE_CELLS // rsel.size)
-                for start in range(0, qsel.size, step):
-                    qs = qsel[start:start + step]
-                    found = _chunk_candidates(
-                        metric, qmat[qs], qmat32[qs], qsq[qs], rows, int(ks[qs].max()), key_decimals,
-                        None if floor is None else floor[qs], None if qid_text is None else qid_text[qs],
-                    )
-                    if found is None:
-                        continue
-                    ri, ci, keys, sims = found
-                    q_parts.append(qs[ri])
-                    r_parts.append(rsel[ci])
-                    key_parts.append(keys)
-                    sim_parts.append(sims)
-            if not q_parts:
-                continue
-            qidx = np.concatenate(q_parts)
-            ridx = np.concatenate(r_parts)
-            sims = np.concatenate(sim_parts)
-            if out_decimals is not None:
-                sims = np.round(sims, out_decimals)
-            taken = rb.select([id_col, *payload]).take(pa.array(ridx, type=pa.int64()))
-            cand = pa.table(
-                {"_q": pa.array(qidx, type=pa.int64()), "_key": pa.array(np.concatenate(key_parts)),
-                 "similarity": pa.array(sims), **{c: taken.column(c) for c in taken.column_names}}
+def _score(asked: _Requests, batches: Iterator[pa.RecordBatch], *, metric: str, dim: int, id_col: str,
+           payload: Sequence[str], key_decimals: int, out_decimals: int | None) -> pa.Table | None:
+    """Each request's best rows among ``batches``, with ``_q``, the request's position."""
+    best = None
+    for rb in batches:
+        xmat, xsq, ok = _unit_rows(rb.column("_vector"), dim)
+        sel = np.flatnonzero(ok)
+        if not sel.size or not len(asked.ks):
+            continue
+        ids = np.asarray(rb.column(id_col).cast(pa.string()).to_pylist(), dtype=str)[sel]
+
+        def id_rank(ids=ids):
+            ranks = np.empty(len(ids), dtype=np.int64)
+            ranks[np.argsort(ids, kind="stable")] = np.arange(len(ids))
+            return ranks
+
+        x = xmat[sel] / np.sqrt(xsq[sel])[:, None] if metric == COSINE else xmat[sel]
+        rows = _Rows(x, xsq[sel], id_rank, ids)
+        parts = []
+        step = max(1, _SCORE_CELLS // sel.size)
+        for start in range(0, len(asked.ks), step):
+            qs = slice(start, start + step)
+            found = _chunk_candidates(
+                metric, asked.matrix[qs], asked.low[qs], asked.sq[qs], rows, int(asked.ks[qs].max()), key_decimals,
+                asked.floor[qs], None if asked.names is None else asked.names[qs],
             )
-            best = cand if best is None else pa.concat_tables([best, cand])
-            best = _keep_best(best, ks, id_col)
-        if best is None or best.num_rows == 0:
-            return
-        out = {
-            "_q": best.column("_q"),
-            "_k": pa.array(ks[best.column("_q").to_numpy()], type=pa.int32()),
-            "_key": best.column("_key"),
-            "similarity": best.column("similarity"),
-        }
-        for c in [id_col, *payload]:
-            out[c] = best.column(c)
-        table = pa.table(out).cast(out_schema)
-        yield from table.to_batches()
-
-    return score
+            if found is not None:
+                parts.append((found[0] + start, *found[1:]))
+        if not parts:
+            continue
+        qidx, ridx, keys, sims = (np.concatenate(p) for p in zip(*parts))
+        taken = rb.select([id_col, *payload]).take(pa.array(sel[ridx]))
+        cand = pa.table({
+            "_q": pa.array(qidx, type=pa.int64()), "_key": pa.array(keys),
+            "similarity": pa.array(sims if out_decimals is None else np.round(sims, out_decimals)),
+            **{c: taken.column(c) for c in taken.column_names},
+        })
+        best = _keep_best(cand if best is None else pa.concat_tables([best, cand]), asked.ks, id_col)
+        # A request with all its hits takes only rows that reach the last of them.
+        q = best.column("_q").to_numpy()
+        last = np.flatnonzero(np.r_[q[1:] != q[:-1], True])
+        full = np.bincount(q, minlength=len(asked.ks))[q[last]] == asked.ks[q[last]]
+        asked.floor[q[last[full]]] = best.column("_key").to_numpy()[last[full]]
+    return best
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+    """Slices of one part that hold only requests or only index rows."""
+    for rb in batches:
+        if rb.num_rows:
+            part, is_row = rb.column("_part").to_numpy(), rb.column("_is_row").to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((part[1:] != part[:-1]) | (is_row[1:] != is_row[:-1])) + 1
+            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), rb.num_rows]):
+                yield int(part[a]), bool(is_row[a]), rb.slice(a, b - a)
 
 
 def _keep_best(cand: pa.Table, ks: np.ndarray, id_col: str) -> pa.Table:
@@ -343,30 +229,23 @@ def _keep_best(cand: pa.Table, ks: np.ndarray, id_col: str) -> pa.Table:
     return order.filter(pa.array(keep))
 
 
-def _estimated_partitions(df: DataFrame) -> int:
-    """Scan tasks expected for ``df``, from the optimizer's size estimate (nothing runs)."""
-    spark = df.sparkSession
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    size = size if isinstance(size, int) else int(size.toString())
-    split = int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
-    return max(spark.sparkContext.defaultParallelism, math.ceil(size / max(split, 1)))
-
-
-def _score_floor(scan: DataFrame, scorer, out_type: T.StructType, data: dict, id_col: str,
-                 max_k: int) -> np.ndarray:
-    """Each query's k-th best key among the first index rows (-inf if fewer)."""
-    rows = max(10 * max_k, min(FLOOR_SAMPLE_ROWS, FLOOR_PAIRS // max(len(data["ids"]), 1)))
-    sample = scan.limit(rows).mapInArrow(scorer, out_type)
-    w = Window.partitionBy("_q").orderBy(F.desc("_key"), F.asc(id_col))
-    kth = (
-        sample.withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == F.least(F.col("_k"), F.lit(max_k)))
-        .select("_q", "_key")
-        .toArrow()
-    )
-    floor = np.full(len(data["ids"]), -np.inf)
-    floor[kth.column("_q").to_numpy()] = kth.column("_key").to_numpy()
-    return floor
+REQUEST_KEY = ("_a", "_b")
+
+
+def _nearest_cells(requests: DataFrame, centroids: np.ndarray, sizes: np.ndarray, n_probe: int, dim: int) -> DataFrame:
+    """Add ``_cell``: one row for each of the ``n_probe`` cells nearest to a request, and for further ones until they hold k rows."""
+    shared = requests.sparkSession.sparkContext.broadcast((centroids, sizes))
+
+    @F.pandas_udf("array<int>")
+    def nearest(vectors: pd.Series, k: pd.Series) -> pd.Series:
+        centroids, sizes = shared.value
+        x = np.stack(vectors.to_numpy()).astype(np.float64) if len(vectors) else np.zeros((0, dim))
+        length = np.sqrt(np.square(x).sum(axis=1, keepdims=True))
+        order = np.argsort(-((x / np.where(length > 0, length, 1)) @ centroids.T), axis=1, kind="stable").astype(np.int32)
+        enough = 1 + (np.cumsum(sizes[order], axis=1) < k.to_numpy()[:, None]).sum(axis=1)
+        return pd.Series([cells[: max(n_probe, n)] for cells, n in zip(order, enough)], dtype=object)
+
+    return requests.withColumn("_cell", F.explode(nearest("_vector", "_k")))
 
 
 def knn_search(
@@ -389,74 +268,96 @@ def knn_search(
     centroids: np.ndarray | None = None,
     n_probe: int = 0,
     cell_sizes: np.ndarray | None = None,
-    min_candidates: int = 0,
-    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-    candidate_budget: int = DEFAULT_CANDIDATE_BUDGET,
+    request_bytes: int = DEFAULT_REQUEST_BYTES,
 ) -> DataFrame:
     """Top ``k`` index rows per query, as ``query_id, rank, id, *payload, similarity``.
 
     ``queries`` holds ``query_id``, ``query_vector`` and ``k_col`` (the number
     of hits wanted, capped at ``max_k`` if given). With ``cell_col`` and ``centroids``
     a query is only scored against index rows in the ``n_probe`` cells whose
-    centroids are nearest to it; with ``cell_sizes`` and ``min_candidates``
-    further cells are probed, nearest first, until they hold at least
-    ``min_candidates x k`` rows (or all rows).
+    centroids are nearest to it. With ``cell_sizes``, it goes on to further cells
+    until they hold the rows it asks for.
     ``exclude_same_id`` drops pairs whose ids are equal (self matches).
-
-    When partitions x queries x k exceeds ``candidate_budget``, the first
-    rows of the index are scored once to find each query's k-th best score
-    among them. No row of the true top k scores below that floor, so every
-    partition then sends only rows at or above it, and the shuffle stays
-    near the size of the answer.
     """
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}; expected one of {METRICS}")
     spark = index.sparkSession
     payload = [c for c in payload if c != id_col]
-    index_cols = [id_col, *payload, vector_col] + ([cell_col] if cell_col else [])
-    scan = index.select(*index_cols).where(F.size(F.col(vector_col)) == F.lit(dim))
-    q = queries.select(
-        F.col(query_id).alias(query_id),
-        F.col(k_col).cast("int").alias("_k"),
-        F.col(query_vector).alias(query_vector),
-    ).where(F.col("_k") >= 1)
-    q = q.withColumnRenamed(query_vector, "_qvec")
-    fields = [
-        T.StructField("_q", T.LongType()), T.StructField("_k", T.IntegerType()),
-        T.StructField("_key", T.DoubleType()), T.StructField("similarity", T.DoubleType()),
-    ] + [scan.schema[c] for c in [id_col, *payload]]
-    out_type = T.StructType(fields)
+    # Equal vectors have equal rankings, unless each request leaves out a row of its own.
+    name = F.col(query_id).cast("string") if exclude_same_id else F.lit(None).cast("string")
+    kinds = {df.schema[c].dataType.elementType.simpleString() for df, c in ((index, vector_col), (queries, query_vector))}
+    kind = "array<float>" if kinds == {"float"} else "array<double>"
+    vector = F.col(query_vector).cast(kind)
+    path = fresh_work_dir(spark, "requests")
+    usable = queries.where((F.size(query_vector) == dim) & (F.col(k_col) >= 1))
+    usable.select(
+        F.col(query_id), F.col(k_col).cast("int").alias("_k"), vector.alias("_vector"), name.alias("_name"),
+        F.xxhash64(vector, name).alias("_a"), F.xxhash64(F.lit(1), vector, name).alias("_b"),
+    ).write.parquet(path)
+    requests = spark.read.parquet(path)
+    wanted = F.col("_k") if max_k is None else F.least(F.col("_k"), F.lit(max_k))
+    distinct = requests.groupBy(*REQUEST_KEY).agg(F.max(wanted).alias("_k"), F.first("_vector").alias("_vector"), F.first("_name").alias("_name"))
+    size = requests.agg(F.count_distinct(*REQUEST_KEY).alias("n"), F.max(wanted).alias("k")).first()
+    blocks = max(1, math.ceil(size["n"] * dim * 16 / request_bytes))
+
+    scan = index.where(F.size(vector_col) == dim)
+    parts = max(1, math.ceil(index.count() / PART_ROWS))
+    if cell_col:
+        sizes = np.full(len(centroids), np.inf) if cell_sizes is None else np.asarray(cell_sizes)
+        distinct = _nearest_cells(distinct, centroids, sizes, n_probe, dim)
+        # Cells are folders of the index; those that no request probes aren't read.
+        probed = [r["_cell"] for r in distinct.select("_cell").distinct().collect()]
+        scan = scan.where(F.col(cell_col).isin(probed))
+        parts = math.ceil(parts / len(centroids))
+        row_cell, request_cell = F.col(cell_col).cast("long"), F.col("_cell").cast("long")
+    else:
+        row_cell = request_cell = F.lit(0).cast("long")
+
+    def place(cell: Column, part: Column, block: Column) -> Column:
+        return ((cell * parts + part) * blocks + block).cast("long").alias("_part")
+
+    every = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    asked = distinct.withColumn("_share", every).select(
+        place(request_cell, F.col("_share"), F.pmod("_a", F.lit(blocks))), F.lit(False).alias("_is_row"), *REQUEST_KEY, "_k", "_name", "_vector"
+    )
+    rows = scan.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
+        place(row_cell, F.pmod(F.xxhash64(id_col), F.lit(parts)), F.col("_block")), F.lit(True).alias("_is_row"),
+        F.col(vector_col).cast(kind).alias("_vector"), id_col, *payload,
+    )
+    together = asked.unionByName(rows, allowMissingColumns=True).repartition("_part").sortWithinPartitions("_part", "_is_row")
+    out_type = T.StructType(
+        [T.StructField(c, T.LongType()) for c in REQUEST_KEY]
+        + [T.StructField("_k", T.IntegerType()), T.StructField("_key", T.DoubleType()), T.StructField("similarity", T.DoubleType())]
+        + [scan.schema[c] for c in [id_col, *payload]]
+    )
     arrow_schema = to_arrow_schema(out_type)
-    settings = dict(
-        metric=metric, dim=dim, id_col=id_col, vector_col=vector_col, payload=payload,
-        cell_col=cell_col, exclude_same_id=exclude_same_id, key_decimals=key_decimals,
-        out_decimals=out_decimals, out_schema=arrow_schema,
+    settings = dict(metric=metric, dim=dim, id_col=id_col, payload=payload, key_decimals=key_decimals, out_decimals=out_decimals)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in groupby(_runs(batches), key=lambda run: run[0]):
+            held, best = [], None
+            for _, is_row, batch in runs:
+                if is_row:
+                    if held:
+                        block = _Requests(held, dim, metric, exclude_same_id)
+                        best = _score(block, chain([batch], (b for _, _, b in runs)), **settings)
+                    break
+                held.append(batch)
+            if best is not None:
+                q = best.column("_q")
+                columns = {c: keys.take(q.combine_chunks()) for c, keys in zip(REQUEST_KEY, block.keys)}
+                columns |= {"_k": pa.array(block.ks[q.to_numpy()])} | {c: best.column(c) for c in ["_key", "similarity", id_col, *payload]}
+                yield from pa.table(columns).cast(arrow_schema).to_batches()
+
+    best_first = Window.partitionBy(*REQUEST_KEY).orderBy(F.desc("_key"), F.asc(id_col))
+    ranked = (
+        together.mapInArrow(search, out_type)
+        .withColumn("rank", F.row_number().over(best_first).cast("bigint"))
+        .where((F.col("rank") <= F.lit(size["k"] or 1)) & (F.col("rank") <= F.col("_k")))
+        .drop("_k")
+    )
+    return (
+        ranked.join(requests.select(F.col(query_id).alias("_query"), F.col("_k"), *REQUEST_KEY), list(REQUEST_KEY))
+        .where(F.col("rank") <= F.col("_k"))
+        .select(F.col("_query").alias(query_id), "rank", id_col, *payload, "similarity")
     )
-    w = Window.partitionBy("_q").orderBy(F.desc("_key"), F.asc(id_col))
-    results = []
-    for block in _query_blocks(q, dim, broadcast_bytes, query_id):
-        data = _block_data(
-            block, query_id, "_qvec", dim, metric, centroids if cell_col else None, n_probe,
-            cell_sizes, min_candidates, dedupe=not exclude_same_id,
-        )
-        requests = data.pop("requests")
-        bc = spark.sparkContext.broadcast(data)
-        n_queries = len(data["ids"])
-        top = int(data["ks"].max()) if n_queries else 1
-        top = min(top, max_k) if max_k else top
-        probed = scan
-        if data["probes"] is not None:
-            # Cells are folders of the index; those that no request probes aren't read.
-            probed = scan.where(F.col(cell_col).isin(np.flatnonzero(data["probes"].any(axis=0)).tolist()))
-        if n_queries and _estimated_partitions(scan) * n_queries * top > candidate_budget:
-            data["floor"] = _score_floor(probed, _make_scorer(bc, max_k=top, **settings), out_type, data, id_col, top)
-            bc = spark.sparkContext.broadcast(data)
-        cand = probed.mapInArrow(_make_scorer(bc, max_k=top, **settings), out_type)
-        ranked = cand.withColumn("rank", F.row_number().over(w).cast("bigint")).where(
-            (F.col("rank") <= F.lit(top)) & (F.col("rank") <= F.col("_k"))
-        )
-        # One row per request of the block; its size is bounded like the block's vectors.
-        asked = F.broadcast(spark.createDataFrame(requests))
-        hits = ranked.join(asked, "_q").where(F.col("rank") <= F.col("_kq"))
-        results.append(hits.select(F.col("query_id").alias(query_id), "rank", id_col, *payload, "similarity"))
-    return reduce(DataFrame.unionByName, results)

@@ -1,7 +1,7 @@
 """Batch search: validate requests, find their nearest stories and shape hits.
 
 A whole table of requests is answered in one job. The valid request vectors
-are broadcast in checked blocks and scored against the index where it lies
+meet every part of the index on the executors
 (see :mod:`vecsift.operators.knn`).
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vecsift.functions.times import format_time
 from vecsift.functions.vectors import COSINE
-from vecsift.operators.knn import DEFAULT_BROADCAST_BYTES, HIT_PAYLOAD, knn_search
+from vecsift.operators.knn import DEFAULT_REQUEST_BYTES, HIT_PAYLOAD, knn_search
 from vecsift.operators.validate import MAX_N, check_requests
 
 HIT_COLUMNS = ("query_id", "rank", "id", "title", "url", "score", "author", "time", "comments", "similarity")
@@ -56,7 +56,7 @@ def search_requests(
     candidates=None,
     refuse_empty_index: bool = True,
     include_document: bool = False,
-    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    request_bytes: int = DEFAULT_REQUEST_BYTES,
 ) -> SearchResult:
     """Answer every request with its top ``n`` stories.
 
@@ -75,7 +75,7 @@ def search_requests(
     payload = HIT_PAYLOAD + (("document",) if include_document else ())
     ranked = knn_search(
         pool, answerable, dim=dim, metric=metric, max_k=max_n, payload=payload,
-        broadcast_bytes=broadcast_bytes,
+        request_bytes=request_bytes,
     )
     return SearchResult(shape_hits(ranked, include_document), rejects)
 
