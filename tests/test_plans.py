@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from vecsift.operators.selection import select_stories
+from vecsift.operators.selection import STORY_FIELDS, latest_passing, select_stories, story_filter
 from vecsift.operators.upsert import upsert
 from vecsift.plans.search import search_requests
 from vecsift.sources.index_store import conform
@@ -31,7 +31,7 @@ def _below(plan: str, node: str) -> str:
     return "\n".join(lines[start + 1:])
 
 
-def test_search_scores_the_index_where_it_lies(spark, sf001):
+def test_search_moves_requests_to_the_index_without_broadcasting_vectors(spark, sf001):
     hits = search_requests(
         spark.read.parquet(os.path.join(sf001, "vector_index.parquet")),
         spark.read.parquet(os.path.join(sf001, "search_requests.parquet")),
@@ -41,15 +41,18 @@ def test_search_scores_the_index_where_it_lies(spark, sf001):
     plan = _plan(hits)
     assert "MapInArrow" in plan and "WindowGroupLimit" in plan
     under_scorer = _below(plan, "MapInArrow")
-    scan_part = under_scorer.split("BroadcastExchange")[0]
-    assert "Exchange" not in scan_part  # no shuffle between the index scan and the scorer
-    assert "document" not in scan_part.split("FileScan")[1].split("\n")[0]  # document column pruned
+    below, *broadcast = under_scorer.split("BroadcastExchange")
+    assert below.count("FileScan") == 2  # requests and index meet by a shuffle, not through the driver
+    assert not any("_vector" in part for part in broadcast)  # only keys go back to the requests
+    index_scan = next(line for line in below.splitlines() if "FileScan" in line and "vector_index" in line)
+    assert "document" not in index_scan  # document column pruned
 
 
 def test_selection_pushes_filters_and_narrows_the_latest_capture_side(spark, sf001):
-    stories = select_stories(spark.read.parquet(os.path.join(sf001, "archive_items.parquet")))
-    assert "TakeOrderedAndProject" in _plan(stories)
-    details = _details(stories)
+    items = spark.read.parquet(os.path.join(sf001, "archive_items.parquet"))
+    ranking = select_stories(items)
+    assert "TakeOrderedAndProject" in _plan(ranking) and "archive_items" not in _details(ranking)  # the archive isn't read again
+    details = _details(latest_passing(items, story_filter(), STORY_FIELDS))
     assert "EqualTo(type,1)" in details and "GreaterThanOrEqual(score,10)" in details
     assert "ReadSchema: struct<id:bigint,fetched_at:timestamp_ntz>" in details
 

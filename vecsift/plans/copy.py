@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from vecsift.functions.vectors import vector_problem
 from vecsift.operators.validate import check_documents
 from vecsift.sources.definitions import clone_definition, dimension_of, encoder_of
 from vecsift.sources.index_store import INDEX_COLUMNS, IndexRefused, IndexStore, conform
@@ -50,11 +51,12 @@ class CopyResult:
 
 
 def copy_index(store: IndexStore, source: str, dest: str, mode: str = ERROR,
-               target: IndexStore | None = None) -> CopyResult:
+               target: IndexStore | None = None, need_document: bool = True) -> CopyResult:
     """Copy every valid row of ``source`` into ``dest``, in the same store or in ``target``.
 
     A row is copied when id and document are present and its vector is
-    usable for the source's length; others fail and are counted. An absent
+    usable for the source's length; others fail and are counted. Without
+    ``need_document`` only the vector counts. An absent
     destination is created with the source's definition, less the settings
     of one index instance. ``append`` upserts into an existing destination,
     which must use the same encoder; ``recreate`` replaces its rows and
@@ -74,7 +76,8 @@ def copy_index(store: IndexStore, source: str, dest: str, mode: str = ERROR,
         dst_enc = encoder_of(target.definition(dest))
         if dst_enc != encoder_of(src_def) or dimension_of(target.definition(dest)) != dim:
             raise IndexRefused(f"encoders differ: {encoder_of(src_def)!r} into {dst_enc!r}")
-    rows = check_documents(conform(store.read(source)), dim)
+    rows = conform(store.read(source))
+    rows = check_documents(rows, dim) if need_document else rows.withColumn("reason", vector_problem(F.col("embedding"), dim))
     seen = Observation("copy_source")
     rows = rows.observe(
         seen, F.count(F.lit(1)).alias("source"), F.count_if(F.col("reason").isNull()).alias("ok")
@@ -95,10 +98,13 @@ def copy_index(store: IndexStore, source: str, dest: str, mode: str = ERROR,
 
 
 def copy_store(store: IndexStore, target: IndexStore) -> DataFrame:
-    """Copy every index of ``store`` to ``target``, which must not hold them yet: one row of counts per index."""
+    """Copy every index of ``store`` to ``target``, which must not hold them yet: one row of counts per index.
+
+    Documents move as they are; only those without a usable vector fail.
+    """
     spark = store.spark
     reports = [
-        copy_index(store, name, name, ERROR, target).report.frame(spark).select(F.lit(name).alias("index_name"), "*")
+        copy_index(store, name, name, ERROR, target, need_document=False).report.frame(spark).select(F.lit(name).alias("index_name"), "*")
         for name in store.names()
     ]
     return reduce(DataFrame.unionByName, reports)

@@ -33,7 +33,7 @@ from vecsift.plans import copy as copying
 from vecsift.plans import related
 from vecsift.plans.ann import assign_new_rows, build_cells, load_cells, place_new_rows, recall_by_probes, search_cells
 from vecsift.plans.search import answered_requests, refuse_empty, search_requests
-from vecsift.plans.textsearch import search_archive_by_text, search_comments, search_index_by_text
+from vecsift.plans.textsearch import ask, search_archive_by_text, search_comments, search_index_by_text
 from vecsift.session import fresh_work_dir
 from vecsift.sources.definitions import clone_definition, definitions_frame, dimension_of, encoder_of, read_definitions
 from vecsift.sources.index_store import INDEX_COLUMNS, IndexStore
@@ -453,6 +453,12 @@ def reembed_index(spark: SparkSession, folder: str) -> DataFrame:
     return build.reembed_index(store, STORIES, encoder).index
 
 
+def ask_index(spark: SparkSession, folder: str, question: str = "distributed systems at scale", n: int = 10) -> DataFrame:
+    """The stories that answer one question best, with question and number of hits as plain arguments."""
+    encoder = piece_encoder(PIECE_ENCODER, read_table(spark, folder, "encoder_pieces"))
+    return ask(embed(read_table(spark, folder, "vector_index").drop("embedding"), "document", encoder), question, encoder, n)
+
+
 def refresh_story_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The stories index with the scores and comment counts of the archive's latest captures."""
     store = attach_folder(spark, folder, "counts")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Time handling is written to be independent of
 # the session time zone, but UTC keeps displayed timestamps unsurprising.
@@ -58,3 +58,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/vecsift-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def write_once(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new work folder and read it back, so that later uses don't compute it again."""
+    path = fresh_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
