@@ -15,8 +15,10 @@ from vecsift.llm.line_dedup import remove_repeated_lines, repeated_spans
 from vecsift.llm.passages import remove_repeated_passages
 
 
+@pytest.mark.parametrize("range_bytes", [0, 200, 1 << 24])
 @pytest.mark.parametrize("keep", ["smallest", "largest"])
-def test_exact_duplicates_match_a_dictionary(odd_documents, keep):
+def test_exact_duplicates_match_a_dictionary(odd_documents, keep, range_bytes):
+    """Whether no text, some or all are dealt over slices, the groups are the same."""
     rows = [(r.doc_id, r.text) for r in odd_documents.collect()]
     groups = defaultdict(list)
     for doc_id, text in rows:
@@ -26,7 +28,7 @@ def test_exact_duplicates_match_a_dictionary(odd_documents, keep):
         (i, best(g := groups[brute.lower(t)]), len(g), i == best(g), hashlib.sha256(brute.lower(t).encode()).hexdigest())
         for i, t in rows
     )
-    assert sorted(tuple(r) for r in mark_duplicates(odd_documents, keep=keep).collect()) == want
+    assert sorted(tuple(r) for r in mark_duplicates(odd_documents, keep=keep, range_bytes=range_bytes).collect()) == want
 
 
 def test_exact_duplicates_without_rows_or_ids(spark, no_documents):
