@@ -74,7 +74,7 @@ class _Requests:
 class _Rows:
     """Index rows of one batch being scored: float64 and float32 vectors, ids."""
 
-    def __init__(self, x: np.ndarray, sq: np.ndarray, id_rank, id_text):
+    def __init__(self, x: np.ndarray, sq: np.ndarray, id_rank, id_text, grouped: bool = False):
         self.x64 = x
         self.x32 = _low_precision(x)
         self.sq = sq
@@ -82,6 +82,9 @@ class _Rows:
         self.id_rank = id_rank
         self.id_text = id_text
         self.norm_max = float(np.sqrt(sq.max())) if len(sq) else 0.0
+        # Rows with one id stand together when they are passages of one document.
+        self.starts = np.flatnonzero(np.r_[True, id_text[1:] != id_text[:-1]]) if grouped else None
+        self.group = np.repeat(np.arange(len(self.starts)), np.diff(np.r_[self.starts, len(sq)])) if grouped else None
 
     def named(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs (position in ``names``, row) with equal ids, by one lookup for each name."""
@@ -117,20 +120,21 @@ def _chunk_candidates(metric: str, q64: np.ndarray, q32: np.ndarray, qsq: np.nda
     A float32 matrix product picks, per query, every row whose approximate
     score is within a safe slack of the k-th best; only those pairs are
     scored again in double, ranked by rounded similarity and then id, and
-    cut to ``kk``.
+    cut to ``kk``. Of grouped rows, only the best one of each id counts.
     """
     approx = q32 @ rows.x32.T
     if metric == L2:
         approx = 2.0 * approx - rows.sq32[None, :]  # larger means nearer
     if qid_text is not None:
         approx[rows.named(qid_text)] = -np.inf
-    n = approx.shape[1]
+    by_id = approx if rows.starts is None else np.maximum.reduceat(approx, rows.starts, axis=1)
+    n = by_id.shape[1]
     kk = min(kk, n)
     if n > kk:
-        part = np.argpartition(-approx, kk - 1, axis=1)[:, :kk]
-        kth = np.take_along_axis(approx, part, axis=1).min(axis=1)
+        part = np.argpartition(-by_id, kk - 1, axis=1)[:, :kk]
+        kth = np.take_along_axis(by_id, part, axis=1).min(axis=1)
     else:
-        kth = approx.min(axis=1)
+        kth = by_id.min(axis=1)
     # Both sides are unit vectors for cosine; otherwise bound |q| |x| by the batch's largest |x|.
     qnorm = np.sqrt(qsq) if metric != COSINE else np.ones(len(qsq))
     xnorm = rows.norm_max if metric != COSINE else 1.0
@@ -155,14 +159,22 @@ def _chunk_candidates(metric: str, q64: np.ndarray, q32: np.ndarray, qsq: np.nda
             return None
     order = np.lexsort((rows.id_rank()[ci], -keys, ri))
     ri, ci, keys, sims = ri[order], ci[order], keys[order], sims[order]
+    if rows.group is not None:
+        best = _first_of_each(ri, rows.group[ci])
+        ri, ci, keys, sims = ri[best], ci[best], keys[best], sims[best]
     starts = np.r_[0, np.nonzero(np.diff(ri))[0] + 1]
     pos = np.arange(ri.size) - np.repeat(starts, np.diff(np.r_[starts, ri.size]))
     keep = pos < kk
     return ri[keep], ci[keep], keys[keep], sims[keep]
 
 
+def _first_of_each(q: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Positions, in order, where a pair (q, group) occurs for the first time."""
+    return np.sort(np.unique(q.astype(np.int64) * (int(group.max(initial=0)) + 1) + group, return_index=True)[1])
+
+
 def _score(asked: _Requests, batches: Iterator[pa.RecordBatch], *, metric: str, dim: int, id_col: str,
-           payload: Sequence[str], key_decimals: int, out_decimals: int | None) -> pa.Table | None:
+           payload: Sequence[str], key_decimals: int, out_decimals: int | None, part_col: str | None) -> pa.Table | None:
     """Each request's best rows among ``batches``, with ``_q``, the request's position."""
     best = None
     for rb in batches:
@@ -171,6 +183,9 @@ def _score(asked: _Requests, batches: Iterator[pa.RecordBatch], *, metric: str,
         if not sel.size or not len(asked.ks):
             continue
         ids = np.asarray(rb.column(id_col).cast(pa.string()).to_pylist(), dtype=str)[sel]
+        if part_col:
+            order = np.lexsort((rb.column(part_col).to_numpy()[sel], ids))
+            sel, ids = sel[order], ids[order]
 
         def id_rank(ids=ids):
             ranks = np.empty(len(ids), dtype=np.int64)
@@ -178,7 +193,7 @@ def _score(asked: _Requests, batches: Iterator[pa.RecordBatch], *, metric: str,
             return ranks
 
         x = xmat[sel] / np.sqrt(xsq[sel])[:, None] if metric == COSINE else xmat[sel]
-        rows = _Rows(x, xsq[sel], id_rank, ids)
+        rows = _Rows(x, xsq[sel], id_rank, ids, part_col is not None)
         parts = []
         step = max(1, _SCORE_CELLS // sel.size)
         for start in range(0, len(asked.ks), step):
@@ -198,7 +213,7 @@ def _score(asked: _Requests, batches: Iterator[pa.RecordBatch], *, metric: str,
             "similarity": pa.array(sims if out_decimals is None else np.round(sims, out_decimals)),
             **{c: taken.column(c) for c in taken.column_names},
         })
-        best = _keep_best(cand if best is None else pa.concat_tables([best, cand]), asked.ks, id_col)
+        best = _keep_best(cand if best is None else pa.concat_tables([best, cand]), asked.ks, id_col, part_col)
         # A request with all its hits takes only rows that reach the last of them.
         q = best.column("_q").to_numpy()
         last = np.flatnonzero(np.r_[q[1:] != q[:-1], True])
@@ -217,8 +232,12 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.Rec
                 yield int(part[a]), bool(is_row[a]), rb.slice(a, b - a)
 
 
-def _keep_best(cand: pa.Table, ks: np.ndarray, id_col: str) -> pa.Table:
-    order = cand.sort_by([("_q", "ascending"), ("_key", "descending"), (id_col, "ascending")])
+def _keep_best(cand: pa.Table, ks: np.ndarray, id_col: str, part_col: str | None) -> pa.Table:
+    parts = [(part_col, "ascending")] if part_col else []
+    order = cand.sort_by([("_q", "ascending"), ("_key", "descending"), (id_col, "ascending"), *parts])
+    if part_col and order.num_rows:
+        ids = order.column(id_col).combine_chunks().dictionary_encode().indices.to_numpy()
+        order = order.take(pa.array(_first_of_each(order.column("_q").to_numpy(), ids)))
     q = order.column("_q").to_numpy()
     if q.size == 0:
         return order
@@ -264,6 +283,7 @@ def knn_search(
     key_decimals: int = 12,
     out_decimals: int | None = None,
     exclude_same_id: bool = False,
+    part_col: str | None = None,
     cell_col: str | None = None,
     centroids: np.ndarray | None = None,
     n_probe: int = 0,
@@ -278,11 +298,15 @@ def knn_search(
     centroids are nearest to it. With ``cell_sizes``, it goes on to further cells
     until they hold the rows it asks for.
     ``exclude_same_id`` drops pairs whose ids are equal (self matches).
+    With ``part_col``, rows that share an id are numbered parts of one document: it
+    ranks by its best part, the first on ties, which is the row returned. Parts can't be searched by cells.
     """
+    if part_col and cell_col:
+        raise ValueError("parts of documents lie in different cells and can't be searched by them")
     if metric not in METRICS:
         raise ValueError(f"unknown metric {metric!r}; expected one of {METRICS}")
     spark = index.sparkSession
-    payload = [c for c in payload if c != id_col]
+    payload = [c for c in payload if c != id_col] + ([part_col] if part_col else [])
     # Equal vectors have equal rankings, unless each request leaves out a row of its own.
     name = F.col(query_id).cast("string") if exclude_same_id else F.lit(None).cast("string")
     kinds = {df.schema[c].dataType.elementType.simpleString() for df, c in ((index, vector_col), (queries, query_vector))}
@@ -331,7 +355,7 @@ def knn_search(
         + [scan.schema[c] for c in [id_col, *payload]]
     )
     arrow_schema = to_arrow_schema(out_type)
-    settings = dict(metric=metric, dim=dim, id_col=id_col, payload=payload, key_decimals=key_decimals, out_decimals=out_decimals)
+    settings = dict(metric=metric, dim=dim, id_col=id_col, payload=payload, key_decimals=key_decimals, out_decimals=out_decimals, part_col=part_col)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, runs in groupby(_runs(batches), key=lambda run: run[0]):

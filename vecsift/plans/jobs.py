@@ -30,13 +30,13 @@ from vecsift.operators.upsert import latest_per_key
 from vecsift.operators.validate import check_requests, check_writes
 from vecsift.plans import build
 from vecsift.plans import copy as copying
-from vecsift.plans import related
+from vecsift.plans import related, upkeep
 from vecsift.plans.ann import assign_new_rows, build_cells, load_cells, place_new_rows, recall_by_probes, search_cells
 from vecsift.plans.search import answered_requests, refuse_empty, search_requests
-from vecsift.plans.textsearch import ask, search_archive_by_text, search_comments, search_index_by_text
+from vecsift.plans.textsearch import ask, search_archive_by_text, search_comments, search_index_by_text, search_passages
 from vecsift.session import fresh_work_dir
 from vecsift.sources.definitions import clone_definition, definitions_frame, dimension_of, encoder_of, read_definitions
-from vecsift.sources.index_store import INDEX_COLUMNS, IndexStore
+from vecsift.sources.index_store import INDEX_COLUMNS, IndexStore, conform
 from vecsift.sources.tables import read_table, stream_path, table_path
 from vecsift.streaming.indexing import index_rows, start_indexing
 from vecsift.streaming.search import read_hits, start_search
@@ -422,6 +422,33 @@ def comment_search(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def passage_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged requests answered from the whole text of all stories, with the passage that matches best."""
+    return search_passages(
+        read_table(spark, folder, "archive_items"), read_table(spark, folder, "search_requests"), hashing_encoder()
+    )
+
+
+def fill_search_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive stories that logged requests would have found had they been indexed; they join the index."""
+    store = IndexStore(spark, fresh_work_dir(spark, "gaps"))
+    encoder = hashing_encoder()
+    store.create(STORIES, encoder.name, encoder.dim)
+    store.commit(STORIES, conform(embed(read_table(spark, folder, "vector_index").drop("embedding"), "document", encoder)))
+    return upkeep.fill_search_gaps(
+        store, STORIES, read_table(spark, folder, "archive_items"), read_table(spark, folder, "search_requests"), encoder
+    )
+
+
+def remove_hidden_stories(spark: SparkSession, folder: str) -> DataFrame:
+    """Both indexes without the stories that moderation has hidden since they were indexed."""
+    store = attach_folder(spark, folder, "hidden")
+    upkeep.remove_hidden(store, list(INDEX_TABLES), read_table(spark, folder, "archive_items"))
+    return reduce(
+        DataFrame.unionByName, [store.read(name).select(F.lit(name).alias("index_name"), *INDEX_COLUMNS) for name in INDEX_TABLES]
+    )
+
+
 JOB_TYPE = 3
 
 
