@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vecsift.functions.encoders import Encoder, hash_texts, hashing_encoder
 from vecsift.plans.build import build_index
@@ -61,8 +62,14 @@ def test_cumulative_build_replaces_selected_and_keeps_others(spark, scratch):
     assert got == {"9": "kept", "2": "Beta story", "1": "Alpha story"}
     assert {(r["id"], r["reason"]) for r in result.rejects.collect()} == {("3", "zero_vector")}
     assert calls.value == 3  # each selected story encoded exactly once
-    again = build_index(store, "s", _items(spark), enc).index
-    assert _rows(again) == _rows(result.index)
+    again = build_index(store, "s", _items(spark), enc)
+    assert _rows(again.index) == _rows(result.index)
+    assert again.embedded == 1  # only the refused story, which has no stored vector
+    longer = _items(spark).withColumn("text", F.when(F.col("id") == 1, "another body").otherwise(F.col("text")))
+    changed = build_index(store, "s", longer, enc)
+    assert changed.embedded == 2
+    vectors = {r["id"]: r["embedding"] for r in changed.index.collect()}
+    assert np.array_equal(vectors["1"], hash_texts(["Alpha story | URL: https://a.test/1 | another body"], 64)[0])
 
 
 def test_build_refuses_other_encoder(spark, scratch):

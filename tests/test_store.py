@@ -139,24 +139,21 @@ def test_upsert_is_idempotent(spark, store):
     assert _titles(tie) == {"1": "x", "2": "c", "3": "d"}
 
 
-def test_appended_deltas_merge_on_read_and_compact(spark, store):
-    store.append("dest", _rows(spark, [("2", "c"), ("3", "d")]))
-    store.append("dest", _rows(spark, [("3", "e")]))
+def test_upserts_follow_each_other(spark, store):
+    store.upsert("dest", _rows(spark, [("2", "c"), ("3", "d")]))
+    store.upsert("dest", _rows(spark, [("3", "e")]))
     assert _titles(store.read("dest")) == {"1": "a", "2": "c", "3": "e"}
-    assert len(store.current("dest")["deltas"]) == 2
-    store.append("dest", _rows(spark, [("4", "f")]))
-    store.compact("dest")
-    assert store.current("dest")["deltas"] == []
+    store.upsert("dest", _rows(spark, [("4", "f")]))
     assert _titles(store.read("dest")) == {"1": "a", "2": "c", "3": "e", "4": "f"}
 
 
-def test_appended_deltas_respect_the_version_column(spark, scratch):
+def test_upserts_respect_the_version_column(spark, scratch):
     s = IndexStore(spark, scratch)
     s.create("v", "enc", DIM)
     base = _rows(spark, [("1", "a"), ("2", "b")]).withColumn("v", F.lit(5))
     s.commit("v", base)
-    s.append("v", _rows(spark, [("1", "late"), ("3", "new")]).withColumn("v", F.lit(3)), newer="v")
-    s.append("v", _rows(spark, [("2", "newer"), ("3", "older")]).withColumn("v", F.when(F.col("id") == "2", 9).otherwise(1)), newer="v")
+    s.upsert("v", _rows(spark, [("1", "late"), ("3", "new")]).withColumn("v", F.lit(3)), newer="v")
+    s.upsert("v", _rows(spark, [("2", "newer"), ("3", "older")]).withColumn("v", F.when(F.col("id") == "2", 9).otherwise(1)), newer="v")
     assert _titles(s.read("v")) == {"1": "a", "2": "newer", "3": "new"}
 
 
@@ -184,10 +181,10 @@ def test_copy_between_two_stores(spark, store, scratch):
     assert _titles(target.read("dest")) == {"1": "a", "2": "b"}
 
 
-def test_appended_rows_may_lack_fields_and_follow_different_rules(spark, store):
+def test_new_rows_may_lack_fields_and_follow_different_rules(spark, store):
     store.commit("dest", store.read("dest").withColumn("v", F.lit(5)))
-    store.append("dest", _rows(spark, [("1", "plain")]))
-    store.append("dest", _rows(spark, [("2", "late")]).withColumn("v", F.lit(3)), newer="v")
+    store.upsert("dest", _rows(spark, [("1", "plain")]))
+    store.upsert("dest", _rows(spark, [("2", "late")]).withColumn("v", F.lit(3)), newer="v")
     assert _titles(store.read("dest")) == {"1": "plain", "2": "b"}
 
 

@@ -182,7 +182,7 @@ def piece_encoder(name: str, pieces: DataFrame) -> Encoder:
                     used, times = np.unique(numbers, return_counts=True)
                     out[i] = times @ vectors[used]
             length = np.linalg.norm(out, axis=1, keepdims=True)
-            return np.divide(out, length, out=np.zeros_like(out), where=length > 0).astype(np.float32)
+            return np.divide(out, length, out=np.zeros_like(out), where=length > 0)
 
         return encode
 
@@ -218,27 +218,29 @@ def sentence_encoder(name: str, model: str, dim: int, batch_size: int = 64, devi
     return Encoder(name, dim, loader, ("sentence", model))
 
 
-def _embed_udf(encoder: Encoder):
-    @F.pandas_udf(T.ArrayType(T.FloatType()))
+def _embed_udf(encoder: Encoder, double: bool):
+    @F.pandas_udf(T.ArrayType(T.DoubleType() if double else T.FloatType()))
     def embed_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encode = encoder.load()
         for texts in batches:
             values = texts.tolist()
             present = [t is not None for t in values]
-            matrix = encode(values)
+            matrix = encode(values).astype(np.float64 if double else np.float32, copy=False)
             yield pd.Series([row if ok else None for row, ok in zip(list(matrix), present)])
 
     return embed_batches
 
 
-def embed(df: DataFrame, text_col: str, encoder: Encoder, out_col: str = "embedding") -> DataFrame:
+def embed(df: DataFrame, text_col: str, encoder: Encoder, out_col: str = "embedding", double: bool = False) -> DataFrame:
     """Add ``out_col`` with the encoder's vector of ``text_col`` (NULL text gives NULL).
 
+    Indexes hold single precision; ``double`` keeps what the encoder computes.
+
     The UDF is marked non-deterministic so that Catalyst never evaluates it
     twice for one row (for example when a filter on the vector is pushed below
     a projection).
     """
-    udf = _embed_udf(encoder).asNondeterministic()
+    udf = _embed_udf(encoder, double).asNondeterministic()
     return df.withColumn(out_col, udf(F.col(text_col)))
 
 

@@ -31,17 +31,9 @@ def upsert(old: DataFrame, new: DataFrame, key: str = "id", *, newer: str | None
     replaces a stored row whose ``newer`` value is not larger, so late,
     older data never overwrites newer data.
     """
-    cols = old.columns
-    new = new.select(*cols)
-    if newer is None:
-        return old.join(new.select(key), key, "left_anti").unionByName(new)
-    o = old.select(F.col(key).alias("_ok"), F.struct(*cols).alias("_o"))
-    n = new.select(F.col(key).alias("_nk"), F.struct(*cols).alias("_n"))
-    joined = o.join(n, o["_ok"] == n["_nk"], "full_outer")
-    take_new = F.col("_nk").isNotNull() & (
-        F.col("_ok").isNull()
-        | F.col(f"_o.{newer}").isNull()
-        | (F.col(f"_n.{newer}") >= F.col(f"_o.{newer}"))
-    )
-    row = F.when(take_new, F.col("_n")).otherwise(F.col("_o"))
-    return joined.select(row.alias("_r")).select(*[F.col(f"_r.{c}").alias(c) for c in cols])
+    new = new.select(*old.columns)
+    if newer:
+        late = F.col(newer).isNotNull() & ~F.coalesce(F.col("_newer") >= F.col(newer), F.lit(False))
+        outdated = old.select(key, newer).join(new.select(key, F.col(newer).alias("_newer")), key).where(late)
+        new = new.join(outdated, key, "left_anti")
+    return old.join(new.select(key), key, "left_anti").unionByName(new)

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from vecsift.functions.encoders import Encoder, embed
 from vecsift.functions.times import normalize_time, sent_time_problem
+from vecsift.functions.vectors import is_valid_vector
 from vecsift.operators.selection import (
     DEFAULT_LIMIT, DEFAULT_MIN_SCORE, DEFAULT_YEARS, select_comments, select_stories, story_documents,
 )
 from vecsift.operators.upsert import latest_per_key
 from vecsift.operators.validate import check_documents, check_writes
+from vecsift.session import write_once
 from vecsift.sources.definitions import DIMENSION_KEY, ENCODER_KEY, new_definition
 from vecsift.sources import fs
 from vecsift.sources.index_store import INDEX_COLUMNS, INDEX_SCHEMA, IndexStore, conform
@@ -29,12 +31,13 @@ from vecsift.sources.index_store import INDEX_COLUMNS, INDEX_SCHEMA, IndexStore,
 
 @dataclass
 class BuildResult:
-    """The index after a build, the refused stories and the accepted and refused counts."""
+    """The index after a build, the refused stories, and how many were accepted, refused and embedded."""
 
     index: DataFrame
     rejects: DataFrame
     accepted: int
     rejected: int
+    embedded: int
 
 
 def _stage(store: IndexStore, name: str, rows: DataFrame, label: str) -> tuple[DataFrame, int, int, str]:
@@ -69,6 +72,20 @@ def embed_documents(docs: DataFrame, encoder: Encoder, spread: int | None) -> Da
     return embed(docs, "document", encoder)
 
 
+def embed_changed(docs: DataFrame, index: DataFrame, encoder: Encoder, spread: int | None) -> tuple[DataFrame, int]:
+    """Vectors for index rows, and how many of them had to be embedded.
+
+    A document that ``index`` holds under the same id, with a usable vector, keeps that vector. Texts
+    are compared by digest, so the join moves no stored document.
+    """
+    digest = F.sha2("document", 256).alias("_text")
+    stored = index.where(is_valid_vector("embedding", encoder.dim)).select("id", digest, "embedding")
+    docs = write_once(docs.select("*", digest).join(stored, ["id", "_text"], "left").drop("_text"), "documents")
+    known, changed = docs.where("embedding IS NOT NULL"), docs.where("embedding IS NULL").drop("embedding")
+    n = changed.count()
+    return (embed_documents(changed, encoder, spread).unionByName(known) if n else known), n
+
+
 def build_index(
     store: IndexStore,
     name: str,
@@ -86,7 +103,7 @@ def build_index(
 
     Without ``clear`` the build is cumulative: stored rows whose id is not
     selected stay, selected ids are replaced whole, and the index's encoder
-    must be ``encoder``. With ``clear`` the new version holds only this
+    must be ``encoder``. Only documents whose text changed are embedded. With ``clear`` the new version holds only this
     build's rows and records ``encoder``'s name and length; the previous rows
     remain readable until it is committed. With ``comments`` recent comments
     are indexed instead of stories.
@@ -102,16 +119,19 @@ def build_index(
     else:
         docs = story_documents(select_stories(items, min_score, years, limit, exact_years))
         spread = spark.sparkContext.defaultParallelism if limit is not None else None
-    embedded = embed_documents(docs, encoder, spread)
+    if clear:
+        embedded, n_embedded = embed_documents(docs, encoder, spread), None
+    else:
+        embedded, n_embedded = embed_changed(docs, store.read(name), encoder, spread)
     staged, ok, bad, staged_path = _stage(store, name, check_documents(embedded, encoder.dim), "build")
     accepted = conform(staged.where(F.col("reason").isNull()))
     rejects = _record_rejects(store, name, staged.where(F.col("reason").isNotNull()).select("id", "reason"), "build")
     if clear:
         _replace_rows(store, name, accepted, encoder)
     else:
-        store.append(name, accepted)
+        store.upsert(name, accepted)
     fs.delete_own(spark, staged_path)
-    return BuildResult(store.read(name), rejects, ok, bad)
+    return BuildResult(store.read(name), rejects, ok, bad, ok + bad if n_embedded is None else n_embedded)
 
 
 def _replace_rows(store: IndexStore, name: str, rows: DataFrame, encoder: Encoder) -> None:
@@ -156,9 +176,9 @@ def add_stories(
     staged, ok, bad, staged_path = _stage(store, name, checked, "stories")
     rejects = _record_rejects(store, name, staged.where(F.col("reason").isNotNull()).select("id", "reason"), "stories")
     accepted = staged.where(F.col("reason").isNull()).select("_order", *INDEX_COLUMNS)
-    store.append(name, conform(latest_per_key(accepted, "id", ["_order"])))
+    store.upsert(name, conform(latest_per_key(accepted, "id", ["_order"])))
     fs.delete_own(store.spark, staged_path)
-    return BuildResult(store.read(name), rejects, ok, bad)
+    return BuildResult(store.read(name), rejects, ok, bad, ok + bad)
 
 
 def reembed_index(store: IndexStore, name: str, encoder: Encoder) -> BuildResult:
@@ -173,7 +193,7 @@ def reembed_index(store: IndexStore, name: str, encoder: Encoder) -> BuildResult
     rejects = _record_rejects(store, name, staged.where(F.col("reason").isNotNull()).select("id", "reason"), "reembed")
     _replace_rows(store, name, conform(staged.where(F.col("reason").isNull())), encoder)
     fs.delete_own(store.spark, staged_path)
-    return BuildResult(store.read(name), rejects, ok, bad)
+    return BuildResult(store.read(name), rejects, ok, bad, ok + bad)
 
 
 def refresh_counts(store: IndexStore, name: str, items: DataFrame) -> DataFrame:
@@ -189,7 +209,7 @@ def refresh_counts(store: IndexStore, name: str, items: DataFrame) -> DataFrame:
     counts = F.struct("score", "comments")
     changed = stored.select("id", counts.alias("was")).join(latest, "id").where("NOT was <=> now").select("id", "now")
     rows = stored.join(changed, "id").withColumns({"score": F.col("now.score"), "comments": F.col("now.comments")})
-    store.append(name, rows.select(stored.columns))
+    store.upsert(name, rows.select(stored.columns))
     return store.read(name)
 
 
@@ -226,7 +246,7 @@ def apply_writes(store: IndexStore, name: str, writes: DataFrame) -> WriteResult
     latest = conform(latest_per_key(valid, "id", ["seq"]).drop("seq"))
     meta = dict(store.meta(name))
     meta["applied_batch_id"] = int(last)
-    store.append(name, latest, meta=meta)
+    store.upsert(name, latest, meta=meta)
     batches = staged.select("batch_id").distinct().count()
     fs.delete_own(store.spark, staged_path)
     return WriteResult(store.read(name), rejects, batches)

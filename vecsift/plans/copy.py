@@ -2,9 +2,8 @@
 
 Counts are gathered with ``DataFrame.observe`` while the copy is written, so
 the source is read once. The destination switches to the new version only
-after it has been written completely. An append is written as a delta of the
-destination, which readers merge by id, so the destination's rows are not
-rewritten.
+after it has been written completely. An append joins the copied rows to
+the destination's by id.
 """
 
 from __future__ import annotations
@@ -84,7 +83,7 @@ def copy_index(store: IndexStore, source: str, dest: str, mode: str = ERROR,
     )
     accepted = rows.where(F.col("reason").isNull()).select(*INDEX_COLUMNS)
     if present and mode == APPEND:
-        version = target.append(dest, accepted)
+        version = target.upsert(dest, accepted)
     else:
         version = target.commit(dest, accepted, clone_definition(src_def), meta={})
     final_rows = target.read(dest).count()

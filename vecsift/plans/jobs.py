@@ -30,14 +30,15 @@ from vecsift.operators.upsert import latest_per_key
 from vecsift.operators.validate import check_requests, check_writes
 from vecsift.plans import build
 from vecsift.plans import copy as copying
-from vecsift.plans import related, upkeep
+from vecsift.plans import evaluate, related, upkeep
 from vecsift.plans.ann import assign_new_rows, build_cells, load_cells, place_new_rows, recall_by_probes, search_cells
 from vecsift.plans.search import answered_requests, refuse_empty, search_requests
 from vecsift.plans.textsearch import ask, search_archive_by_text, search_comments, search_index_by_text, search_passages
-from vecsift.session import fresh_work_dir
+from vecsift.session import fresh_work_dir, write_once
 from vecsift.sources.definitions import clone_definition, definitions_frame, dimension_of, encoder_of, read_definitions
 from vecsift.sources.index_store import INDEX_COLUMNS, IndexStore, conform
 from vecsift.sources.tables import read_table, stream_path, table_path
+from vecsift.streaming.alerts import read_alerts, start_alerts
 from vecsift.streaming.indexing import index_rows, start_indexing
 from vecsift.streaming.search import read_hits, start_search
 
@@ -480,6 +481,17 @@ def reembed_index(spark: SparkSession, folder: str) -> DataFrame:
     return build.reembed_index(store, STORIES, encoder).index
 
 
+def compare_encoders(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the word-hashing and the word-piece encoder find indexed stories by their titles.
+
+    The mean results of each encoder are written to a ``report`` table under a new work folder.
+    """
+    encoders = [hashing_encoder(name="word-hashing"), piece_encoder(PIECE_ENCODER, read_table(spark, folder, "encoder_pieces"))]
+    ranks = write_once(evaluate.compare_encoders(read_table(spark, folder, "vector_index"), encoders), "encoder-ranks")
+    evaluate.encoder_report(ranks).write.parquet(fresh_work_dir(spark, "encoders") + "/report")
+    return ranks
+
+
 def ask_index(spark: SparkSession, folder: str, question: str = "distributed systems at scale", n: int = 10) -> DataFrame:
     """The stories that answer one question best, with question and number of hits as plain arguments."""
     encoder = piece_encoder(PIECE_ENCODER, read_table(spark, folder, "encoder_pieces"))
@@ -531,6 +543,18 @@ def live_search_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_hits(spark, f"{work}/hits")
 
 
+def search_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved searches told once of every story that matches them well, as the archive arrives on a stream."""
+    work = fresh_work_dir(spark, "stream-alerts")
+    schema = read_table(spark, folder, "archive_items").schema
+    query = start_alerts(
+        spark, stream_path(folder, "archive_items"), schema, read_table(spark, folder, "search_requests"), hashing_encoder(),
+        f"{work}/alerts", f"{work}/checkpoint",
+    )
+    query.awaitTermination()
+    return read_alerts(spark, f"{work}/alerts")
+
+
 # -- hybrid ranking and model inference ------------------------------------
 
 def hybrid_search(spark: SparkSession, folder: str) -> DataFrame:

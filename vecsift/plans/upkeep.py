@@ -56,5 +56,5 @@ def fill_search_gaps(
     wanted = hits.groupBy("id").agg(F.count("*").alias("requests"), F.min("rank").alias("best_rank"))
     found = write_once(absent.join(wanted, "id"), "found-stories")
     if not found.isEmpty():
-        store.append(name, found)
+        store.upsert(name, found)
     return found.select("id", "document", "requests", "best_rank")

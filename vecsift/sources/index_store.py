@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vecsift.operators.upsert import latest_per_key, upsert
+from vecsift.operators.upsert import upsert
+from vecsift.session import write_once
 from vecsift.sources import fs
 from vecsift.sources.definitions import dimension_of, encoder_of, new_definition
 
@@ -39,8 +39,6 @@ INDEX_SCHEMA = T.StructType([
     T.StructField("embedding", T.ArrayType(T.FloatType())),
 ])
 INDEX_COLUMNS = tuple(f.name for f in INDEX_SCHEMA.fields)
-# Order of delta rows: the version that wrote them.
-DELTA_SEQ = "_delta_version"
 
 
 class IndexRefused(RuntimeError):
@@ -114,7 +112,7 @@ class IndexStore:
         return dict(self._require(name).get("meta") or {})
 
     def _commit_pointer(self, name: str, data: str | None, definition: dict, schema: T.StructType,
-                        meta: dict | None, deltas: list | None = None) -> int:
+                        meta: dict | None) -> int:
         nums = self._version_numbers(name)
         version = (nums[-1] + 1) if nums else 1
         fs.make_dirs(self.spark, self._versions_dir(name))
@@ -124,35 +122,18 @@ class IndexStore:
             "definition": definition,
             "schema": schema.json(),
             "meta": meta or {},
-            "deltas": deltas or [],
         }
         fs.write_text_new(self.spark, f"{self._versions_dir(name)}/{version:08d}.json", json.dumps(body))
         return version
 
     # -- reading --------------------------------------------------------
     def read(self, name: str) -> DataFrame:
-        """All rows of the current version, in no set order.
-
-        Rows appended as deltas since the last full version are merged in by
-        key: the newest delta row per key replaces the stored row (or, with a
-        version column, only a stored row that is not newer).
-        """
+        """All rows of the current version, in no set order."""
         cur = self._require(name)
         schema = T.StructType.fromJson(json.loads(cur["schema"]))
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
         if cur["data"] is None:
-            base = self.spark.createDataFrame([], schema)
-        else:
-            base = self.spark.read.parquet(cur["data"]).select(*cols)
-        deltas = cur.get("deltas") or []
-        if not deltas:
-            return base
-        rows = base
-        for (key, newer), run in groupby(deltas, lambda d: (d["key"], d["newer"])):
-            written = self.spark.read.parquet(*[d["path"] for d in run]).select(*schema.names, DELTA_SEQ)
-            latest = latest_per_key(written, key, ([newer] if newer else []) + [DELTA_SEQ])
-            rows = upsert(rows, latest.select(*cols), key, newer=newer)
-        return rows
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(cur["data"]).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
     # -- writing --------------------------------------------------------
     def attach(self, name: str, data_path: str | None, definition: dict[str, str], meta: dict | None = None) -> int:
@@ -180,32 +161,20 @@ class IndexStore:
         rows.write.mode("errorifexists").parquet(data)
         return self._commit_pointer(name, data, dict(definition), rows.schema, meta)
 
-    def append(self, name: str, rows: DataFrame, *, key: str = "id", newer: str | None = None,
+    def upsert(self, name: str, rows: DataFrame, *, key: str = "id", newer: str | None = None,
                meta: dict | None = None) -> int:
-        """Upsert rows by writing them as a delta beside the current data.
+        """Write the next version with ``rows``, one per key, in place of the stored rows with their keys.
 
-        Readers merge the deltas by ``key`` in the order they were written; the
-        later row wins or, with ``newer``, the row with the larger value.
-        Fields of the index that ``rows`` lack are NULL. ``compact`` merges the
-        deltas into a full version.
+        With ``newer``, a stored row with a larger value stays. Fields of the index that ``rows`` lack
+        are NULL. ``rows`` is computed once, however large the index.
         """
-        cur = self._require(name)
-        schema = T.StructType.fromJson(json.loads(cur["schema"]))
-        version = self._version_numbers(name)[-1] + 1
-        path = f"{self.root}/{name}/delta-{version:08d}-{uuid.uuid4().hex[:12]}"
+        stored = self.read(name)
         fields = [
             (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields
+            for f in stored.schema.fields
         ]
-        rows.select(*fields, F.lit(version).cast("bigint").alias(DELTA_SEQ)).write.mode("errorifexists").parquet(path)
-        return self._commit_pointer(
-            name, cur["data"], dict(cur["definition"]), schema, meta if meta is not None else cur.get("meta"),
-            [*(cur.get("deltas") or []), {"path": path, "key": key, "newer": newer}],
-        )
-
-    def compact(self, name: str) -> int:
-        """Write the merged rows as one full version, so that readers have no deltas to merge."""
-        return self.commit(name, self.read(name))
+        new = write_once(rows.select(*fields), "new-rows")
+        return self.commit(name, upsert(stored, new, key, newer=newer), meta=meta)
 
     def commit_empty(self, name: str, definition: dict[str, str], schema: T.StructType = INDEX_SCHEMA,
                      meta: dict | None = None) -> int:

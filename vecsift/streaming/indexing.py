@@ -61,13 +61,9 @@ def upsert_batch(store: IndexStore, name: str, encoder: Encoder, batch: DataFram
     meta = dict(meta) | {STREAMS_KEY: applied | {stream: int(epoch)}}
     old = store.read(name)
     if VERSION_COL not in old.columns:
-        # First batch into an index without capture times: write a full version
-        # that carries the column, so later batches can be appended as deltas.
-        old = old.withColumn(VERSION_COL, F.lit(None).cast("timestamp_ntz"))
-        store.commit(name, upsert(conform(old, (VERSION_COL,)), new, "id", newer=VERSION_COL), meta=meta)
-    else:
-        # Only the micro-batch is written; readers merge it by id, newest capture first.
-        store.append(name, new, key="id", newer=VERSION_COL, meta=meta)
+        # An index that no stream has written yet has no capture times.
+        old = conform(old.withColumn(VERSION_COL, F.lit(None).cast("timestamp_ntz")), (VERSION_COL,))
+    store.commit(name, upsert(old, new, "id", newer=VERSION_COL), meta=meta)
     fs.delete_own(store.spark, staged_path)
 
 
