@@ -11,7 +11,7 @@ from vecsift.llm.decontaminate import find_benchmark
 from vecsift.llm.jobs import URL_RULES, held_out, languages, quality_scores
 from vecsift.llm.language import fit_languages, identify_languages
 from vecsift.llm.quality import fit_quality, score_quality
-from vecsift.llm.url_filter import count_terms, judge_urls
+from vecsift.llm.url_filter import build_matcher, find_terms, judge_urls
 
 
 def _hits(found):
@@ -47,11 +47,33 @@ def test_benchmark_search_on_the_test_tables(spark, sf001, sample):
 
 
 def test_terms_count_as_whole_words_only():
-    strict, soft = ("casino",), ("free", "bets", "bet")
-    assert count_terms("http://casino.test/", strict, soft) == (1, 0)
-    assert count_terms("http://occasinos.test/", strict, soft) == (0, 0)
-    assert count_terms("http://FREE-bets.test/free", strict, soft) == (0, 2)
-    assert count_terms(None, strict, soft) == count_terms("", strict, soft) == (0, 0)
+    matcher = build_matcher({"casino": 2, "free": 1, "bets": 1, "bet": 1})
+    assert find_terms("http://casino.test/", matcher) == {"casino": 2}
+    assert find_terms("http://occasinos.test/", matcher) == {}
+    assert find_terms("http://FREE-bets.test/free", matcher) == {"free": 1, "bets": 1}
+    assert find_terms(None, matcher) == find_terms("", matcher) == find_terms("http://free.test", build_matcher({})) == {}
+
+
+def test_thousands_of_weighted_terms_match_a_scan_for_each(spark):
+    """Invented terms and links; some terms hold others, repeat, or have no weight."""
+    rng = random.Random(5)
+    terms = [("".join(rng.choices("abé-1", k=rng.randint(1, 6))), rng.randint(1, 3)) for _ in range(4000)]
+    urls = ["http://" + "".join(rng.choices("abé-1/.B", k=rng.randint(0, 40))) for _ in range(60)] + [None, ""]
+    weights = {}
+    for term, weight in terms:
+        weights[term] = max(weight, weights.get(term, 0))
+
+    def weigh(url):
+        text = f" {(url or '').lower()} "
+        places = {t: [i for i in range(1, len(text)) if text.startswith(t, i)] for t in weights}
+        found = [t for t, at in places.items() if any(not text[i - 1].isalnum() and not text[i + len(t)].isalnum() for i in at)]
+        return sum(weights[t] >= 3 for t in found), sum(weights[t] for t in found)
+
+    vocabulary = spark.createDataFrame([*terms, (None, 3), ("", 3), ("http", None), ("http", 0)], "term string, weight int")
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: (r.strict_hits, r.weight, r.verdict) for r in judge_urls(pages, vocabulary=vocabulary, reject_weight=3).collect()}
+    assert got == {i: (*(w := weigh(url)), "block" if w[1] >= 3 else "allow") for i, url in enumerate(urls)}
+    assert {r.verdict for r in judge_urls(pages, vocabulary=vocabulary.limit(0)).collect()} == {"allow"}
 
 
 def test_rules_and_terms_decide(spark):

@@ -1,56 +1,66 @@
 """URL filter: host rules first, then a weighted vocabulary found by Aho-Corasick.
 
-One strict term rejects a URL; soft terms reject it when several different
-ones occur. A term counts only as a whole word: no letter or digit may touch it.
+Every term has a weight, and different terms of a URL add up. A strict term reaches
+``REJECT_WEIGHT`` alone; soft terms reject a URL when several different ones occur. A term
+counts only as a whole word: no letter or digit may touch it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
+import csv
+from collections.abc import Iterator, Mapping, Sequence
+from pathlib import Path
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Terms that reject a URL alone.
-STRICT_TERMS = (
-    "adult", "casino", "casinos", "escort", "escorts", "gambling", "hentai", "malware", "phishing",
-    "porn", "porno", "sex", "spam", "viagra", "warez", "xxx",
-)
-# Terms that reject a URL together with others of this list.
-SOFT_TERMS = (
-    "ads", "bet", "bets", "betting", "bonus", "cam", "cams", "cheap", "crack", "dating", "deals", "discount",
-    "free", "hot", "jackpot", "loan", "loans", "nude", "pharmacy", "pills", "poker", "slots", "torrent",
-    "track", "tracker", "tracking", "win", "winner",
-)
-MIN_SOFT_TERMS = 2
-
-
-@lru_cache(maxsize=8)
-def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Automaton:
-    found = ahocorasick.Automaton()
-    for terms, is_strict in ((soft, False), (strict, True)):
-        for term in terms:
-            found.add_word(term.lower(), (term.lower(), is_strict))
-    found.make_automaton()
+REJECT_WEIGHT = 2
+# A vocabulary is a setting, not data: a larger one is refused.
+MAX_TERMS = 1_000_000
+DEFAULT_TERMS = Path(__file__).with_name("url_terms.csv")
+
+
+def default_vocabulary(spark: SparkSession) -> DataFrame:
+    """The terms that come with the library, as a table of term and weight."""
+    with DEFAULT_TERMS.open(encoding="utf-8", newline="") as lines:
+        return spark.createDataFrame([(r["term"], int(r["weight"])) for r in csv.DictReader(lines)], "term string, weight int")
+
+
+def _weights(vocabulary: DataFrame) -> dict[str, int]:
+    """Weight of each lower-cased term; the largest of repeated ones. NULL and empty terms and those without weight are left out."""
+    terms = vocabulary.where("term != '' AND weight > 0").select("term", F.col("weight").cast("int").alias("weight"))
+    rows = terms.limit(MAX_TERMS + 1).collect()
+    if len(rows) > MAX_TERMS:
+        raise ValueError(f"a vocabulary has up to {MAX_TERMS} terms")
+    weights: dict[str, int] = {}
+    for term, weight in rows:
+        weights[term.lower()] = max(weight, weights.get(term.lower(), 0))
+    return weights
+
+
+def build_matcher(weights: Mapping[str, int]) -> ahocorasick.Automaton:
+    """An automaton that finds all terms in one pass over a text."""
+    matcher = ahocorasick.Automaton()
+    for term, weight in weights.items():
+        matcher.add_word(term, (term, weight))
+    matcher.make_automaton()
+    return matcher
+
+
+def find_terms(url: str | None, matcher: ahocorasick.Automaton) -> dict[str, int]:
+    """The different terms that stand as whole words in ``url``, with their weights."""
+    found: dict[str, int] = {}
+    if url and len(matcher):
+        text = url.lower()
+        for last, (term, weight) in matcher.iter(text):
+            first = last - len(term) + 1
+            if (first == 0 or not text[first - 1].isalnum()) and (last + 1 == len(text) or not text[last + 1].isalnum()):
+                found[term] = weight
     return found
 
 
-def count_terms(url: str | None, strict: tuple[str, ...], soft: tuple[str, ...]) -> tuple[int, int]:
-    """Number of different strict and soft terms that stand as whole words in ``url``."""
-    if not url or not (strict or soft):
-        return 0, 0
-    text, hits = url.lower(), set()
-    for last, (term, is_strict) in _automaton(strict, soft).iter(text):
-        first = last - len(term) + 1
-        if (first == 0 or not text[first - 1].isalnum()) and (last + 1 == len(text) or not text[last + 1].isalnum()):
-            hits.add((term, is_strict))
-    n_strict = sum(is_strict for _, is_strict in hits)
-    return n_strict, len(hits) - n_strict
-
-
 def url_parts(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path; both empty when the URL is null or has no ``://``."""
     rest = F.coalesce(F.regexp_extract(url, r"(?s)^.*?://(.*)$", 1), F.lit(""))
@@ -77,24 +87,28 @@ def judge_urls(
     id_col: str = "page_id",
     url_col: str = "url",
     rules: Sequence[tuple[str, str]] = (),
-    strict_terms: Sequence[str] = STRICT_TERMS,
-    soft_terms: Sequence[str] = SOFT_TERMS,
-    min_soft_terms: int = MIN_SOFT_TERMS,
+    vocabulary: DataFrame | None = None,
+    reject_weight: int = REJECT_WEIGHT,
 ) -> DataFrame:
-    """One row per page: id, host, path, rule, strict_hits, soft_hits and verdict (allow or block).
+    """One row per page: id, host, path, rule, strict_hits, soft_hits, weight and verdict (allow or block).
 
-    The longest fitting rule decides; without one, the terms do. A null or
+    The longest fitting rule decides; without one, the terms of ``vocabulary`` do, a table of term and weight. A
+    URL is blocked when its different terms weigh ``reject_weight`` or more together. A null or
     empty URL holds no terms and is allowed. Only the two named columns are read.
     """
-    strict, soft = tuple(strict_terms), tuple(soft_terms)
+    spark = pages.sparkSession
+    shared = spark.sparkContext.broadcast(_weights(default_vocabulary(spark) if vocabulary is None else vocabulary))
 
-    @F.pandas_udf("struct<strict:int,soft:int>")
+    @F.pandas_udf("struct<strict:int,soft:int,weight:long>")
     def terms(urls: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        matcher = build_matcher(shared.value)
         for batch in urls:
-            yield pd.DataFrame([count_terms(url, strict, soft) for url in batch], columns=["strict", "soft"])
+            found = [find_terms(url, matcher).values() for url in batch]
+            strict = [sum(w >= reject_weight for w in weights) for weights in found]
+            yield pd.DataFrame({"strict": strict, "soft": [len(w) - n for w, n in zip(found, strict)], "weight": [sum(w) for w in found]})
 
     host, path = url_parts(F.col("url"))
-    rejected = (F.col("terms.strict") > 0) | (F.col("terms.soft") >= min_soft_terms)
+    rejected = F.col("terms.weight") >= reject_weight
     return (
         pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"))
         .withColumns({"host": host, "path": path, "terms": terms("url")})
@@ -106,6 +120,7 @@ def judge_urls(
             F.col("fit.rule").alias("rule"),
             F.col("terms.strict").alias("strict_hits"),
             F.col("terms.soft").alias("soft_hits"),
+            F.col("terms.weight").alias("weight"),
             F.coalesce("fit.verdict", F.when(rejected, "block").otherwise("allow")).alias("verdict"),
         )
     )
