@@ -6,7 +6,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from vecsift.functions.encoders import embed, hash_texts, hashing_encoder
+from vecsift.functions.encoders import embed, even_batches, hash_texts, hashing_encoder
 
 TEXTS = [
     "Hello world", "  hello   WORLD\n", "", "   \t", None, "naïve café ｆｕｌｌ ﬁ 日本語 42",
@@ -79,3 +79,20 @@ def test_sentence_adapter_with_a_stub_model(monkeypatch):
     wrong = sentence_encoder("stub", "stub-model", 4).loader()
     with pytest.raises(ValueError):
         wrong(["x"])
+
+
+def test_batches_have_a_bounded_padded_size():
+    lengths = [5, 900, 0, 40, 5000, 40, 7, 1000, 3] * 7
+    batches = [b.tolist() for b in even_batches(lengths, 1000)]
+    assert sorted(i for b in batches for i in b) == list(range(len(lengths)))
+    assert all(len(b) == 1 or len(b) * max(lengths[i] for i in b) <= 1000 for b in batches)
+    assert len(batches) < len(lengths) / 2
+    assert list(even_batches([])) == []
+
+
+def test_texts_of_any_length_keep_their_vectors(spark):
+    texts = ["b " * 700_000, None, "one two", "", "c " * 900_000, "two"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").coalesce(1)
+    got = {r.i: r.embedding for r in embed(rows, "text", hashing_encoder()).collect()}
+    assert got[1] is None
+    assert all(np.array_equal(got[i], hash_texts([t], 64)[0]) for i, t in enumerate(texts) if t is not None)

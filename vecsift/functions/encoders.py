@@ -218,15 +218,31 @@ def sentence_encoder(name: str, model: str, dim: int, batch_size: int = 64, devi
     return Encoder(name, dim, loader, ("sentence", model))
 
 
+# Characters that an encoder gets at once, each text counted as long as the longest beside it.
+BATCH_CHARS = 1 << 20
+
+
+def even_batches(lengths: list[int], budget: int = BATCH_CHARS) -> Iterator[np.ndarray]:
+    """Positions of texts to encode together: similar lengths, padded to at most ``budget``; longer texts go alone."""
+    order = np.argsort(lengths, kind="stable")
+    start = 0
+    for end in range(1, len(order) + 1):
+        if end == len(order) or (end + 1 - start) * max(1, lengths[order[end]]) > budget:
+            yield order[start:end]
+            start = end
+
+
 def _embed_udf(encoder: Encoder, double: bool):
     @F.pandas_udf(T.ArrayType(T.DoubleType() if double else T.FloatType()))
     def embed_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encode = encoder.load()
         for texts in batches:
-            values = texts.tolist()
-            present = [t is not None for t in values]
-            matrix = encode(values).astype(np.float64 if double else np.float32, copy=False)
-            yield pd.Series([row if ok else None for row, ok in zip(list(matrix), present)])
+            values, vectors = texts.tolist(), np.empty(len(texts), dtype=object)
+            for at in even_batches([len(t or "") for t in values]):
+                matrix = encode([values[i] for i in at]).astype(np.float64 if double else np.float32, copy=False)
+                for i, vector in zip(at, matrix):
+                    vectors[i] = None if values[i] is None else vector
+            yield pd.Series(vectors)
 
     return embed_batches
 
