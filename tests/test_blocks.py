@@ -6,9 +6,10 @@ import datetime as dt
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from vecsift.functions.encoders import hash_texts, hashing_encoder
-from vecsift.operators.blocks import similar_pairs
+from vecsift.operators.blocks import BLOCK_ROWS, _every_pair, similar_pairs
 from vecsift.plans.evaluate import compare_encoders, encoder_report
 from vecsift.streaming.alerts import read_alerts, start_alerts
 
@@ -63,3 +64,16 @@ def test_alerts_come_once_across_batches_and_restarts(spark, scratch):
     assert run() == [("blue plums", "1"), ("red apples", "4")]
     arrive((1, 1, "red apples"), (4, 1, "red apples"), (4, 1, "nothing alike"))
     assert run() == [("blue plums", "1"), ("red apples", "1"), ("red apples", "4")]
+
+
+def test_rows_are_copied_a_few_times_only(spark):
+    rows = spark.range(120_000).select(F.col("id").alias("key"))
+    held, passing = _every_pair(rows, rows, "key", "key", BLOCK_ROWS)
+    assert (held.count(), passing.count()) == (6 * 120_000, 6 * 120_000)
+    assert held.join(passing, "_part", "left_semi").count() == held.count()
+
+
+def test_equal_documents_count_as_often_as_they_occur(spark):
+    rows = [("a", "ash", "ash elm"), ("b", None, "ash"), ("c", None, "ash"), ("d", None, "ash elm"), ("e", None, "fir")]
+    ranks = compare_encoders(spark.createDataFrame(rows, "id string, title string, document string"), [hashing_encoder()])
+    assert [(r.id, r["rank"]) for r in ranks.collect()] == [("a", 3)]
