@@ -182,3 +182,17 @@ def test_long_vectors_rank_by_distance_and_product(spark):
     for metric, want in (("l2", ["near", "far", "back", "behind"]), ("inner_product", ["far", "near", "back", "behind"])):
         hits = knn_search(index, asked, dim=2, metric=metric, payload=()).orderBy("rank").collect()
         assert [r["id"] for r in hits] == want
+
+
+def test_only_final_hits_are_joined_to_their_fields(spark):
+    _, _, _, _, index, queries = _random(spark, 60, 9, 4, seed=3)
+    plan = knn_search(index, queries, dim=4, payload=("title",))._jdf.queryExecution().optimizedPlan().toString()
+    scored = [line for line in plan.splitlines() if "MapInArrow" in line]
+    assert scored and not any("title" in line for line in scored)
+
+
+def test_rows_that_share_an_id_keep_their_own_fields(spark):
+    rows = [("a", "x", [1.0, 0.0]), ("a", "y", [1.0, 1.0]), ("a", "y", [1.0, 1.0])]
+    queries = spark.createDataFrame([(1, 5, [1.0, 0.0])], QUERIES)
+    got = knn_search(spark.createDataFrame(rows, INDEX), queries, dim=2, payload=("title",)).orderBy("rank").collect()
+    assert [(r["rank"], r["title"]) for r in got] == [(1, "x"), (2, "y"), (3, "y")]
