@@ -72,3 +72,17 @@ def test_new_rows_go_to_their_nearest_existing_cell(spark):
     unit /= np.linalg.norm(unit, axis=1)[:, None]
     want = {f"n{i}": int(c) for i, c in enumerate((unit @ model.centroids.T).argmax(axis=1))}
     assert got == want
+
+
+def test_requests_are_not_gathered(spark, monkeypatch):
+    from pyspark.core.context import SparkContext
+    from pyspark.sql import DataFrame
+
+    def refuse(*_):
+        raise AssertionError("a search must not gather its requests")
+
+    index = spark.createDataFrame([("a", "t", None, 1, "a", None, 0, "a zebra", [1.0, 0.2])], INDEX)
+    asked = spark.createDataFrame([(1, "zebra", 1, [1.0, 0.0]), (2, "...", 1, [1.0, 0.0])], ANSWERED)
+    for owner, name in ((DataFrame, "toArrow"), (DataFrame, "collect"), (SparkContext, "broadcast")):
+        monkeypatch.setattr(owner, name, refuse)
+    assert hybrid_search(index, asked, dim=2).count() == 2

@@ -4,77 +4,31 @@ A story's keyword score is the share of the request's words that it holds,
 each word weighted by how rare it is among the stored documents (its inverse
 document frequency). Both this share and the vector similarity lie between 0
 and 1, so their mean ranks all stories, also one that matches only by its words.
-
-The requests go to the index in blocks of bounded size, and each task keeps
-only the best stories of each request.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from functools import reduce
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecsift.functions.text import word_tokens
 from vecsift.functions.times import format_time
 from vecsift.functions.vectors import is_valid_vector
-from vecsift.operators.knn import HIT_PAYLOAD
-
-BLOCK_REQUESTS = 10_000
-# Scores held at once by a task.
-SCORE_CELLS = 4_000_000
-FOUND = "query_id bigint, id string, similarity double, keyword_score double, hybrid_score double"
+from vecsift.operators.knn import HIT_PAYLOAD, SHARE_DECIMALS, knn_search
 
 
-class _Requests:
-    """One block of requests: unit vectors, wanted hits, and each word's share of every request that uses it."""
+def word_shares(texts: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each text of column ``query`` once, with ``shares``: its words and how much each of them counts, 1 in all.
 
-    def __init__(self, table: pa.Table, idf: dict[str, float]):
-        self.ids = np.asarray(table.column("query_id"))
-        self.wanted = np.asarray(table.column("k"))
-        vectors = np.array(table.column("embedding").to_pylist(), dtype=np.float64).reshape(len(self.ids), -1)
-        self.vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        self.shares: dict[str, tuple[list[int], list[float]]] = {}
-        for i, words in enumerate(table.column("words").to_pylist()):
-            total = sum(idf[w] for w in words)
-            for w in words:
-                at, share = self.shares.setdefault(w, ([], []))
-                at.append(i)
-                share.append(idf[w] / total)
-
-    def score(self, ids: np.ndarray, vectors: np.ndarray, words: list[list[str] | None]) -> pd.DataFrame:
-        """The best stories of each request among the given ones."""
-        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        similarity = np.round((1 + self.vectors @ unit.T) / 2, 12)
-        keyword = np.zeros_like(similarity)
-        for row, held in enumerate(words):
-            for w in held or ():
-                if w in self.shares:
-                    at, share = self.shares[w]
-                    keyword[at, row] += share
-        keyword = np.round(keyword, 12)
-        both = (similarity + keyword) / 2
-        order = np.argsort(ids, kind="stable")
-        queries, rows = [], []
-        for q, n in enumerate(self.wanted):
-            best = order[np.argsort(-both[q, order], kind="stable")[:n]]
-            queries.append(np.full(len(best), q))
-            rows.append(best)
-        q, r = np.concatenate(queries), np.concatenate(rows)
-        scores = {"similarity": similarity[q, r], "keyword_score": keyword[q, r], "hybrid_score": both[q, r]}
-        return pd.DataFrame({"query_id": self.ids[q], "id": ids[r].astype(object), **scores})
-
-    def keep_best(self, found: pd.DataFrame) -> pd.DataFrame:
-        """Cut the stories found so far to as many as each request wants."""
-        found = found.sort_values(["query_id", "hybrid_score", "id"], ascending=[True, False, True])
-        wanted = found["query_id"].map(dict(zip(self.ids, self.wanted)))
-        return found[found.groupby("query_id").cumcount() < wanted]
+    Words count by their rarity in the column ``document``.
+    """
+    asked = texts.select("query").distinct().select("query", F.explode(F.array_distinct(word_tokens("query"))).alias("word"))
+    held = documents.select(F.explode(F.array_distinct(word_tokens("document"))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    counts = asked.select("word").distinct().join(held, "word", "left")
+    rarity = F.log(1 + (F.lit(documents.count()) + 1) / (F.coalesce("n", F.lit(0)) + 0.5))
+    weighed = asked.join(counts.select("word", rarity.alias("rarity")), "word")
+    share = F.col("rarity") / F.sum("rarity").over(Window.partitionBy("query"))
+    return weighed.select("query", F.struct("word", share.alias("share")).alias("part")).groupBy("query").agg(F.sort_array(F.collect_list("part")).alias("shares"))
 
 
 def hybrid_search(index: DataFrame, answered: DataFrame, *, dim: int) -> DataFrame:
@@ -84,49 +38,12 @@ def hybrid_search(index: DataFrame, answered: DataFrame, *, dim: int) -> DataFra
     columns plus ``keyword_score`` and ``hybrid_score``, with ``similarity`` the
     vector similarity ``(1 + cos) / 2``.
     """
-    spark = index.sparkSession
-    stories = index.where(is_valid_vector("embedding", dim)).select(
-        "id", "embedding", F.array_distinct(word_tokens("document")).alias("words")
-    )
-    asked = answered.where(is_valid_vector("embedding", dim)).select(
-        "query_id", "k", "embedding", F.array_distinct(word_tokens("query")).alias("words")
-    )
-    used = asked.select(F.explode("words").alias("word")).distinct()
-    n_stories = index.count()
-    held = index.select(F.explode(F.array_distinct(word_tokens("document"))).alias("word"))
-    counts = used.join(held.groupBy("word").agg(F.count("*").alias("n")), "word", "left")
-    blocks = max(1, math.ceil(asked.count() / BLOCK_REQUESTS))
-    block = F.pmod(F.xxhash64("query_id"), F.lit(blocks))
-    found = []
-    for b in range(blocks):
-        part = asked.where(block == b)
-        words = part.select(F.explode("words").alias("word")).distinct().join(counts, "word").collect()
-        idf = {r["word"]: math.log(1 + (n_stories + 1) / ((r["n"] or 0) + 0.5)) for r in words}
-        shared = spark.sparkContext.broadcast((part.toArrow(), idf))
-
-        def score(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            requests, best = _Requests(*shared.value), None
-            for batch in batches:
-                step = max(1, SCORE_CELLS // max(1, len(requests.ids)))
-                for at in range(0, len(batch) if len(requests.ids) else 0, step):
-                    rows = batch.slice(at, step)
-                    ids = np.array(rows.column("id").to_pylist())
-                    vectors = np.array(rows.column("embedding").to_pylist(), dtype=np.float64)
-                    found = requests.score(ids, vectors, rows.column("words").to_pylist())
-                    best = found if best is None else requests.keep_best(pd.concat([best, found]))
-            if best is not None:
-                yield pa.RecordBatch.from_pandas(best, preserve_index=False)
-
-        found.append(stories.mapInArrow(score, FOUND))
-    best = Window.partitionBy("query_id").orderBy(F.desc("hybrid_score"), "id")
-    ranked = (
-        reduce(DataFrame.union, found)
-        .withColumn("rank", F.row_number().over(best).cast("bigint"))
-        .join(answered.select("query_id", "k"), "query_id")
-        .where("rank <= k")
-    )
+    stories = index.where(is_valid_vector("embedding", dim)).withColumn("words", F.array_distinct(word_tokens("document")))
+    asked = answered.where(is_valid_vector("embedding", dim))
+    asked = asked.join(word_shares(asked, index), "query", "left")
+    hits = knn_search(stories, asked, dim=dim, out_decimals=SHARE_DECIMALS, words_col="words", shares_col="shares")
     return (
-        ranked.join(index.select("id", *HIT_PAYLOAD), "id")
-        .withColumn("time", format_time("time"))
+        hits.withColumn("time", format_time("time"))
+        .withColumn("hybrid_score", (F.col("similarity") + F.col("keyword_score")) / 2)
         .select("query_id", "rank", "id", *HIT_PAYLOAD, "similarity", "keyword_score", "hybrid_score")
     )
