@@ -120,6 +120,31 @@ def test_many_parts_and_blocks_of_requests_keep_results_exact(spark, monkeypatch
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
 
 
+def test_what_a_task_holds_does_not_grow_with_the_requests(spark, monkeypatch):
+    import vecsift.operators.knn as knn
+
+    held, meet = [], knn.meet
+    monkeypatch.setattr(knn, "PART_ROWS", 100)
+    monkeypatch.setattr(knn, "meet", lambda kept, *others: held.append(kept) or meet(kept, *others))
+    x, ids, qs, ks, index, queries = _random(spark, 200, 400, 4, seed=29)
+    assert _as_dict(knn_search(index, queries, dim=4, payload=())) == _brute(x, ids, qs, ks, COSINE)
+    assert max(r["count"] for r in held[0].groupBy("_part").count().collect()) < 150
+
+
+@pytest.mark.parametrize("metric", [COSINE, L2, INNER_PRODUCT])
+def test_shortened_vectors_lose_no_hit(spark, monkeypatch, metric):
+    import vecsift.operators.knn as knn
+
+    monkeypatch.setattr(knn, "SHORTEN_FROM", 1)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        x, ids, qs, ks, index, queries = _random(spark, 400, 20, 12, seed=37, dup=30)
+        assert _as_dict(knn_search(index, queries, dim=12, metric=metric, payload=())) == _brute(x, ids, qs, ks, metric)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
 def test_request_vectors_stay_on_the_executors(spark, monkeypatch):
     """No vector of a request is collected or broadcast, however many there are."""
     from pyspark.core.context import SparkContext
