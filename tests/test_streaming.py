@@ -94,3 +94,17 @@ def test_replayed_search_batch_is_written_once(spark, sf0001, scratch):
         answer_batch(requests, 7, index, vectors, out, encoder="text-encoder-small", dim=384)
     once = search_requests(index, requests, vectors, encoder="text-encoder-small", dim=384).hits.count()
     assert read_hits(spark, out).count() == once
+
+
+def test_small_request_files_are_answered_together(spark, scratch):
+    requests = spark.range(12).selectExpr("id AS request_id", "'word' AS query", "1 AS n")
+    vectors = spark.range(12).selectExpr("id AS request_id", "'e' AS model", "array(1.0F, float(id)) AS embedding")
+    index = spark.sql(
+        "SELECT 'a' AS id, 't' AS title, 'u' AS url, 1 AS score, 'b' AS author, TIMESTAMP_NTZ '2024-01-01 00:00:00' AS time, "
+        "0 AS comments, array(1.0F, 0.0F) AS embedding"
+    )
+    source, out = f"{scratch}/source", f"{scratch}/hits"
+    requests.repartition(12, "request_id").write.option("maxRecordsPerFile", 1).parquet(source)
+    start_search(spark, source, requests.schema, index, vectors, out, f"{scratch}/state", encoder="e", dim=2).awaitTermination()
+    assert read_hits(spark, out).count() == 12
+    assert [name for name in os.listdir(out) if name.startswith("batch=")] == ["batch=0"]

@@ -16,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from vecsift.plans.search import HIT_COLUMNS, refuse_empty, search_requests
 from vecsift.sources import fs
 
+# Size of the request files that one micro-batch answers, about. Each micro-batch searches the whole index once.
+BATCH_BYTES = 64 * 1024 * 1024
 HIT_SCHEMA = (
     "query_id bigint, rank bigint, id string, title string, url string, score int, author string, time string, "
     "comments int, similarity double"
@@ -33,17 +35,19 @@ def answer_batch(batch: DataFrame, epoch: int, index: DataFrame, request_vectors
 
 
 def start_search(spark: SparkSession, source: str, schema, index: DataFrame, request_vectors: DataFrame,
-                 out: str, checkpoint: str, *, encoder: str, dim: int, files_per_trigger: int | None = 8,
+                 out: str, checkpoint: str, *, encoder: str, dim: int, files_per_trigger: int | None = None,
                  available_now: bool = True) -> StreamingQuery:
     """Answer the request files under ``source``; hits go to ``out``.
 
     The index must not be empty; it is checked once before the stream starts.
-    ``files_per_trigger`` bounds each micro-batch, also for a backlog.
+    ``files_per_trigger``, or else ``BATCH_BYTES``, bounds each micro-batch, also for a backlog.
     """
     refuse_empty(index)
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     stream = reader.parquet(source)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda df, epoch: answer_batch(df, epoch, index, request_vectors, out, encoder=encoder, dim=dim)
