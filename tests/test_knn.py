@@ -131,6 +131,25 @@ def test_what_a_task_holds_does_not_grow_with_the_requests(spark, monkeypatch):
     assert max(r["count"] for r in held[0].groupBy("_part").count().collect()) < 150
 
 
+def test_a_task_scores_few_index_rows_at_once(spark, monkeypatch):
+    import vecsift.operators.knn as knn
+
+    score = knn._score
+
+    def checked(asked, batches, **settings):
+        def few():
+            for batch in batches:
+                assert batch.num_rows <= 50
+                yield batch
+
+        return score(asked, few(), **settings)
+
+    monkeypatch.setattr(knn, "_STEP_ROWS", 50)
+    monkeypatch.setattr(knn, "_score", checked)
+    x, ids, qs, ks, index, queries = _random(spark, 300, 9, 4, seed=41)
+    assert _as_dict(knn_search(index, queries, dim=4, payload=())) == _brute(x, ids, qs, ks, COSINE)
+
+
 @pytest.mark.parametrize("metric", [COSINE, L2, INNER_PRODUCT])
 def test_shortened_vectors_lose_no_hit(spark, monkeypatch, metric):
     import vecsift.operators.knn as knn
