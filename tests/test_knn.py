@@ -150,6 +150,22 @@ def test_a_task_scores_few_index_rows_at_once(spark, monkeypatch):
     assert _as_dict(knn_search(index, queries, dim=4, payload=())) == _brute(x, ids, qs, ks, COSINE)
 
 
+def test_every_part_is_a_task_of_its_own(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from vecsift.operators.blocks import meet
+
+    held, passing = (spark.range(600).select((F.col("id") % 12).alias("_part"), F.col("id").alias(name)) for name in ("a", "b"))
+
+    def visit(rows, batches):
+        yield rows.select(["_part"]).slice(0, 1)
+
+    found = meet(held, passing, visit, T.StructType([T.StructField("_part", T.LongType())]), 12).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r["_part"] for r in found) == list(range(12))
+    assert len({r["task"] for r in found}) == 12
+
+
 @pytest.mark.parametrize("metric", [COSINE, L2, INNER_PRODUCT])
 def test_shortened_vectors_lose_no_hit(spark, monkeypatch, metric):
     import vecsift.operators.knn as knn
