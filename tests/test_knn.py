@@ -166,6 +166,18 @@ def test_every_part_is_a_task_of_its_own(spark):
     assert len({r["task"] for r in found}) == 12
 
 
+def test_parts_and_shares_copy_few_rows():
+    from vecsift.operators.knn import _parts_and_shares
+
+    # Copies of index rows and requests, for tables that grow tenfold and then sixfold.
+    copied = []
+    for rows, requests in ((20_000, 9_500), (200_000, 95_000), (1_200_000, 570_000)):
+        parts, shares = _parts_and_shares(rows, requests, 131_072)
+        assert rows / parts <= 131_072
+        copied.append(rows * shares + requests * parts)
+    assert copied[1] < 1_600_000 and copied[1] <= 12 * copied[0] and copied[2] <= 7 * copied[1]
+
+
 @pytest.mark.parametrize("metric", [COSINE, L2, INNER_PRODUCT])
 def test_shortened_vectors_lose_no_hit(spark, monkeypatch, metric):
     import vecsift.operators.knn as knn
