@@ -55,6 +55,13 @@ def test_last_accepted_row_of_an_id_is_stored_whole(spark, store):
     assert _rows(add_stories(store, "s", feed, hashing_encoder(), order="seq").index, "title", "document") == {"a": (None, "newer text")}
 
 
+def test_without_an_order_the_largest_text_is_stored(spark, store):
+    feed = spark.createDataFrame([("a", "b", "x"), ("a", "c", None), ("a", "", "z"), ("d", "a", "y")], "id string, body string, title string")
+    result = add_stories(store, "s", feed, hashing_encoder(), text="body")
+    assert _rows(result.index, "title", "document") == {"a": (None, "c"), "d": ("y", "a")}
+    assert (result.accepted, result.rejected) == (3, 1)
+
+
 def test_words_split_into_the_longest_pieces():
     pieces = {p: i for i, p in enumerate(["a", "ab", "##c", "##cd", "##a"])}
     assert split_word("abcd", pieces, 4) == [1, 3]

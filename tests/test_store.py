@@ -147,6 +147,57 @@ def test_upserts_follow_each_other(spark, store):
     assert _titles(store.read("dest")) == {"1": "a", "2": "c", "3": "e", "4": "f"}
 
 
+def test_an_empty_index_takes_new_rows_without_a_copy_between(spark, store, monkeypatch):
+    import vecsift.sources.index_store as index_store
+
+    copies, write_once = [], index_store.write_once
+    monkeypatch.setattr(index_store, "write_once", lambda df, label: copies.append(label) or write_once(df, label))
+    store.create("fresh", "enc", DIM)
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(title):
+        computed.add(1)
+        return title
+
+    rows = _rows(spark, [("1", "a"), ("2", "b"), (None, "c")])
+    store.upsert("fresh", rows.withColumn("title", counted.asNondeterministic()("title")))
+    assert _titles(store.read("fresh")) == {"1": "a", "2": "b", None: "c"}
+    assert computed.value == 3 and copies == []
+    store.upsert("fresh", _rows(spark, [("2", "d")]))
+    assert _titles(store.read("fresh")) == {"1": "a", "2": "d", None: "c"}
+    assert copies == ["new-rows", "new-keys"]
+
+
+def test_stored_rows_stay_in_place_for_few_but_wide_new_ones(spark, store, monkeypatch):
+    plans, commit = [], IndexStore.commit
+    monkeypatch.setattr(
+        IndexStore, "commit", lambda self, name, rows, *args, **named: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or commit(self, name, rows, *args, **named)
+    )
+    long_text = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(100)), lambda i: F.sha2(F.concat("id", i.cast("string")), 256)))
+    new = _rows(spark, [(str(i), "new") for i in range(2, 52)]).withColumn("document", long_text)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        store.upsert("dest", new)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+    assert store.read("dest").count() == 51 and _titles(store.read("dest"))["1"] == "a"
+
+
+def test_rows_without_a_repeated_key_are_not_moved(spark):
+    from vecsift.operators.upsert import latest_per_key
+
+    once = _rows(spark, [("1", "a"), ("2", "b"), (None, "c")])
+    latest = latest_per_key(once, "id", ["title"], count_first=True)
+    assert "Exchange" not in latest._jdf.queryExecution().executedPlan().toString()
+    assert latest.columns == latest_per_key(once, "id", ["title"]).columns and _titles(latest) == {"1": "a", "2": "b", None: "c"}
+    assert latest_per_key(once.limit(0), "id", ["title"], count_first=True).count() == 0
+    repeated = _rows(spark, [("1", "b"), ("1", "c"), ("1", "a"), (None, "x"), (None, "y"), ("2", None)])
+    assert _titles(latest_per_key(repeated, "id", ["title"], count_first=True)) == {"1": "c", None: "y", "2": None}
+
+
 def test_upserts_respect_the_version_column(spark, scratch):
     s = IndexStore(spark, scratch)
     s.create("v", "enc", DIM)

add_stories: copy new rows less often on their way into an index

Symptom: add_stories wrote and read every new text several times before it was stored, and shuffled all of them to drop repeated ids. Over 0.54 GB it ran out of disk.
Evidence: Texts were staged twice, once only to rank them. Then all rows were sorted and shuffled although no id was repeated, written again beside the empty index, and shuffled once more when a later, small feed met them.
Fix: Texts rank by the stored document. Ids are counted first, and rows move only if one is repeated. An empty index takes new rows directly. New ids get a small table of their own, so that Spark broadcasts them and stored rows stay in place.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1304 -> 1174 s, shuffle 2.08 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 5.36 GB, longest task 67 -> 62 s, peak JVM execution memory of a task 236 -> 75 MB; at 6 GB of input CPU 5017 -> 3997 s, shuffle 19.75 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 44.78 -> 32.53 GB, longest task 99 -> 76 s, peak JVM execution memory of a task 236 -> 218 MB; with hot keys, at 1 GB of input CPU 736 -> 366 s, shuffle 0.71 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.25 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 102 -> 75 MB.

@@ -12,28 +12,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: str, order: Sequence[str], *, count_first: bool = False) -> DataFrame:
     """One row per key: the row with the largest ``order`` values.
 
     ``max_by`` aggregates partially before the shuffle, so a key written
-    thousands of times sends one row per map task.
+    thousands of times sends one row per map task. With ``count_first`` the keys
+    are counted before, and where none is repeated no row is moved. That pays
+    for wide rows read from files, of which the count reads only the key.
     """
     cols = [c for c in rows.columns if c != key]
+    if count_first and (rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0) < 2:
+        return rows.select(key, *cols)
     order_key = F.struct(*[F.col(c) for c in order])
     best = rows.groupBy(key).agg(F.max_by(F.struct(*cols), order_key).alias("_r"))
     return best.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def upsert(old: DataFrame, new: DataFrame, key: str = "id", *, newer: str | None = None) -> DataFrame:
+def upsert(
+    old: DataFrame, new: DataFrame, key: str = "id", *, newer: str | None = None, new_keys: DataFrame | None = None
+) -> DataFrame:
     """Rows of ``old`` whose key is not in ``new``, plus all of ``new``.
 
     ``new`` must hold one row per key. With ``newer`` set, a new row only
     replaces a stored row whose ``newer`` value is not larger, so late,
-    older data never overwrites newer data.
+    older data never overwrites newer data. Without it, ``new_keys`` may be the keys
+    of ``new`` in a table of their own, whose size Spark knows before it plans the join.
     """
     new = new.select(*old.columns)
     if newer:
         late = F.col(newer).isNotNull() & ~F.coalesce(F.col("_newer") >= F.col(newer), F.lit(False))
         outdated = old.select(key, newer).join(new.select(key, F.col(newer).alias("_newer")), key).where(late)
-        new = new.join(outdated, key, "left_anti")
-    return old.join(new.select(key), key, "left_anti").unionByName(new)
+        new, new_keys = new.join(outdated, key, "left_anti"), None
+    return old.join(new.select(key) if new_keys is None else new_keys, key, "left_anti").unionByName(new)

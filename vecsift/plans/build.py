@@ -170,13 +170,13 @@ def add_stories(
             value = F.col(field).try_cast(kind)
         fields.append(value.alias(field))
     bad_time = sent_time_problem("time", sent_time) if sent_time else F.lit(False)
-    rank = F.col(order or text).alias("_order")
-    rows = embed(feed.select(*fields, bad_time.alias("_bad_time"), rank), "document", encoder)
+    rank = [F.col(order).alias("_order")] if order else []
+    rows = embed(feed.select(*fields, bad_time.alias("_bad_time"), *rank), "document", encoder)
     checked = check_documents(rows, encoder.dim, F.col("_bad_time"))
     staged, ok, bad, staged_path = _stage(store, name, checked, "stories")
     rejects = _record_rejects(store, name, staged.where(F.col("reason").isNotNull()).select("id", "reason"), "stories")
-    accepted = staged.where(F.col("reason").isNull()).select("_order", *INDEX_COLUMNS)
-    store.upsert(name, conform(latest_per_key(accepted, "id", ["_order"])))
+    accepted = staged.where(F.col("reason").isNull()).drop("reason", "_bad_time")
+    store.upsert(name, conform(latest_per_key(accepted, "id", ["_order" if order else "document"], count_first=True)))
     fs.delete_own(store.spark, staged_path)
     return BuildResult(store.read(name), rejects, ok, bad, ok + bad)
 

@@ -132,7 +132,8 @@ class IndexStore:
         cur = self._require(name)
         schema = T.StructType.fromJson(json.loads(cur["schema"]))
         if cur["data"] is None:
-            return self.spark.createDataFrame([], schema)
+            # With the limit, Spark knows that there are no rows and plans no join with them.
+            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.parquet(cur["data"]).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
     # -- writing --------------------------------------------------------
@@ -166,15 +167,19 @@ class IndexStore:
         """Write the next version with ``rows``, one per key, in place of the stored rows with their keys.
 
         With ``newer``, a stored row with a larger value stays. Fields of the index that ``rows`` lack
-        are NULL. ``rows`` is computed once, however large the index.
+        are NULL. ``rows`` is computed once, however large the index. An index without files takes them as they are.
         """
         stored = self.read(name)
         fields = [
             (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in stored.schema.fields
         ]
-        new = write_once(rows.select(*fields), "new-rows")
-        return self.commit(name, upsert(stored, new, key, newer=newer), meta=meta)
+        new, new_keys = rows.select(*fields), None
+        if self.current(name)["data"] is not None:
+            new = write_once(new, "new-rows")
+            # Spark overrates the keys' share of wide rows, and would shuffle the stored rows to meet a few new ones.
+            new_keys = write_once(new.select(key), "new-keys")
+        return self.commit(name, upsert(stored, new, key, newer=newer, new_keys=new_keys), meta=meta)
 
     def commit_empty(self, name: str, definition: dict[str, str], schema: T.StructType = INDEX_SCHEMA,
                      meta: dict | None = None) -> int:
