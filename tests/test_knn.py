@@ -268,3 +268,20 @@ def test_rows_that_share_an_id_keep_their_own_fields(spark):
     queries = spark.createDataFrame([(1, 5, [1.0, 0.0])], QUERIES)
     got = knn_search(spark.createDataFrame(rows, INDEX), queries, dim=2, payload=("title",)).orderBy("rank").collect()
     assert [(r["rank"], r["title"]) for r in got] == [(1, "x"), (2, "y"), (3, "y")]
+
+
+def test_fields_join_the_hits_of_every_request_last(spark):
+    rows = [("a", "x", [1.0, 0.0]), ("b", None, [1.0, 0.1]), ("b", "y", [1.0, 0.1]), (None, "z", [1.0, 0.2]), ("c", "w", [0.0, 1.0])]
+    asked = [(1, 2, [1.0, 0.0]), (2, 4, [1.0, 0.0]), (2, 4, [1.0, 0.0]), (None, 1, [1.0, 0.0]), (3, None, [1.0, 0.0]), (4, 1, None), (5, 1, [0.0, 2.0])]
+    found = knn_search(spark.createDataFrame(rows, INDEX), spark.createDataFrame(asked, QUERIES), dim=2, payload=("title",))
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
+    assert "_fields" in joins[0]  # so titles aren't shuffled again to meet the requests
+    titles = {}
+    for r in found.orderBy("query_id", "rank").collect():
+        titles.setdefault(r["query_id"], []).append((r["rank"], r["title"]))
+    assert titles[None] == [(1, "x")] and titles[5] == [(1, "w")]
+    assert titles[1][0] == (1, "x") and titles[1][1] in [(2, None), (2, "y")]
+    # The request that comes twice gets each of its hits twice.
+    assert [rank for rank, _ in titles[2]] == [1, 1, 2, 2, 3, 3, 4, 4]
+    assert sorted(str(title) for _, title in titles[2]) == ["None", "None", "x", "x", "y", "y", "z", "z"]
+    assert set(titles) == {None, 1, 2, 5}
